@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from snapfeed.operators import admission, ticks, timeline
-from snapfeed.session import ensure_checkpoint_dir
+from snapfeed.session import ensure_checkpoint_dir, ship_package
 from snapfeed.sources.tables import Tables
 
 
@@ -27,6 +27,7 @@ class FeedHistory:
         self._settings_override = settings_override
         self._ticks_override = ticks_override
         ensure_checkpoint_dir(self.spark)
+        ship_package(self.spark)
 
     def checkpoint(self, df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
@@ -89,3 +90,47 @@ class FeedHistory:
         return self.judged.where(F.col("status") == "accepted").select(
             "feed_id", F.col("tick_ms").alias("version_ms"), "entry_id", "path", "name",
             "is_dir", "size", "mtime_ms", "vis_ms")
+
+    # -- records -------------------------------------------------------------
+    def files(self) -> DataFrame:
+        """Contents rows of admitted entries with the skip flag and delimiter."""
+        from snapfeed.sources.reader import readable_files
+        return readable_files(self.admitted, self.tables.contents).join(
+            self.settings.select("feed_id", "record_delimiter"), "feed_id")
+
+    def decode(self, keep_raw: bool = False) -> DataFrame:
+        """Records of every admitted entry, decoded from the file bytes."""
+        from snapfeed.sources.reader import read_records
+        return read_records(self.files().where(~F.col("skipped")), keep_raw=keep_raw)
+
+    @cached_property
+    def store(self):
+        from snapfeed.store import store_for
+        return store_for(self.spark, self.tables.root)
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """Records of every version, persisted once per version in the store.
+
+        The first use commits the replay into the store (snapshots, then
+        ledger, then the tick table as the commit marker); later uses and
+        reruns find nothing changed and read the stored rows back.
+        """
+        self.commit_replay(self.store)
+        return self.store.snapshots()
+
+    def commit_replay(self, store, crash_before_marker: bool = False) -> int:
+        ticks = self.timeline.select("feed_id", "tick_ms", "version_ms", F.col("ok").alias("listing_ok"), "run_ms")
+        ledger = self.admitted.select("feed_id", "version_ms", "entry_id", "path", "is_dir", "size", "mtime_ms")
+        recs = self.decode().select("feed_id", "version_ms", "entry_id", "file_path", "record_no", "value")
+        return store.commit(ticks, ledger, recs, crash_before_marker=crash_before_marker)
+
+    def keyed_records(self) -> DataFrame:
+        """Records with their lookup key: text before the first tab for
+        key/value feeds, before the first field separator for text feeds,
+        the whole record when the separator does not occur."""
+        sep = F.when(F.col("payload_format") == "keyvalue", F.lit("\t")).otherwise(F.col("field_sep"))
+        return self.records.join(self.settings.select("feed_id", "payload_format", "field_sep"), "feed_id").withColumn(
+            "_sep", sep).withColumn(
+            "key", F.when(F.col("_sep").isNull() | (F.col("_sep") == ""), F.col("value")).otherwise(
+                F.expr("substring_index(value, _sep, 1)"))).drop("_sep")

@@ -35,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "snapfeed",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
+    ship_package(spark)
     return spark
 
 
@@ -66,3 +67,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     # The checkpoint dir is <configured>/<uuid>; store next to the uuid folder.
     parent = ckpt.rsplit("/", 1)[0]
     return parent + "/snapfeed/" + name
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers.
+
+    Record decoding and other Arrow-batched steps run package code inside
+    tasks. Unless the package is already installed on the executors, it is
+    zipped once per application and added with ``addPyFile``.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="snapfeed-pkg-") + "/snapfeed.zip"
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)
