@@ -97,14 +97,17 @@ def tick_grid(ticks: DataFrame, settings: DataFrame) -> DataFrame:
         ticks.select("feed_id", F.col("tick_ms").alias("grid_ms"), "run_ms", "ok"),
         ["feed_id", "grid_ms"], "left",
     ).withColumn("listed", F.col("ok").isNotNull())
-    following = Window.partitionBy("feed_id").orderBy("grid_ms").rowsBetween(
-        Window.currentRow, Window.unboundedFollowing)
+    # "First successful tick at or after g" is a running value in
+    # descending tick order; a running frame is evaluated incrementally,
+    # whereas an UNBOUNDED FOLLOWING frame is re-evaluated for every row.
+    following = Window.partitionBy("feed_id").orderBy(F.col("grid_ms").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
     ok_tick = F.when(F.col("ok"), F.col("grid_ms"))
     ok_run = F.when(F.col("ok"), F.col("run_ms"))
     return grid.select(
         "feed_id", "grid_ms", "slide_ms", "max_tick_ms", "listed", "ok", "run_ms",
-        F.first(ok_tick, ignorenulls=True).over(following).alias("next_ok_ms"),
-        F.first(ok_run, ignorenulls=True).over(following).alias("next_ok_run_ms"),
+        F.last(ok_tick, ignorenulls=True).over(following).alias("next_ok_ms"),
+        F.last(ok_run, ignorenulls=True).over(following).alias("next_ok_run_ms"),
     )
 
 
@@ -148,13 +151,14 @@ def first_tick_run_at_least(df: DataFrame, okt: DataFrame, id_cols: list[str], v
     runs = okt.select("feed_id", "tick_ms", "run_ms", "slide_ms").withColumn(
         "bucket_ms", floor_to_grid("run_ms", "slide_ms"))
     per_bucket = runs.groupBy("feed_id", "slide_ms", "bucket_ms").agg(F.min("tick_ms").alias("min_tick"))
-    w_after = Window.partitionBy("feed_id").orderBy("bucket_ms").rowsBetween(1, Window.unboundedFollowing)
+    # Suffix minima as running frames in descending bucket order.
+    desc = Window.partitionBy("feed_id").orderBy(F.col("bucket_ms").desc())
     w_prev = Window.partitionBy("feed_id").orderBy("bucket_ms")
     suffix = per_bucket.select(
         "feed_id", "slide_ms", "bucket_ms",
-        F.min("min_tick").over(w_after).alias("later_min_tick"),
-        F.min("min_tick").over(Window.partitionBy("feed_id").orderBy("bucket_ms").rowsBetween(
-            Window.currentRow, Window.unboundedFollowing)).alias("from_min_tick"),
+        F.min("min_tick").over(desc.rowsBetween(Window.unboundedPreceding, -1)).alias("later_min_tick"),
+        F.min("min_tick").over(desc.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(
+            "from_min_tick"),
         F.lag("bucket_ms").over(w_prev).alias("prev_bucket_ms"),
     )
     # Dense table: for every bucket value d, the smallest tick in buckets > d.

@@ -86,3 +86,24 @@ def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
 def admissible_entries(entries: DataFrame, quarantined: DataFrame) -> DataFrame:
     """Entries that passed validation: quarantined entry ids are removed."""
     return entries.join(quarantined.select("entry_id"), "entry_id", "left_anti")
+
+
+# Reference SQL (DuckDB dialect) for the manifest checks.
+VALIDATE_MANIFEST_SQL = """
+WITH e AS (SELECT DISTINCT ON (entry_id) * FROM entries),
+     fl AS (SELECT entry_id, file_path, octet_length(content) AS n_bytes FROM contents),
+     pe AS (SELECT entry_id, count(*) AS n_files, max(n_bytes) AS n_bytes FROM fl GROUP BY entry_id),
+     bi AS (SELECT DISTINCT fl.entry_id FROM fl JOIN e USING (entry_id)
+            WHERE e.is_dir AND NOT starts_with(fl.file_path, e.path || '/')),
+     x AS (SELECT e.entry_id, e.feed_id, list_sort(list_filter([
+              CASE WHEN f.feed_id IS NULL THEN 'unknown_feed' END,
+              CASE WHEN f.feed_id IS NOT NULL AND e.path <> f.directory || '/' || e.name THEN 'path_mismatch' END,
+              CASE WHEN contains(e.name, '/') THEN 'name_has_slash' END,
+              CASE WHEN e.size < 0 THEN 'negative_size' END,
+              CASE WHEN e.is_dir AND e.size > 0 THEN 'dir_with_size' END,
+              CASE WHEN pe.entry_id IS NULL THEN 'no_content' END,
+              CASE WHEN NOT e.is_dir AND (pe.n_files > 1 OR pe.n_bytes <> e.size) THEN 'size_mismatch' END,
+              CASE WHEN bi.entry_id IS NOT NULL THEN 'bad_inner_path' END], lambda r: r IS NOT NULL)) AS reasons
+           FROM e LEFT JOIN feeds f USING (feed_id) LEFT JOIN pe USING (entry_id) LEFT JOIN bi USING (entry_id))
+SELECT * FROM x WHERE len(reasons) > 0
+"""

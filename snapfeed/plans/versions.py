@@ -202,3 +202,47 @@ def cross_feed_version_alignment(spark: SparkSession, root: str, price_feed: int
         out = out.join(q, "tick_ms", "left")
     return typed(out, [("tick_ms", "bigint"), ("version_1_ms", "bigint"), ("version_2_ms", "bigint"),
                        ("version_3_ms", "bigint")])
+
+
+def replay_feed_history(spark: SparkSession, root: str) -> DataFrame:
+    """Replay every feed's recorded history into the snapshot store and
+    return the persisted ledger of admitted entries per version.
+
+    The store keeps snapshots, ledger and tick table; rerunning over the
+    same inputs commits nothing new.
+    """
+    h = history(spark, root)
+    h.commit_replay(h.store)
+    return typed(h.store.ledger(), [("feed_id", "bigint"), ("version_ms", "bigint"), ("entry_id", "bigint"),
+                                    ("path", "string"), ("is_dir", "boolean"), ("size", "bigint"),
+                                    ("mtime_ms", "bigint")])
+
+
+# Reference SQL (DuckDB dialect) for the listing-log reports.
+LISTING_FAILURE_REPORT_SQL = """
+WITH a AS (SELECT DISTINCT feed_id, tick_ms, run_ms, ok FROM listing_attempts),
+     c AS (SELECT feed_id, tick_ms, max(run_ms) AS run_ms, arg_max(ok, run_ms) AS ok, count(*) AS n,
+                  bool_or(NOT ok) FILTER (WHERE run_ms < (SELECT max(run_ms) FROM a a2
+                      WHERE a2.feed_id = a.feed_id AND a2.tick_ms = a.tick_ms)) AS failed_before
+           FROM a GROUP BY feed_id, tick_ms),
+     i AS (SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY tick_ms)
+                   - row_number() OVER (PARTITION BY feed_id, ok ORDER BY tick_ms) AS island FROM c),
+     runs AS (SELECT feed_id, island, count(*) AS len FROM i WHERE NOT ok GROUP BY feed_id, island)
+SELECT c.feed_id, count(*) AS n_ticks, count(*) FILTER (WHERE NOT ok) AS n_failed,
+       coalesce((SELECT max(len) FROM runs WHERE runs.feed_id = c.feed_id), 0) AS longest_failure_run,
+       count(*) FILTER (WHERE n >= 2) AS n_retried,
+       count(*) FILTER (WHERE n >= 2 AND ok AND coalesce(failed_before, false)) AS n_rescued
+FROM c GROUP BY c.feed_id
+"""
+
+DOWNTIME_WINDOWS_SQL = """
+WITH a AS (SELECT DISTINCT feed_id, tick_ms, run_ms, ok FROM listing_attempts),
+     c AS (SELECT feed_id, tick_ms, max(run_ms) AS run_ms FROM a GROUP BY feed_id, tick_ms),
+     d AS (SELECT c.*, (c.run_ms - c.tick_ms) > f.slide_ms AS delayed
+           FROM c JOIN feeds f USING (feed_id)),
+     i AS (SELECT *, row_number() OVER (PARTITION BY feed_id ORDER BY tick_ms)
+                   - row_number() OVER (PARTITION BY feed_id, delayed ORDER BY tick_ms) AS island FROM d)
+SELECT feed_id, min(tick_ms) AS first_tick_ms, max(tick_ms) AS last_tick_ms, count(*) AS n_ticks,
+       min(run_ms) AS resumed_ms
+FROM i WHERE delayed GROUP BY feed_id, island
+"""
