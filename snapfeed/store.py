@@ -54,9 +54,31 @@ SNAPSHOT_ROWS = T.StructType([
 ])
 
 
+_CODE_FP: str | None = None
+
+
+def code_fingerprint() -> str:
+    """Hash of this package's source: derived tables are keyed by the code
+    that derived them, so a changed reader or admission rule never reuses
+    snapshots an earlier version wrote."""
+    global _CODE_FP
+    if _CODE_FP is None:
+        import os
+        pkg = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha1()
+        for base, _, files in sorted(os.walk(pkg)):
+            for name in sorted(files):
+                if name.endswith(".py"):
+                    with open(os.path.join(base, name), "rb") as fh:
+                        h.update(name.encode("utf-8"))
+                        h.update(fh.read())
+        _CODE_FP = h.hexdigest()[:12]
+    return _CODE_FP
+
+
 def store_for(spark: SparkSession, source_root: str, name: str = "store") -> "SnapshotStore":
     """The store that holds the snapshots built from ``source_root``."""
-    key = hashlib.sha1(source_root.encode("utf-8")).hexdigest()[:16]
+    key = hashlib.sha1((source_root + "|" + code_fingerprint()).encode("utf-8")).hexdigest()[:16]
     return SnapshotStore(spark, work_dir(spark, f"{name}-{key}"))
 
 
