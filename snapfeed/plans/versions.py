@@ -49,8 +49,17 @@ def carry_forward(spark: SparkSession, root: str) -> DataFrame:
 
 def expire_versions(spark: SparkSession, root: str) -> DataFrame:
     """When each version, and the paths it admitted, leave history. The
-    current version is never released."""
-    c = history(spark, root).chain
+    current version is never released.
+
+    The store records the versions released by each feed's last listed
+    tick; its retained views then drop their records and forget their
+    paths, while the full history stays readable for audits.
+    """
+    h = history(spark, root)
+    c = h.chain
+    h.commit_replay(h.store)
+    now = h.ticks.groupBy("feed_id").agg(F.max("tick_ms").alias("now_ms"))
+    h.store.release(c, now)
     return typed(c, [("feed_id", "bigint"), ("version_ms", "bigint"), ("next_version_ms", "bigint"),
                      ("released_ms", "bigint")])
 

@@ -46,6 +46,10 @@ LEDGER = T.StructType([
     T.StructField("is_dir", T.BooleanType()), T.StructField("size", T.LongType()),
     T.StructField("mtime_ms", T.LongType()), T.StructField("commit_id", T.LongType()),
 ])
+RELEASED = T.StructType([
+    T.StructField("feed_id", T.LongType()), T.StructField("version_ms", T.LongType()),
+    T.StructField("released_ms", T.LongType()),
+])
 SNAPSHOT_ROWS = T.StructType([
     T.StructField("entry_id", T.LongType()), T.StructField("file_path", T.StringType()),
     T.StructField("record_no", T.LongType()), T.StructField("value", T.StringType()),
@@ -133,6 +137,38 @@ class SnapshotStore:
         return rows.join(live, ["feed_id", "version_ms", "commit_id"], "left_semi").select(
             "feed_id", "version_ms", "entry_id", "file_path", "record_no", "value")
 
+    # -- retention -----------------------------------------------------------
+    def released(self) -> DataFrame:
+        return self._read("released", RELEASED).dropDuplicates(["feed_id", "version_ms"])
+
+    def release(self, chain: DataFrame, now_ms_by_feed: DataFrame) -> int:
+        """Record every version released by each feed's current tick.
+
+        ``chain`` has feed_id, version_ms, released_ms; ``now_ms_by_feed``
+        has feed_id, now_ms. A version is released once now_ms is past its
+        released_ms; the current version (no released_ms) never is. Returns
+        the number of newly released versions.
+        """
+        due = (chain.join(now_ms_by_feed, "feed_id")
+               .where(F.col("released_ms").isNotNull() & (F.col("now_ms") > F.col("released_ms")))
+               .select("feed_id", "version_ms", "released_ms")
+               .join(self.released().select("feed_id", "version_ms"), ["feed_id", "version_ms"], "left_anti")
+               .checkpoint(eager=True))
+        n = due.count()
+        if n:
+            due.write.mode("append").parquet(self._path("released"))
+        return n
+
+    def retained_ledger(self) -> DataFrame:
+        """Ledger without released versions: their paths are forgotten."""
+        return self.ledger().join(self.released().select("feed_id", "version_ms"),
+                                  ["feed_id", "version_ms"], "left_anti")
+
+    def retained_snapshots(self) -> DataFrame:
+        """Records still kept: released versions' records are dropped."""
+        return self.snapshots().join(self.released().select("feed_id", "version_ms"),
+                                     ["feed_id", "version_ms"], "left_anti")
+
     # -- writing -------------------------------------------------------------
     def _next_commit_id(self) -> int:
         """A fresh id, greater than every committed one and than the id of
