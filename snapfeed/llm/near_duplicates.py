@@ -122,8 +122,8 @@ def _representatives(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _rare_values(docs: DataFrame, width: int, threshold: float, sketch: int) -> DataFrame:
     """The inverted lists: the rare values that each representative needs.
 
-    ``place`` counts the document's rarer values, ``common`` tells how
-    common its values are on average.
+    ``place`` counts the document's rarer values, ``before`` holds those that
+    have lists too, ``common`` tells how common its values are on average.
     """
     parts = part_count(docs)
     packed = _sketches(docs, width, sketch, parts)
@@ -142,12 +142,16 @@ def _rare_values(docs: DataFrame, width: int, threshold: float, sketch: int) ->
         place = np.arange(len(values)) - np.repeat(np.cumsum(kept) - kept, kept)
         common = np.bincount(owner, found) / kept
         need = (place <= (kept - _least_overlap(size, threshold, sketch))[owner]) & (found > 1)
-        own = owner[need]
-        return pa.table({"value": values[need].view(np.int64), "id": ids[own], "size": size[own],
-                         "place": place[need], "common": common[own]})
+        own, value = owner[need], values[need].view(np.int64)
+        begin = np.searchsorted(own, own)
+        many = np.arange(len(own)) - begin
+        ends = np.r_[0, np.cumsum(many)]
+        earlier = value[np.arange(ends[-1]) - np.repeat(ends[:-1] - begin, many)]
+        return pa.table({"value": value, "id": ids[own], "size": size[own], "place": place[need], "common": common[own],
+                         "before": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(earlier))})
 
     return finish(packed, ask(packed, questions, sum_answers), lists,
-                  "value long, id long, size long, place long, common double")
+                  "value long, id long, size long, place long, common double, before array<long>")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, threshold: float, sketch: int = SKETCH) -> DataFrame:
@@ -211,14 +215,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .agg(F.max(F.struct("count", "component")).alias("m"), F.count("*").alias("n")).where("n > 1")
             .select("value", F.col("m.component").alias("main")))
     members = joined.join(main, "value")
-    kept = F.least(F.lit(sketch), F.col("x.size")), F.least(F.lit(sketch), F.col("y.size"))
-    exact = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) - 1e-6
-    sampled = float(_least_overlap(np.array([sketch + 1]), threshold, sketch)[0])
-    possible = F.least(kept[0] - F.col("x.place"), kept[1] - F.col("y.place")) >= F.when(
-        F.greatest("x.size", "y.size") <= sketch, exact).otherwise(F.least(F.lit(sampled), exact))
+    # Two sketches of a linked pair share a part ``p`` of the larger set's values,
+    # less four standard deviations where they are samples. Values rarer than
+    # the first shared one are not shared.
+    larger = F.greatest("x.size", "y.size")
+    p = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) / larger
+    kept = F.least(F.lit(sketch), larger)
+    shared = kept * p - F.when(larger > sketch, 4 * F.sqrt(kept * p * F.greatest(1 - p, F.lit(0)))).otherwise(0) - 1e-6
+    possible = F.least(*(F.least(F.lit(sketch), F.col(f"{x}.size")) - F.col(f"{x}.place") for x in "xy")) >= shared
     across = (members.where("component <> main").alias("x")
               .join(members.alias("y"), (F.col("x.value") == F.col("y.value")) & close & possible
                     & (F.col("x.component") != F.col("y.component"))
+                    & ~F.arrays_overlap("x.before", "y.before")  # each pair in its first common list only
                     & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
               .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
     more = confirmed(across, docs, width, threshold, sketch)
