@@ -86,6 +86,15 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of parts of ``data``, equal where the bytes are."""
+    up, down = _Powers.upto(len(data) + 1)
+    with np.errstate(over="ignore"):
+        total = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
+        return mix((total[end] - total[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def words_of(texts: pa.Array, lower: bool) -> Words:
     """Split a batch of texts into words; ``lower`` turns A-Z to a-z first."""
     data, offsets = utf8(texts)
@@ -100,13 +109,7 @@ def words_of(texts: pa.Array, lower: bool) -> Words:
     opens[inner] = solid[inner]
     closes[inner - 1] = solid[inner - 1]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    first = np.searchsorted(start, offsets)
-    up, down = _Powers.upto(len(data) + 1)
-    with np.errstate(over="ignore"):
-        total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:len(data)], out=total[1:])
-        value = (total[end] - total[start]) * down[start] + (end - start).astype(np.uint64)
-    return Words(data, start, end, mix(value), first)
+    return Words(data, start, end, span_hashes(data, start, end), np.searchsorted(start, offsets))
 
 
 def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -123,6 +126,12 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         return mix((total[at + size] - total[at]) * down[at] + np.uint64(size)), at
 
 
+def gather(start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Indexes that lay runs of ``length`` items from ``start`` end to end."""
+    ends = np.cumsum(length)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + length, length)
+
+
 def slices(texts: pa.Array, most_bytes: int = 4_000_000):
     """Cut a batch into runs of texts of about ``most_bytes``, so that the
     working arrays stay small. A longer text makes a run of its own."""
