@@ -73,8 +73,8 @@ def _pieces(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str = "doc_id",
-           text_col: str = "text") -> DataFrame:
-    """Token ids of every text: the id, ``n_tokens`` and ``ids``.
+           text_col: str = "text", keep_text: bool = False) -> DataFrame:
+    """Token ids of every text: the id, ``n_tokens``, ``ids`` and, if asked for, ``text``.
 
     ``ids`` holds little-endian unsigned 32-bit integers. Null and empty texts
     have no tokens. Each row gives a row, also where ids repeat or are null.
@@ -137,10 +137,11 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str =
             raw, ends = tokens.tobytes(), 4 * np.cumsum(many)
             out += [raw[b - 4 * m:b] for b, m in zip(ends.tolist(), many.tolist())]
             counts.append(many)
-        return pa.table({"id": rows["id"], "n_tokens": np.concatenate(counts), "ids": pa.array(out, pa.binary())})
+        found = {"id": rows["id"], "n_tokens": np.concatenate(counts), "ids": pa.array(out, pa.binary())}
+        return pa.table(found | ({"text": rows["text"]} if keep_text else {}))
 
-    return finish(packed, ask(packed, questions, answers), conclude,
-                  "id long, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    schema = "id long, n_tokens long, ids binary" + (", text string" if keep_text else "")
+    return finish(packed, ask(packed, questions, answers), conclude, schema).withColumnRenamed("id", id_col)
 
 
 def decode(encoded: DataFrame, ranks: bytes) -> DataFrame:
