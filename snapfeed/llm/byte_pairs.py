@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from snapfeed.llm.shards import ask, finish, id_and_text, pack, part_count, split, to_bytes
+from snapfeed.llm.shards import ask, finish, id_and_text, narrow, pack, part_count, split, to_bytes
 from snapfeed.llm.words import gather, slices, span_hashes, utf8
 from snapfeed.session import ship_package
 
@@ -115,7 +115,8 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str =
         ids = pa.array([encoder.encode_ordinary(x.decode()) for x in words.dictionary.to_pylist()], pa.list_(pa.int32()))
         at = 0
         for shard, x in zip(group["shard"].to_pylist(), asked):
-            yield shard, to_bytes(pa.table({"ids": ids.take(words.indices.slice(at, len(x)))}))
+            mine = ids.take(words.indices.slice(at, len(x)))
+            yield shard, to_bytes(pa.table({"n": [narrow(np.diff(mine.offsets.to_numpy()))], "ids": [narrow(mine.flatten().to_numpy())]}))
             at += len(x)
 
     def conclude(rows: pa.Table, told: pa.Table) -> pa.Table:
@@ -123,10 +124,11 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str =
         order, starts = split(keys, buckets)
         length, begin, flat, size = np.zeros(len(keys), np.int64), np.zeros(len(keys), np.int64), [np.empty(0, np.int32)], 0
         for bucket, body in zip(told["bucket"].to_pylist(), told["body"]):
-            ids = pa.ipc.open_stream(body.as_buffer()).read_all()["ids"].combine_chunks()
-            at, offsets = order[starts[bucket]:starts[bucket + 1]], ids.offsets.to_numpy()
-            length[at], begin[at] = np.diff(offsets), offsets[:-1] - offsets[0] + size
-            flat.append(ids.flatten().to_numpy())
+            answer = pa.ipc.open_stream(body.as_buffer()).read_all()
+            at = order[starts[bucket]:starts[bucket + 1]]
+            length[at] = answer["n"].combine_chunks().flatten().to_numpy()
+            begin[at] = np.cumsum(length[at]) - length[at] + size
+            flat.append(answer["ids"].combine_chunks().flatten().to_numpy())
             size += len(flat[-1])
         flat = np.concatenate(flat).astype("<u4")
         out, counts = [], []

@@ -96,7 +96,7 @@ def score_texts(docs: DataFrame, learn: str, tune: str, id_col: str = "doc_id",
     buckets = part_count(docs)
     docs = id_and_text(docs, id_col, text_col, F.coalesce(F.expr(learn), F.lit(False)).alias("learned"),
                        F.coalesce(F.expr(f"({learn}) AND ({tune})"), F.lit(False)).alias("tuned"))
-    packed = pack(docs, buckets)
+    packed = pack(docs, buckets, apart="tuned")
 
     def grams(rows: pa.Table):
         """Tokens, and the sorted distinct keys of words and pairs with each token's place."""
@@ -114,31 +114,31 @@ def score_texts(docs: DataFrame, learn: str, tune: str, id_col: str = "doc_id",
             amounts.append(np.bincount(np.r_[word[mine], pair[mine]], minlength=len(keys)))
         return sum_questions(keys, amounts, buckets)
 
-    told = ask(packed, questions, sum_answers).checkpoint()
+    def summary(keys: np.ndarray, learned: np.ndarray) -> pa.Table:
+        words = learned[keys % np.uint64(2) == 0]
+        return pa.table({"tokens": [int(words.sum())], "types": [int((words > 0).sum())]})
 
-    def held_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        """Held-out tokens by bucket and ratio; in bucket -1 the totals.
+    told = ask(packed, questions, lambda group: sum_answers(group, summary)).checkpoint()
+    # One row for each bucket.
+    parts = [pa.ipc.open_stream(x.body).read_all() for x in told.where("shard < 0").select("body").collect()]
+    n, v = (sum(x[name][0].as_py() for x in parts) for name in ("tokens", "types"))
+    told = told.where("shard >= 0")
 
-        The ratio lacks the number of all tokens, known only after this step.
-        A word is one type, of which each token that holds it brings its part."""
-        text, keys, (word, context, pair) = grams(rows)
+    def held_out(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        """Held-out tokens by their context's bucket and the ratio of the estimates."""
+        _, keys, places = grams(rows)
         count, held = sums(keys, answers, buckets, 2)
-        learned, tuned = rows["learned"].to_numpy()[text], rows["tuned"].to_numpy()[text]
-        types = float((1 / count[word[learned]]).sum())
-        count = count - held
-        word, context, pair = count[word[tuned]], count[context[tuned]], count[pair[tuned]]
-        ratio = np.where(pair > 0, np.round(_STEP * np.log2(np.maximum(pair, 1) / np.maximum(context, 1) / (word + ADDED))), _NEW)
+        word, context, pair = (count - held)[places]
+        base = (word + ADDED) / (n + ADDED * (v + 1))
+        ratio = np.where(pair > 0, np.round(_STEP * np.log2(np.maximum(pair, 1) / np.maximum(context, 1) / base)), _NEW)
         bins, many = np.unique(np.c_[bucket_of(context), ratio.astype(np.int64)], axis=0, return_counts=True)
-        return pa.table({"bucket": np.r_[bins[:, 0], -1, -1], "ratio": np.r_[bins[:, 1], 0, 1],
-                         "n": np.r_[many, learned.sum(), tuned.sum()].astype(np.int64),
-                         "types": np.r_[np.zeros(len(many)), types, 0.0]})
+        return pa.table({"bucket": bins[:, 0], "ratio": bins[:, 1], "n": many})
 
     # At most 64 buckets by some 2,000 bins, however large the corpus.
-    histogram = (finish(packed, told, held_out, "bucket long, ratio long, n long, types double")
-                 .groupBy("bucket", "ratio").agg(F.sum("n"), F.sum("types")).collect())
-    n, v = next(((x[2], round(x[3])) for x in histogram if x[:2] == (-1, 0)), (0, 0))
-    size = n - sum(x[2] for x in histogram if x[:2] == (-1, 1)) + ADDED * (v + 1)
-    weights = learn_weights([(b, 0.0 if r == _NEW else 2.0 ** (r / _STEP) * size, m) for b, r, m, _ in histogram if b >= 0])
+    tuned = F.col("shard") >= buckets
+    histogram = (finish(packed.where(tuned), told.where(tuned), held_out, "bucket long, ratio long, n long")
+                 .groupBy("bucket", "ratio").agg(F.sum("n")).collect())
+    weights = learn_weights([(b, 0.0 if r == _NEW else 2.0 ** (r / _STEP), m) for b, r, m in histogram])
 
     def scores(rows: pa.Table, answers: pa.Table) -> pa.Table:
         text, keys, places = grams(rows)

@@ -45,11 +45,12 @@ def from_bytes(bodies: pa.ChunkedArray) -> pa.Table | None:
     return pa.concat_tables(tables).combine_chunks() if tables else None
 
 
-def pack(docs: DataFrame, shards: int) -> DataFrame:
+def pack(docs: DataFrame, shards: int, apart: str | None = None) -> DataFrame:
     """Deal rows into shards: ``shard``, ``body`` (compressed rows).
 
     ``docs`` has an ``id`` first. The shard depends on the id alone, so a
-    task that runs again deals its rows in the same way.
+    task that runs again deals its rows in the same way. Rows where the column
+    ``apart`` is true get shards of their own, numbered from ``shards`` on.
     """
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -65,6 +66,8 @@ def pack(docs: DataFrame, shards: int) -> DataFrame:
         table = pa.Table.from_batches(held)
         ids = table.column(0).combine_chunks().fill_null(0).to_numpy(zero_copy_only=False)
         shard = (mix(ids.astype(np.int64).view(np.uint64)) % np.uint64(shards)).astype(np.int32)
+        if apart:
+            shard += np.int32(shards) * table[apart].to_numpy()
         order = np.argsort(shard, kind="stable")
         cuts = np.flatnonzero(np.diff(shard[order], prepend=-1, append=-1))
         for a, b in zip(cuts[:-1], cuts[1:]):
@@ -111,6 +114,11 @@ def finish(packed: DataFrame, told: DataFrame, conclude: Callable[[pa.Table, pa.
     return packed.groupBy("shard").cogroup(told.groupBy("shard")).applyInArrow(run, schema)
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Whole numbers from 0 on in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max()) if len(values) else 0))
+
+
 # --- questions about numbers: how much do all shards hold of each key? ------
 
 def split(keys: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,21 +133,29 @@ def sum_questions(keys: np.ndarray, amounts: list[np.ndarray], buckets: int) ->
     order, starts = split(keys, buckets)
     for bucket in np.flatnonzero(np.diff(starts)):
         at = order[starts[bucket]:starts[bucket + 1]]
-        yield int(bucket), to_bytes(pa.table({"key": keys[at]} | {f"n{i}": x[at] for i, x in enumerate(amounts)}))
+        # Steps between sorted keys take fewer bytes than the keys.
+        steps = np.diff(keys[at], prepend=np.uint64(0))
+        yield int(bucket), to_bytes(pa.table({"step": steps} | {f"n{i}": narrow(x[at]) for i, x in enumerate(amounts)}))
 
 
-def sum_answers(group: pa.Table) -> Iterator[tuple[int, bytes]]:
-    """Answer with the sum of each amount over all shards, in asked order."""
+def sum_answers(group: pa.Table, summary: Callable[[np.ndarray, np.ndarray], pa.Table] | None = None) -> Iterator[tuple[int, bytes]]:
+    """Answer with the sum of each amount over all shards, in asked order.
+
+    ``summary`` of the bucket's distinct keys and their first sums goes to shard -1.
+    """
     asked = [from_bytes(pa.chunked_array([pa.array([x.as_py()], pa.binary())])) for x in group["body"]]
-    keys = np.concatenate([x["key"].to_numpy() for x in asked])
-    _, place = np.unique(keys, return_inverse=True)
+    keys = np.concatenate([np.cumsum(x["step"].to_numpy(), dtype=np.uint64) for x in asked])
+    distinct, place = np.unique(keys, return_inverse=True)
     totals = {}
     for name in asked[0].column_names[1:]:
         amount = np.concatenate([x[name].to_numpy() for x in asked])
-        totals[name] = np.bincount(place, amount).astype(np.int64)[place]
+        total = np.bincount(place, amount).astype(np.int64)
+        if summary and not totals:
+            yield -1, to_bytes(summary(distinct, total))
+        totals[name] = total[place]
     at = 0
     for shard, x in zip(group["shard"].to_pylist(), asked):
-        yield shard, to_bytes(pa.table({k: v[at:at + len(x)] for k, v in totals.items()}))
+        yield shard, to_bytes(pa.table({k: narrow(v[at:at + len(x)]) for k, v in totals.items()}))
         at += len(x)
 
 
