@@ -24,8 +24,6 @@ from pyspark.sql import functions as F
 from snapfeed.functions.timegrid import ceil_to_grid
 from snapfeed.operators.ticks import first_tick_run_at_least, next_ok_tick
 
-MAX_MEMORY_ROUNDS = 64
-
 
 def clean_entries(entries: DataFrame, feeds: DataFrame) -> DataFrame:
     """One row per entry_id of a known feed, with its effective visibility."""
@@ -67,7 +65,9 @@ def showing_ranges(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid
     e = next_ok_tick(e, grid, "mtime_ms", "mtime_next_ok_ms")
     e = first_tick_run_at_least(e, okt_s, ["entry_id"], "vis_ms", "seen_from_ms")
     e = first_tick_run_at_least(e, okt_s, ["entry_id"], "vnext_ms", "end_ms")
-    lo = F.greatest("mtime_next_ok_ms", "seen_from_ms")
+    # An entry that no listing saw, or dated after the last tick, has no tick yet.
+    lo = F.when(F.col("mtime_next_ok_ms").isNotNull() & F.col("seen_from_ms").isNotNull(),
+                F.greatest("mtime_next_ok_ms", "seen_from_ms"))
     return e.withColumn("lo_ms", lo).withColumn(
         "t0_ms", F.when(F.col("end_ms").isNull() | (F.col("lo_ms") < F.col("end_ms")), F.col("lo_ms")))
 
@@ -174,16 +174,13 @@ def judge(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid: DataFra
 
     chain = cp(chain.withColumn("acc_ms", F.when(F.col("base_status") == "candidate", F.col("t0_ms"))))
     resolved = None
-    for _ in range(MAX_MEMORY_ROUNDS):
+    changed = True
+    while changed:  # each round settles at least the earliest tick still open
         vrel = _versions_with_release(fixed_versions, chain.select("feed_id", "acc_ms"), settings)
         resolved = cp(_resolve_chain(chain, vrel, grid))
-        changed = resolved.where(~F.col("acc_ms").eqNullSafe(F.col("new_acc_ms"))).limit(1).count()
+        changed = not resolved.where(~F.col("acc_ms").eqNullSafe(F.col("new_acc_ms"))).isEmpty()
         chain = resolved.drop("acc_ms", "prev_acc_ms", "status", "tick_ms").withColumnRenamed(
             "new_acc_ms", "acc_ms")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("path memory did not converge")
 
     single_out = single.withColumn(
         "status", F.when(F.col("base_status") == "candidate", F.lit("accepted")).otherwise(F.col("base_status"))

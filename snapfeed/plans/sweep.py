@@ -11,7 +11,6 @@ from snapfeed.plans.history import FeedHistory
 
 CANDIDATE_SLIDES_MS = [60000, 300000, 900000, 3600000, 86400000]
 SWEEP_END_MS = 1740960000000  # 2025-03-03 00:00 UTC, end of the listing history
-_VARIANTS = 8  # synthetic feed id = feed_id * 8 + candidate index
 
 
 def slide_sweep(spark: SparkSession, root: str, slides: list[int] | None = None,
@@ -25,21 +24,25 @@ def slide_sweep(spark: SparkSession, root: str, slides: list[int] | None = None,
     for all of them together by the same operators.
     """
     slides = slides or CANDIDATE_SLIDES_MS
+    variants = len(slides)  # synthetic id = id * variants + candidate index
     base = history(spark, root)
     listed = base.ticks.select("feed_id").distinct()
     feeds = base.tables.feeds.join(listed, "feed_id", "left_semi").withColumn(
             "cands", F.array(*[F.struct(F.lit(i).alias("cand"), F.lit(s).cast("bigint").alias("cand_slide"))
                                for i, s in enumerate(slides)])).withColumn("c", F.explode("cands")).drop("cands")
     feeds = (feeds.withColumn("orig_feed_id", F.col("feed_id"))
-             .withColumn("feed_id", F.col("feed_id") * _VARIANTS + F.col("c.cand"))
+             .withColumn("feed_id", F.col("feed_id") * variants + F.col("c.cand"))
              .withColumn("slide_ms", F.col("c.cand_slide")).drop("c"))
     ticks = feeds.select(
         "feed_id", F.explode(F.sequence(first_tick("start_ms", "slide_ms"), F.lit(end_ms).cast("bigint"),
                                         F.col("slide_ms"))).alias("tick_ms")).select(
         "feed_id", "tick_ms", F.col("tick_ms").alias("run_ms"), F.lit(True).alias("ok"))
-    entries = base.tables.entries.join(
+    # Every copy is an entry of its own, so repeated rows go before the copies are made.
+    entries = base.tables.entries.dropDuplicates(["entry_id"]).join(
         feeds.select(F.col("orig_feed_id").alias("_f"), F.col("feed_id").alias("_sid")),
-        F.col("feed_id") == F.col("_f")).withColumn("feed_id", F.col("_sid")).drop("_f", "_sid")
+        F.col("feed_id") == F.col("_f")).withColumn(
+        "entry_id", F.col("entry_id") * variants + F.pmod("_sid", F.lit(variants))).withColumn(
+        "feed_id", F.col("_sid")).drop("_f", "_sid")
     tables = base.tables.with_table("entries", entries).with_table("feeds", feeds.drop("orig_feed_id"))
     h = FeedHistory(tables, ticks_override=ticks)
     nv = h.versions.groupBy("feed_id").agg(F.count(F.lit(1)).alias("n_versions"))

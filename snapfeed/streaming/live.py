@@ -22,6 +22,7 @@ the committed ticks; a lookup whose tick is not committed yet waits.
 from __future__ import annotations
 
 import threading
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -121,8 +122,11 @@ class LiveFeedJob:
         if (self._stop_at is not None and clock >= self._stop_at) or clock >= self.end_ms:
             self._done.set()
 
-    def run(self, stop_at_ms: int | None = None, timeout_s: float = 3600) -> None:
-        """Run (or resume) until the clock passes ``stop_at_ms`` or the end."""
+    def run(self, stop_at_ms: int | None = None, timeout_s: float | None = None) -> None:
+        """Run (or resume) until the clock passes ``stop_at_ms`` or the end.
+
+        Raises TimeoutError if ``timeout_s`` is given and passes first.
+        """
         self._stop_at = stop_at_ms
         self._done.clear()
         self._error = None
@@ -132,11 +136,16 @@ class LiveFeedJob:
                  .option("checkpointLocation", self.checkpoint_location)
                  .trigger(processingTime="0 seconds").start())
         try:
-            self._done.wait(timeout_s)
+            deadline = None if timeout_s is None else time.monotonic() + timeout_s
+            while not (finished := self._done.wait(1)) and query.isActive:
+                if deadline is not None and time.monotonic() > deadline:
+                    break
         finally:
             query.stop()
         if self._error is not None:
             raise self._error
+        if not finished:
+            raise query.exception() or TimeoutError("the stream ended before the history was complete")
 
     # -- results -------------------------------------------------------------
     def served(self) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from brute_force import simulate
 from snapfeed.plans.history import FeedHistory
+from snapfeed.plans.sweep import CANDIDATE_SLIDES_MS, SWEEP_END_MS, slide_sweep
 from snapfeed.sources.tables import ENTRIES, FEEDS, LISTING_ATTEMPTS, Tables
 
 
@@ -71,3 +72,29 @@ def test_rewrites_failures_and_release(spark):
         return pd.DataFrame(rows, columns=schema.fieldNames())
     compare(spark, _tables(spark, feeds, entries, listing), pdf(feeds, FEEDS), pdf(entries, ENTRIES),
             pdf(listing, LISTING_ATTEMPTS))
+
+
+def test_entries_without_a_tick_stay_pending(spark):
+    # Made-up feed: one entry appears after the last listing, one is dated after it.
+    feeds = [(1, "/d", "text", "|", None, 10, None, False, 3, None, None)]
+    entries = [(1, 1, "/d/a", "a", False, 5, 12, 12), (2, 1, "/d/unseen", "unseen", False, 5, 45, 90),
+               (3, 1, "/d/future", "future", False, 5, 500, 20)]
+    listing = [(1, t, t + 1, True) for t in range(10, 60, 10)]
+    h = FeedHistory(_tables(spark, feeds, entries, listing))
+    got = {r.entry_id: (r.status, r.tick_ms) for r in h.judged.select("entry_id", "status", "tick_ms").collect()}
+    assert got == {1: ("accepted", 20), 2: ("pending", None), 3: ("pending", None)}
+
+
+def test_slide_sweep_matches_simulation(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    feeds, entries, listing = (pd.read_parquet(f"{root}/{x}.parquet") for x in ("feeds", "entries", "listing_attempts"))
+    feeds = feeds[feeds.feed_id.isin(listing.feed_id)]
+    got = {(r.feed_id, r.slide_ms): (r.n_versions, r.n_accepted, r.n_late) for r in slide_sweep(spark, root).collect()}
+    for slide in CANDIDATE_SLIDES_MS[2:]:
+        ideal = pd.DataFrame([(f.feed_id, t, t, True) for f in feeds.itertuples()
+                              for t in range(f.start_ms // slide * slide + slide, SWEEP_END_MS + 1, slide)],
+                             columns=["feed_id", "tick_ms", "run_ms", "ok"])
+        statuses, versions = simulate(feeds.assign(slide_ms=slide), entries, ideal)
+        for feed in feeds.feed_id:
+            mine = [statuses[e][0] for e in entries[entries.feed_id == feed].entry_id.unique()]
+            assert got[feed, slide] == (len(versions[feed]), mine.count("accepted"), mine.count("late"))
