@@ -7,8 +7,8 @@ Layout under the store root:
 - ``ledger/``: admitted entries per version, tagged with their commit.
 - ``versions/``: one row per version and commit, with a fingerprint of
   its admitted entries and ``live`` (false when a later run dropped it).
-- ``ticks/``: the tick-to-version table. Its rows are written last and
-  are the commit marker: a commit whose tick rows are missing (a crash
+- ``ticks/``: the tick-to-version table.
+- ``commits/``: one row for each commit, written last: a commit without it (a crash
   mid-way) is ignored by every reader, so its leftovers are never served
   and a retry simply writes a new commit.
 
@@ -46,6 +46,8 @@ LEDGER = T.StructType([
     T.StructField("is_dir", T.BooleanType()), T.StructField("size", T.LongType()),
     T.StructField("mtime_ms", T.LongType()), T.StructField("commit_id", T.LongType()),
 ])
+COMMITS = T.StructType([T.StructField("commit_id", T.LongType())])
+
 RELEASED = T.StructType([
     T.StructField("feed_id", T.LongType()), T.StructField("version_ms", T.LongType()),
     T.StructField("released_ms", T.LongType()),
@@ -108,7 +110,7 @@ class SnapshotStore:
         return self.spark.read.schema(schema).parquet(self._path(table))
 
     def committed_ids(self) -> DataFrame:
-        return self._read("ticks", TICKS).select("commit_id").distinct()
+        return self._read("commits", COMMITS).distinct()
 
     def _latest(self, df: DataFrame, keys: list[str]) -> DataFrame:
         """Per key, the row of the latest committed commit."""
@@ -174,9 +176,7 @@ class SnapshotStore:
         """A fresh id, greater than every committed one and than the id of
         any attempt that crashed before (ids follow the wall clock)."""
         now = int(time.time() * 1000)
-        if not self._exists("ticks"):
-            return now
-        row = self._read("ticks", TICKS).agg(F.max("commit_id")).first()
+        row = self._read("commits", COMMITS).agg(F.max("commit_id")).first()
         return max(now, int(row[0] or 0) + 1)
 
     def commit(self, ticks: DataFrame, ledger: DataFrame, records: DataFrame,
@@ -187,10 +187,12 @@ class SnapshotStore:
         ledger: feed_id, version_ms, entry_id, path, is_dir, size, mtime_ms.
         records: feed_id, version_ms, entry_id, file_path, record_no, value.
         Versions are matched by (feed_id, version_ms) and compared by the
-        fingerprint of their admitted entries; only new or changed versions
-        are written. With ``replace_missing``, versions of the run's feeds
+        fingerprint of their admitted entries and decoded records, so that new
+        reader settings or corrected bytes count too; only new or changed
+        versions are written. With ``replace_missing``, versions of the run's feeds
         that the run no longer produces are marked dropped.
-        ``crash_before_marker`` stops before the tick rows, as a crash would.
+        A commit counts once its row in ``commits`` is written, last of all.
+        ``crash_before_marker`` stops before that row, as a crash would.
         """
         cid = self._next_commit_id()
         run_versions = ticks.where(F.col("tick_ms") == F.col("version_ms")).select("feed_id", "version_ms")
@@ -199,10 +201,12 @@ class SnapshotStore:
         fp = ledger.groupBy("feed_id", "version_ms").agg(
             F.concat_ws(":", F.count(F.lit(1)).cast("string"),
                         F.bit_xor(F.xxhash64("entry_id", "size", "mtime_ms")).cast("string")).alias("entry_fp"))
-        nrec = records.groupBy("feed_id", "version_ms").agg(F.count(F.lit(1)).alias("n_records"))
+        nrec = records.groupBy("feed_id", "version_ms").agg(
+            F.count(F.lit(1)).alias("n_records"),
+            F.bit_xor(F.xxhash64("entry_id", "file_path", "record_no", "value")).cast("string").alias("record_fp"))
         new_v = (run_versions.join(fp, ["feed_id", "version_ms"], "left")
                  .join(nrec, ["feed_id", "version_ms"], "left")
-                 .select("feed_id", "version_ms", F.coalesce("entry_fp", F.lit("")).alias("entry_fp"),
+                 .select("feed_id", "version_ms", F.concat_ws(":", "entry_fp", "record_fp").alias("entry_fp"),
                          F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
                          F.lit(True).alias("live")))
         old_v = self.versions(include_dropped=True).select(
@@ -232,16 +236,15 @@ class SnapshotStore:
         (records.join(changed_keys, ["feed_id", "version_ms"], "left_semi")
          .withColumn("commit_id", F.lit(cid).cast("bigint"))
          .select(*SNAPSHOT_ROWS.fieldNames())
-         .repartition("feed_id", "version_ms")
+         .hint("rebalance", "feed_id", "version_ms")  # large versions are split over tasks
          .write.mode("append").partitionBy("feed_id", "version_ms", "commit_id")
          .parquet(self._path("snapshots")))
         (ledger.join(changed_keys, ["feed_id", "version_ms"], "left_semi")
          .withColumn("commit_id", F.lit(cid).cast("bigint")).select(*LEDGER.fieldNames())
          .write.mode("append").parquet(self._path("ledger")))
         changed_v.select(*VERSIONS.fieldNames()).write.mode("append").parquet(self._path("versions"))
+        changed_t.select(*TICKS.fieldNames()).write.mode("append").parquet(self._path("ticks"))
         if crash_before_marker:
             return 0
-        # Versions of this commit must be visible through some tick row; a
-        # dropped version needs no tick of its own.
-        changed_t.select(*TICKS.fieldNames()).write.mode("append").parquet(self._path("ticks"))
+        self.spark.createDataFrame([(cid,)], COMMITS).write.mode("append").parquet(self._path("commits"))
         return cid

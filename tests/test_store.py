@@ -21,3 +21,20 @@ def test_commit_is_idempotent_and_crash_safe(spark, data_dir):
     assert store.ticks().count() == h.timeline.count()
     ledger = {r.entry_id for r in store.ledger().collect()}
     assert ledger == {r.entry_id for r in h.admitted.collect()}
+
+
+def test_corrected_records_are_served_after_one_commit(spark):
+    ticks = spark.createDataFrame([(1, 10, 10, True, 11)], "feed_id long, tick_ms long, version_ms long, listing_ok boolean, run_ms long")
+    ledger = spark.createDataFrame([(1, 10, 5, "/d/a", False, 3, 9)],
+                                   "feed_id long, version_ms long, entry_id long, path string, is_dir boolean, size long, mtime_ms long")
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="snapfeed-store-test-"))
+
+    def commit(value):
+        records = spark.createDataFrame([(1, 10, 5, "/d/a", 0, value)],
+                                        "feed_id long, version_ms long, entry_id long, file_path string, record_no long, value string")
+        return store.commit(ticks, ledger, records)
+
+    assert commit("old") > 0
+    assert commit("new") > 0  # neither the ticks nor the entry changed
+    assert [r.value for r in store.snapshots().collect()] == ["new"]
+    assert commit("new") == 0
