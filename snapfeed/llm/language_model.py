@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.llm.shards import (ask, finish, from_bytes, id_and_text, pack, part_count, sum_answers, sum_questions,
@@ -79,10 +79,10 @@ def learn_weights(ratios: list[tuple[int, float, int]], rounds: int = 50) -> np.
     return weights
 
 
-def score_texts(docs: DataFrame, learn: str, tune: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, tune: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text.
 
-    ``learn`` and ``tune`` are SQL conditions on ``id``: which documents are
+    ``learn`` and ``tune`` are conditions on the rows: which documents are
     counted, and which of these also serve as held-out counts for the weights.
     Returns for each row its id, ``held_out`` (not learned from), ``n_tokens``
     (words and one end), ``n_known`` (seen in training), ``train_tokens``,
@@ -94,8 +94,8 @@ def score_texts(docs: DataFrame, learn: str, tune: str, id_col: str = "doc_id",
     ensure_checkpoint_dir(spark)
     ship_package(spark)
     buckets = part_count(docs)
-    docs = id_and_text(docs, id_col, text_col, F.coalesce(F.expr(learn), F.lit(False)).alias("learned"),
-                       F.coalesce(F.expr(f"({learn}) AND ({tune})"), F.lit(False)).alias("tuned"))
+    docs = id_and_text(docs, id_col, text_col, F.coalesce(learn, F.lit(False)).alias("learned"),
+                       F.coalesce(learn & tune, F.lit(False)).alias("tuned"))
     packed = pack(docs, buckets, apart="tuned")
 
     def grams(rows: pa.Table):
@@ -161,5 +161,5 @@ def score_texts(docs: DataFrame, learn: str, tune: str, id_col: str = "doc_id",
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents, learning from nine tenths of them by id."""
-    part = "crc32(cast(id AS string)) % 10"
-    return score_texts(spark.read.parquet(f"{folder}/documents.parquet"), f"{part} <> 0", f"{part} = 1")
+    part = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10
+    return score_texts(spark.read.parquet(f"{folder}/documents.parquet"), part != 0, part == 1)
