@@ -93,17 +93,20 @@ def score_texts(docs: DataFrame, learn: Column, tune: Column, id_col: str = "doc
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     ship_package(spark)
-    buckets = part_count(docs)
+    shards = part_count(docs)
+    buckets = shards // 2  # tuned texts double the shards, so there are half as many buckets
     docs = id_and_text(docs, id_col, text_col, F.coalesce(learn, F.lit(False)).alias("learned"),
                        F.coalesce(learn & tune, F.lit(False)).alias("tuned"))
-    packed = pack(docs, buckets, apart="tuned")
+    packed = pack(docs, shards, apart="tuned")
 
     def grams(rows: pa.Table):
         """Tokens, and the sorted distinct keys of words and pairs with each token's place."""
         token, before, text = _shard_tokens(rows)
-        # A word's key is even and a pair's odd, so that one question holds both.
-        single = token & ~np.uint64(1)
-        keys, place = np.unique(np.r_[single, before & ~np.uint64(1), _pairs(before, token) | np.uint64(1)], return_inverse=True)
+        # Keys keep 52 bits of the hash. A word's key is even and a pair's odd, so
+        # that one question holds both.
+        drop, one = np.uint64(12), np.uint64(1)
+        single = token >> drop << one, before >> drop << one
+        keys, place = np.unique(np.r_[*single, _pairs(before, token) >> drop << one | one], return_inverse=True)
         return text, keys, place.reshape(3, -1)
 
     def questions(rows: pa.Table) -> Iterator[tuple[int, bytes]]:
@@ -135,7 +138,7 @@ def score_texts(docs: DataFrame, learn: Column, tune: Column, id_col: str = "doc
         return pa.table({"bucket": bins[:, 0], "ratio": bins[:, 1], "n": many})
 
     # At most 64 buckets by some 2,000 bins, however large the corpus.
-    tuned = F.col("shard") >= buckets
+    tuned = F.col("shard") >= shards
     histogram = (finish(packed.where(tuned), told.where(tuned), held_out, "bucket long, ratio long, n long")
                  .groupBy("bucket", "ratio").agg(F.sum("n")).collect())
     weights = learn_weights([(b, 0.0 if r == _NEW else 2.0 ** (r / _STEP), m) for b, r, m in histogram])

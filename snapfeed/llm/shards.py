@@ -133,9 +133,9 @@ def sum_questions(keys: np.ndarray, amounts: list[np.ndarray], buckets: int) ->
     order, starts = split(keys, buckets)
     for bucket in np.flatnonzero(np.diff(starts)):
         at = order[starts[bucket]:starts[bucket + 1]]
-        # Steps between sorted keys take fewer bytes than the keys.
-        steps = np.diff(keys[at], prepend=np.uint64(0))
-        yield int(bucket), to_bytes(pa.table({"step": steps} | {f"n{i}": narrow(x[at]) for i, x in enumerate(amounts)}))
+        # Steps between sorted keys need fewer bytes than the keys; each byte has a column.
+        steps = np.diff(keys[at], prepend=np.uint64(0)).astype("<u8").view(np.uint8).reshape(-1, 8)
+        yield int(bucket), to_bytes(pa.table({f"b{k}": np.ascontiguousarray(steps[:, k]) for k in range(8)} | {f"n{i}": narrow(x[at]) for i, x in enumerate(amounts)}))
 
 
 def sum_answers(group: pa.Table, summary: Callable[[np.ndarray, np.ndarray], pa.Table] | None = None) -> Iterator[tuple[int, bytes]]:
@@ -144,10 +144,11 @@ def sum_answers(group: pa.Table, summary: Callable[[np.ndarray, np.ndarray], pa.
     ``summary`` of the bucket's distinct keys and their first sums goes to shard -1.
     """
     asked = [from_bytes(pa.chunked_array([pa.array([x.as_py()], pa.binary())])) for x in group["body"]]
-    keys = np.concatenate([np.cumsum(x["step"].to_numpy(), dtype=np.uint64) for x in asked])
+    steps = [np.stack([x[f"b{k}"].to_numpy() for k in range(8)], axis=1).view("<u8").ravel() for x in asked]
+    keys = np.concatenate([np.cumsum(x, dtype=np.uint64) for x in steps])
     distinct, place = np.unique(keys, return_inverse=True)
     totals = {}
-    for name in asked[0].column_names[1:]:
+    for name in asked[0].column_names[8:]:
         amount = np.concatenate([x[name].to_numpy() for x in asked])
         total = np.bincount(place, amount).astype(np.int64)
         if summary and not totals:
