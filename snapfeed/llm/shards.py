@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from snapfeed.llm.words import mix
 
-_PACK_BYTES = 48_000_000
+_PACK_BYTES = 24_000_000
 
 
 def part_count(docs: DataFrame) -> int:
