@@ -19,6 +19,11 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
+# Most bytes of an Arrow batch. Long texts and files would otherwise fill the
+# memory that a task has outside the heap.
+ARROW_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 8 << 20
+
 
 def build_session(master: str | None = None, app_name: str = "snapfeed",
                   shuffle_partitions: int | None = None,
@@ -77,11 +82,14 @@ def ship_package(spark: SparkSession) -> None:
 
     Record decoding and other Arrow-batched steps run package code inside
     tasks. Unless the package is already installed on the executors, it is
-    zipped once per application and added with ``addPyFile``.
+    zipped once per application and added with ``addPyFile``. Arrow batches
+    get a limit in bytes unless the session has a lower one.
     """
     import os
     import zipfile
 
+    if not 0 < int(spark.conf.get(ARROW_BATCH).rstrip("b")) <= ARROW_BATCH_BYTES:
+        spark.conf.set(ARROW_BATCH, str(ARROW_BATCH_BYTES))
     sc = spark.sparkContext
     key = id(sc._jsc)
     if key in _SHIPPED:
