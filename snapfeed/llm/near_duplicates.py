@@ -37,6 +37,7 @@ from snapfeed.llm.words import mix, slices, windows, words_of
 from snapfeed.session import ensure_checkpoint_dir, ship_package
 
 SKETCH = 256  # values that a sketch keeps
+_HELD_BYTES = 16_000_000  # sketches that a task holds before it sends them
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -87,24 +88,32 @@ def _sets(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, width: int, sketch: int, shards: int) -> DataFrame:
-    """Sketches dealt into shards by digest, copies in a batch only once."""
+    """Sketches dealt into shards by digest, copies read together only once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[bytes, tuple] = {}
+        held = 0
         for batch in batches:
-            found: dict[bytes, tuple] = {}
             for at, texts in slices(batch.column("text")):
                 for doc, values in zip(batch.column("id").slice(at, len(texts)).to_pylist(), shingle_sets(texts, width)):
                     if len(values) and doc is not None:
                         key = _digest(values)
                         if key not in found or doc < found[key][0]:
+                            held += 0 if key in found else 8 * min(sketch, len(values))
                             found[key] = (doc, len(values), values[:sketch].tobytes())
-            by_shard: dict[int, list] = {}
-            for key, row in found.items():
-                by_shard.setdefault(int.from_bytes(key[:7], "little") % shards, []).append((key, *row))
-            for shard, rows in by_shard.items():
-                key, doc, size, values = zip(*rows)
-                body = to_bytes(pa.table({"digest": pa.array(key, pa.binary()), "id": pa.array(doc, pa.int64()),
-                                          "size": pa.array(size, pa.int64()), "values": pa.array(values, pa.binary())}))
-                yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "body": pa.array([body], pa.binary())})
+                if held >= _HELD_BYTES:
+                    yield from send(found)
+                    found, held = {}, 0
+        yield from send(found)
+
+    def send(found: dict[bytes, tuple]) -> Iterator[pa.RecordBatch]:
+        by_shard: dict[int, list] = {}
+        for key, row in found.items():
+            by_shard.setdefault(int.from_bytes(key[:7], "little") % shards, []).append((key, *row))
+        for shard, rows in by_shard.items():
+            key, doc, size, values = zip(*rows)
+            body = to_bytes(pa.table({"digest": pa.array(key, pa.binary()), "id": pa.array(doc, pa.int64()),
+                                      "size": pa.array(size, pa.int64()), "values": pa.array(values, pa.binary())}))
+            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), "body": pa.array([body], pa.binary())})
 
     return docs.mapInArrow(run, "shard int, body binary")
 
