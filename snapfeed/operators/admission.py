@@ -126,20 +126,19 @@ def _resolve_chain(chain: DataFrame, vrel: DataFrame, grid: DataFrame) -> DataFr
     cand = F.col("base_status") == "candidate"
     not_remembered = F.col("prev_acc_ms").isNull() | (
         F.col("prev_rel_ms").isNotNull() & (F.col("t0_ms") > F.col("prev_rel_ms")))
-    late_first = F.col("late_tick_ms").isNotNull() & (
-        F.col("forget_tick_ms").isNull() | (F.col("late_tick_ms") <= F.col("forget_tick_ms")))
+    # A remembered entry is judged again once its path is forgotten.
+    late_by_then = F.col("mtime_ms") <= F.col("forget_tick_ms") - F.col("r_ms")
     status = (
         F.when(~cand, F.col("base_status"))
         .when(not_remembered, F.lit("accepted"))
-        .when(late_first, F.lit("late"))
+        .when(late_by_then, F.lit("late"))
         .when(F.col("forget_tick_ms").isNotNull(), F.lit("accepted"))
         .otherwise(F.lit("already_seen"))
     )
     tick = (
         F.when(~cand, F.col("t0_ms"))
         .when(not_remembered, F.col("t0_ms"))
-        .when(late_first, F.col("late_tick_ms"))
-        .when(F.col("forget_tick_ms").isNotNull(), F.col("forget_tick_ms"))
+        .otherwise(F.col("forget_tick_ms"))
     )
     return (
         c.withColumn("status", status).withColumn("tick_ms", tick)
@@ -158,10 +157,7 @@ def judge(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid: DataFra
     when not given).
     """
     cp = checkpoint or (lambda df: df.checkpoint())
-    e = base_status(showing_ranges(entries, settings, okt, grid))
-    e = e.withColumn("_late_at", F.col("mtime_ms") + F.col("r_ms"))
-    e = _first_showing_at_or_after(e, grid, "_late_at", "late_tick_ms").drop("_late_at")
-    e = cp(e)
+    e = cp(base_status(showing_ranges(entries, settings, okt, grid)))
 
     single = e.where(F.col("n_path_entries") < 2)
     chain = e.where(F.col("n_path_entries") >= 2)

@@ -10,7 +10,7 @@ ticks instead of landing in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from snapfeed.functions.timegrid import (
@@ -23,10 +23,20 @@ from snapfeed.functions.timegrid import (
 )
 
 
+def filter_compiles() -> Column:
+    """Whether ``name_filter`` is a pattern of the engine that matches names."""
+    return F.expr("try_reflect('java.util.regex.Pattern', 'compile', name_filter)").isNotNull()
+
+
 def feed_settings(feeds: DataFrame) -> DataFrame:
-    """Feeds with derived settings: R, floor, retain and first tick."""
+    """Feeds with derived settings: R, floor, retain and first tick.
+
+    A feed without a tick interval, or with a broken name filter, can't run
+    and is left out, so that it doesn't stop the others.
+    """
     return (
         feeds
+        .where((F.col("slide_ms") > 0) & (F.col("name_filter").isNull() | filter_compiles()))
         .withColumn("r_ms", remember_window())
         .withColumn("floor_ms", admission_floor())
         .withColumn("retain_eff_ms", retain_window("r_ms", "retain_ms", "slide_ms"))

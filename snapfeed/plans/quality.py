@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapfeed.operators.ticks import filter_compiles
 from snapfeed.plans.common import history, typed
 from snapfeed.sources.tables import read_table
 
@@ -23,7 +24,6 @@ def rejected_feeds(feeds: DataFrame) -> DataFrame:
     """
     n_dir = F.count(F.lit(1)).over(Window.partitionBy("directory"))
     f = feeds.withColumn("_n_dir", n_dir)
-    compiles = F.expr("try_reflect('java.util.regex.Pattern', 'compile', name_filter)").isNotNull()
     checks = [
         ("bad_slide", F.col("slide_ms") <= 0),
         ("bad_remember", F.col("min_remember_ms") <= 0),
@@ -31,7 +31,7 @@ def rejected_feeds(feeds: DataFrame) -> DataFrame:
         ("bad_format", ~F.coalesce(F.col("payload_format"), F.lit("")).isin("text", "keyvalue")),
         ("empty_sep", F.col("field_sep") == ""),
         ("empty_delimiter", F.col("record_delimiter") == ""),
-        ("bad_filter", F.col("name_filter").isNotNull() & ~compiles),
+        ("bad_filter", F.col("name_filter").isNotNull() & ~filter_compiles()),
         ("trailing_slash", F.col("directory").endswith("/")),
         ("duplicate_directory", F.col("_n_dir") > 1),
     ]
@@ -73,13 +73,15 @@ def manifest_violations(feeds: DataFrame, entries: DataFrame, contents: DataFram
 
 def validate_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Listing rows checked against their feed and file bytes; failing
-    entries are written to a quarantine table and kept out of admission
-    by ``admissible_entries``."""
+    entries are added to a quarantine table, each once for the same reasons.
+    ``admissible_entries`` keeps them out of an admission."""
     h = history(spark, root)
     bad = typed(manifest_violations(h.tables.feeds, h.tables.entries, h.tables.contents),
                 [("entry_id", "bigint"), ("feed_id", "bigint"), ("reasons", "array<string>")])
     bad = bad.checkpoint(eager=True)
-    bad.write.mode("append").parquet(h.store.root + "/manifest_quarantine")
+    known = h.store.read_extra("manifest_quarantine", bad.schema)
+    bad.join(known, ["entry_id", "reasons"], "left_anti").select(*bad.columns).write.mode("append").parquet(
+        h.store.root + "/manifest_quarantine")
     return bad
 
 

@@ -94,19 +94,20 @@ def survive_listing_failure(spark: SparkSession, root: str) -> DataFrame:
     judging they deferred.
 
     An entry is deferred by the failed ticks between the first tick whose
-    run could have seen it (and not before its mtime) and its judging tick.
+    run could have seen it (and not before its mtime) and its judging tick,
+    the first successful listing that shows it.
     Those ticks are enumerated on the grid per entry; the span only covers
     ticks that ran after the entry was visible, so it stays short.
     """
     h = history(spark, root)
     allt = h.ticks.join(h.settings.select("feed_id", "slide_ms"), "feed_id")
-    e = h.judged.where(F.col("tick_ms").isNotNull()).select(
-        "entry_id", "feed_id", "slide_ms", "mtime_ms", "vis_ms", "tick_ms", "status")
+    e = h.judged.where(F.col("t0_ms").isNotNull()).select(
+        "entry_id", "feed_id", "slide_ms", "mtime_ms", "vis_ms", "t0_ms", "status")
     e = first_tick_run_at_least(e, allt, ["entry_id"], "vis_ms", "any_seen_ms")
     e = e.withColumn("_from", F.greatest(ceil_to_grid("mtime_ms", "slide_ms"), F.col("any_seen_ms"))).where(
-        F.col("_from") < F.col("tick_ms"))
+        F.col("_from") < F.col("t0_ms"))
     spans = e.select("entry_id", "feed_id", "vis_ms", "status", F.explode(F.sequence(
-        F.col("_from"), F.col("tick_ms") - F.col("slide_ms"), F.col("slide_ms"))).alias("f_tick"))
+        F.col("_from"), F.col("t0_ms") - F.col("slide_ms"), F.col("slide_ms"))).alias("f_tick"))
     failed = h.ticks.where(~F.col("ok")).select("feed_id", F.col("tick_ms").alias("f_tick"), "run_ms")
     deferred = spans.join(failed, ["feed_id", "f_tick"]).where(F.col("vis_ms") <= F.col("run_ms")).groupBy(
         "feed_id", "f_tick").agg(

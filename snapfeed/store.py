@@ -109,6 +109,10 @@ class SnapshotStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(self._path(table))
 
+    def read_extra(self, table: str, schema: T.StructType) -> DataFrame:
+        """A table that a job keeps beside the snapshots; empty if not written yet."""
+        return self._read(table, schema)
+
     def committed_ids(self) -> DataFrame:
         return self._read("commits", COMMITS).distinct()
 

@@ -107,10 +107,12 @@ def simulate(feeds: pd.DataFrame, entries: pd.DataFrame, listing: pd.DataFrame,
                     rel = released(rem_v)
                     is_rem = rel is None or tick <= rel
                 if e.entry_id in waiting:
+                    if is_rem:
+                        continue
                     if e.mtime_ms <= tick - p["r"]:
                         statuses[e.entry_id] = ("late", tick)
                         del waiting[e.entry_id]
-                    elif not is_rem:
+                    else:
                         statuses[e.entry_id] = ("accepted", tick)
                         del waiting[e.entry_id]
                         new_acc.append(e)

@@ -85,6 +85,16 @@ def test_entries_without_a_tick_stay_pending(spark):
     assert got == {1: ("accepted", 20), 2: ("pending", None), 3: ("pending", None)}
 
 
+def test_feeds_that_cannot_run_do_not_stop_others(spark):
+    # Made-up feeds: one without a tick interval, one with a broken pattern.
+    good = (1, "/d", "text", "|", None, 10, None, False, 3, None, None)
+    feeds = [good, (2, "/e", "text", "|", None, 0, None, False, 3, None, None), (3, "/f", "text", "|", None, 10, None, False, 3, None, "(")]
+    entries = [(i, i, f"{d}/a", "a", False, 5, 12, 12) for i, d in ((1, "/d"), (2, "/e"), (3, "/f"))]
+    listing = [(i, t, t + 1, True) for i in (1, 2, 3) for t in range(10, 60, 10)]
+    h = FeedHistory(_tables(spark, feeds, entries, listing))
+    assert [(r.entry_id, r.status) for r in h.judged.collect()] == [(1, "accepted")]
+
+
 def test_slide_sweep_matches_simulation(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     feeds, entries, listing = (pd.read_parquet(f"{root}/{x}.parquet") for x in ("feeds", "entries", "listing_attempts"))
