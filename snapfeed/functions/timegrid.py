@@ -73,3 +73,8 @@ def utc_day_of_ms(ms) -> Column:
 def utc_day_of_ts(ts) -> Column:
     """UTC calendar date of a timestamp, independent of the session zone."""
     return F.date_from_unix_date(F.floor(ts_micros(ts) / F.lit(DAY_MS * 1000)).cast("int"))
+
+
+def round_up(duration_ms: int, slide_ms: int) -> int:
+    """A duration in whole slides, rounded up."""
+    return -(-duration_ms // slide_ms) * slide_ms

@@ -48,8 +48,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, choosing one only when unset.
 
     On a cluster ``spark.checkpoint.dir`` names a shared folder and is used
-    as given. A session without it (a local run or a test) gets a fresh
-    temporary folder, which is only meaningful on a single machine.
+    as given. A local session without it gets a fresh temporary folder. On a
+    cluster executors could not see that folder, so there the setting is needed.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,8 +58,10 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
-    else:
+    elif sc.master.startswith("local") and "cluster" not in sc.master:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="snapfeed-ckpt-"))
+    else:
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return sc.getCheckpointDir()
 
 
