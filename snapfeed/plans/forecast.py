@@ -11,12 +11,13 @@ from snapfeed.plans.common import history, typed
 FORECAST_CUTOFF_MS = 1740182400000  # 2025-02-22 00:00 UTC
 
 
-def delivery_time_forecast(spark: SparkSession, root: str, cutoff_ms: int = FORECAST_CUTOFF_MS) -> DataFrame:
+def delivery_time_forecast(spark: SparkSession, root: str, cutoff_ms: int = FORECAST_CUTOFF_MS,
+                           recent: int = 8) -> DataFrame:
     """Forecast each feed's first version after a cutoff from its rhythm.
 
     Uses only versions that admitted entries and are not after the
-    cutoff. The typical gap is the median of the recent gaps (the last
-    eight), which follows a feed whose rhythm changes; the forecast steps
+    cutoff. The typical gap is the median of the ``recent`` last
+    gaps, which follows a feed whose rhythm changes; the forecast steps
     from the last version by whole gaps until it passes the cutoff.
     """
     h = history(spark, root)
@@ -26,7 +27,7 @@ def delivery_time_forecast(spark: SparkSession, root: str, cutoff_ms: int = FORE
         "_i", F.row_number().over(Window.partitionBy("feed_id").orderBy(F.col("version_ms").desc())))
     per = gaps.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_versions"), F.max("version_ms").alias("last_ms"),
-        F.percentile(F.when((F.col("_i") <= 8) & F.col("gap").isNotNull(), F.col("gap")), 0.5).alias("gap_ms"))
+        F.percentile(F.when((F.col("_i") <= recent) & F.col("gap").isNotNull(), F.col("gap")), 0.5).alias("gap_ms"))
     per = per.where((F.col("n_versions") >= 3) & (F.col("gap_ms") > 0))
     steps = F.greatest(F.lit(1), F.ceil((F.lit(cutoff_ms) - F.col("last_ms")) / F.col("gap_ms")))
     out = per.withColumn("predicted_next_ms", F.greatest(
@@ -52,7 +53,8 @@ def late_arrival_risk(spark: SparkSession, root: str) -> DataFrame:
         "margin_ms", F.col("mtime_ms") + F.col("r_ms") - F.col("first_chance_ms")).withColumn(
         "day", utc_day_of_ms("vis_ms"))
     judged = j.where(F.col("tick_ms").isNotNull() & F.col("status").isin("accepted", "late")).withColumn(
-        "delay", (F.col("tick_ms") - F.col("vis_ms")).cast("double"))
+        "delay", (F.col("tick_ms") - F.col("vis_ms")).cast("double")).withColumn(
+        "day", utc_day_of_ms("tick_ms"))  # a delay is known once it has ended
     daily = judged.groupBy("feed_id", "day").agg(
         F.count(F.lit(1)).alias("n"), F.sum("delay").alias("s"), F.sum(F.col("delay") * F.col("delay")).alias("ss"))
     before = Window.partitionBy("feed_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)

@@ -14,7 +14,7 @@ from snapfeed.plans.lookups import ENRICH_COLS, match_rate
 from snapfeed.plans.records import arrival_rows
 from snapfeed.session import work_dir
 from snapfeed.store import SnapshotStore
-from snapfeed.streaming.live import LiveFeedJob
+from snapfeed.streaming.live import LiveFeedJob, SimulatedCrash
 
 RESTART_AT_MS = 1739577600000  # 2025-02-15 00:00 UTC
 UPSERT_CUTOFF_MS = 1739577600000
@@ -63,7 +63,7 @@ def restart_recovery(spark: SparkSession, root: str) -> DataFrame:
     job.crash_after_snapshot_at = job.clock_of(0) + job.step_ms
     try:
         job.run()
-    except RuntimeError:
+    except SimulatedCrash:
         pass
     job.run()
     return typed(job.store.ledger(), [("feed_id", "bigint"), ("version_ms", "bigint"), ("entry_id", "bigint"),

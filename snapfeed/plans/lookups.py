@@ -79,6 +79,35 @@ def lookup_totals_by_version(spark: SparkSession, root: str) -> DataFrame:
                        ("n_lookups", "bigint"), ("value_cents", "bigint"), ("qty_total", "bigint")])
 
 
+def value_lookups_at_list_price(spark: SparkSession, root: str) -> DataFrame:
+    """Quantities valued at the list price in force at each lookup's tick,
+    per feed, day and currency; lookups without a price count under 'none'.
+
+    A record is a price if an amount with two decimals and a three-letter
+    currency follow its key. Of several prices the latest file's counts.
+    """
+    h = history(spark, root)
+    sep = F.when(F.col("payload_format") == "keyvalue", F.lit("\t")).otherwise(F.col("field_sep"))
+    rest = F.expr("substring(value, length(key) + length(_sep) + 1)")
+    prices = (h.keyed_records().withColumn("_sep", sep).where(F.length("field_sep") > 0).withColumn("_rest", rest)
+              .withColumn("_price", F.split_part("_rest", F.col("field_sep"), F.lit(1)))
+              .withColumn("currency", F.split_part("_rest", F.col("field_sep"), F.lit(2)))
+              .where(F.col("_price").rlike(r"\A[0-9]+\.[0-9]{2}\z") & F.col("currency").rlike(r"\A[A-Z]{3}\z"))
+              .join(h.admitted.select("entry_id", "mtime_ms"), "entry_id")
+              .groupBy("feed_id", "version_ms", F.col("key").alias("lookup_key"))
+              .agg(F.max_by(F.struct("currency", F.replace("_price", F.lit("."), F.lit("")).cast("decimal(38,0)").alias("cents")),
+                            F.struct("mtime_ms", "entry_id", "file_path", "record_no")).alias("_best"))
+              .select("feed_id", "version_ms", "lookup_key", "_best.*"))
+    asked = resolve_lookups(h).groupBy("feed_id", "version_ms", "lookup_key", utc_day_of_ts("event_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.coalesce("qty", F.lit(0))).alias("qty"))
+    out = asked.join(prices, ["feed_id", "version_ms", "lookup_key"], "left").groupBy(
+        "feed_id", "day", F.coalesce("currency", F.lit("none")).alias("currency")).agg(
+        F.sum("n").alias("n_lookups"), F.sum("qty").alias("qty_total"),
+        F.sum(F.col("qty") * F.coalesce("cents", F.lit(0))).alias("value_cents"))
+    return typed(out, [("feed_id", "bigint"), ("day", "date"), ("currency", "string"), ("n_lookups", "bigint"),
+                       ("qty_total", "bigint"), ("value_cents", "bigint")])
+
+
 def match_rate(g: DataFrame) -> DataFrame:
     out = g.groupBy("feed_id", "day").agg(
         F.sum("n").alias("n_lookups"),

@@ -19,6 +19,18 @@ def value_projection(spark: SparkSession, root: str) -> DataFrame:
     return typed(history(spark, root).records, RECORD_COLS)
 
 
+def entry_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Every served record with the ticks that serve it, its entry and file,
+    and its place in the delivered bytes."""
+    h = history(spark, root)
+    served = h.timeline.groupBy("feed_id", "version_ms").agg(F.max("tick_ms").alias("last_tick_ms"))
+    out = (h.decode().join(h.admitted.select("entry_id", "path", "mtime_ms"), "entry_id")
+           .join(served, ["feed_id", "version_ms"], "left"))
+    return typed(out, [("feed_id", "bigint"), ("version_ms", "bigint"), ("last_tick_ms", "bigint"),
+                       ("entry_id", "bigint"), ("path", "string"), ("mtime_ms", "bigint"), ("file_path", "string"),
+                       ("record_no", "bigint"), ("byte_offset", "bigint"), ("n_bytes", "bigint"), ("value", "string")])
+
+
 def reader_options(spark: SparkSession, root: str) -> DataFrame:
     """Records of feeds that declare their own record delimiter."""
     h = history(spark, root)

@@ -34,48 +34,58 @@ RECORDS = T.StructType([
     T.StructField("record_no", T.LongType()),
     T.StructField("value", T.StringType()),
     T.StructField("raw", T.BinaryType()),
+    T.StructField("byte_offset", T.LongType()),
+    T.StructField("n_bytes", T.LongType()),
 ])
 
 
-def unpack(content: bytes, file_path: str) -> bytes:
-    """File bytes as a reader sees them: gunzipped, without a leading BOM."""
+def gunzip(data: bytes) -> bytes:
+    """All members of a gzip file, up to the first damage if there is any.
+
+    A file that does not start like gzip is taken as it is.
+    """
+    if not data.startswith(b"\x1f\x8b"):
+        return data
+    try:
+        return gzip.decompress(data)
+    except (OSError, EOFError, zlib.error):
+        out, at = [], 0
+    while data.startswith(b"\x1f\x8b", at):
+        member = zlib.decompressobj(16 + zlib.MAX_WBITS)
+        try:
+            while not member.eof and at < len(data):  # small steps lose little before the damage
+                out.append(member.decompress(data[at:at + 64]))
+                at += 64
+        except zlib.error:
+            break
+        at = min(at, len(data)) - len(member.unused_data)
+    return b"".join(out)
+
+
+def record_spans(data: bytes, delimiter: bytes | None, start: int = 0) -> list[tuple[int, int]]:
+    """Where each record begins and ends, without its terminator."""
+    spans = []
+    for end in (_LINE_END if delimiter is None else re.compile(re.escape(delimiter))).finditer(data, start):
+        spans.append((start, end.start()))
+        start = end.end()
+    return spans + [(start, len(data))] if start < len(data) else spans
+
+
+def decode_file(content: bytes, file_path: str, delimiter: str | None) -> list[tuple[str, bytes | None, int, int]]:
+    """Records of one file: text, raw bytes if not valid UTF-8 else None,
+    place of the first byte after decompression, and length in bytes."""
     data = content or b""
-    if file_path.endswith(".gz") and data:
+    if file_path.endswith(".gz"):
+        data = gunzip(data)
+    out = []
+    for a, b in record_spans(data, None if delimiter is None else delimiter.encode("utf-8"),
+                             len(BOM) if data.startswith(BOM) else 0):
+        part = data[a:b]
         try:
-            data = gzip.decompress(data)
-        except (OSError, EOFError, zlib.error):
-            # Truncated stream: keep what decompresses.
-            data = zlib.decompressobj(16 + zlib.MAX_WBITS).decompress(data)
-    if data.startswith(BOM):
-        data = data[len(BOM):]
-    return data
-
-
-def split_records(data: bytes, delimiter: bytes | None) -> list[bytes]:
-    """Split raw bytes into records without their terminators."""
-    if not data:
-        return []
-    parts = _LINE_END.split(data) if delimiter is None else data.split(delimiter)
-    if parts[-1] == b"":
-        parts.pop()
-    return parts
-
-
-def decode_file(content: bytes, file_path: str, delimiter: str | None) -> list[tuple[str, bytes | None]]:
-    """Records of one file as (text, raw bytes if not valid UTF-8 else None)."""
-    data = unpack(content, file_path)
-    parts = split_records(data, None if delimiter is None else delimiter.encode("utf-8"))
-    try:
-        data.decode("utf-8")
-        return [(p.decode("utf-8"), None) for p in parts]
-    except UnicodeDecodeError:
-        out = []
-        for p in parts:
-            try:
-                out.append((p.decode("utf-8"), None))
-            except UnicodeDecodeError:
-                out.append((p.decode("utf-8", errors="replace"), p))
-        return out
+            out.append((part.decode("utf-8"), None, a, b - a))
+        except UnicodeDecodeError:
+            out.append((part.decode("utf-8", errors="replace"), part, a, b - a))
+    return out
 
 
 def _reader(keep_raw: bool):
@@ -87,7 +97,8 @@ def _reader(keep_raw: bool):
                 [pa.array(cols["feed_id"], pa.int64()), pa.array(cols["version_ms"], pa.int64()),
                  pa.array(cols["entry_id"], pa.int64()),
                  pa.array(cols["file_path"], pa.string()), pa.array(cols["record_no"], pa.int64()),
-                 pa.array(cols["value"], pa.string()), pa.array(cols["raw"], pa.binary())],
+                 pa.array(cols["value"], pa.string()), pa.array(cols["raw"], pa.binary()),
+                 pa.array(cols["byte_offset"], pa.int64()), pa.array(cols["n_bytes"], pa.int64())],
                 names=RECORDS.fieldNames())
             for v in cols.values():
                 v.clear()
@@ -98,7 +109,7 @@ def _reader(keep_raw: bool):
             for feed_id, version_ms, entry_id, path, content, delim in zip(
                     d["feed_id"], d["version_ms"], d["entry_id"], d["file_path"], d["content"],
                     d["record_delimiter"]):
-                for no, (text, raw) in enumerate(decode_file(content, path, delim)):
+                for no, (text, raw, offset, n_bytes) in enumerate(decode_file(content, path, delim)):
                     cols["feed_id"].append(feed_id)
                     cols["version_ms"].append(version_ms)
                     cols["entry_id"].append(entry_id)
@@ -106,6 +117,8 @@ def _reader(keep_raw: bool):
                     cols["record_no"].append(no)
                     cols["value"].append(text)
                     cols["raw"].append(raw if keep_raw else None)
+                    cols["byte_offset"].append(offset)
+                    cols["n_bytes"].append(n_bytes)
                     if len(cols["value"]) >= _BATCH_ROWS:
                         yield flush()
         if cols["value"]:
@@ -132,8 +145,9 @@ def readable_files(admitted: DataFrame, contents: DataFrame) -> DataFrame:
 def read_records(files: DataFrame, keep_raw: bool = False) -> DataFrame:
     """Decode files (feed_id, version_ms, entry_id, file_path, content,
     record_delimiter) into one row per record: feed_id, version_ms,
-    entry_id, file_path, record_no, value and, with ``keep_raw``, the raw
-    bytes of records that are not valid UTF-8. ``version_ms`` may be null
+    entry_id, file_path, record_no, value, the record's place and length in
+    the file and, with ``keep_raw``, the raw bytes of records that are not
+    valid UTF-8. ``version_ms`` may be null
     and is passed through."""
     src = files.select("feed_id", F.col("version_ms").cast("bigint"), "entry_id", "file_path",
                        "content", "record_delimiter")

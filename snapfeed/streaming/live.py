@@ -42,6 +42,10 @@ ENRICHED = T.StructType([
 ])
 
 
+class SimulatedCrash(RuntimeError):
+    """Raised where a job was told to crash."""
+
+
 class LiveFeedJob:
     """Runs feeds live against a store, one heartbeat batch per clock step."""
 
@@ -71,7 +75,7 @@ class LiveFeedJob:
         h.commit_replay(self.store, crash_before_marker=crash)
         if crash:
             self.crash_after_snapshot_at = None
-            raise RuntimeError(f"simulated crash after writing snapshots at clock {clock_ms}")
+            raise SimulatedCrash(f"stopped after writing snapshots at clock {clock_ms}")
         if self.with_lookups:
             self._resolve_lookups(clock_ms, batch_id, final=clock_ms >= self.end_ms)
 

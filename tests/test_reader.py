@@ -2,11 +2,11 @@
 
 import gzip
 
-from snapfeed.sources.reader import decode_file, split_records
+from snapfeed.sources.reader import decode_file, record_spans
 
 
 def values(content, path="f.txt", delim=None):
-    return [v for v, _ in decode_file(content, path, delim)]
+    return [v for v, *_ in decode_file(content, path, delim)]
 
 
 def test_line_endings_bom_blank_and_invalid_bytes():
@@ -33,13 +33,25 @@ def test_gzip_is_decompressed():
 
 def test_invalid_sequence_is_one_replacement_and_raw_kept():
     recs = decode_file(b"ok\nbad\xe2\x82\nfine \xc3\xa9\n", "f.txt", None)
-    assert recs[0] == ("ok", None)
-    assert recs[1] == ("bad�", b"bad\xe2\x82")
-    assert recs[2] == ("fine é", None)
+    assert recs[0] == ("ok", None, 0, 2)
+    assert recs[1] == ("bad�", b"bad\xe2\x82", 3, 5)
+    assert recs[2] == ("fine é", None, 9, 7)
 
 
-def test_keyvalue_split_helper_matches_split_records():
-    assert split_records(b"k1\tv1\tv2\nk2\n", None) == [b"k1\tv1\tv2", b"k2"]
+def test_spans_leave_out_terminators():
+    assert record_spans(b"k1\tv1\tv2\r\nk2\n", None) == [(0, 8), (10, 12)]
+
+
+def test_damaged_gzip_gives_all_before_the_damage():
+    # Made-up file: whole members, then one that breaks off or is overwritten.
+    lines = "".join(f"line {i * i}\n" for i in range(5000)).encode()
+    first, second = gzip.compress(b"a\nb\n"), gzip.compress(lines)
+    want = ["a", "b", *lines.decode().splitlines()]
+    assert values(first + second, path="g.gz") == want
+    for damaged in (second[:len(second) // 2], second[:-400] + b"\xff" * 400):
+        got = values(first + damaged, path="g.gz")
+        assert len(got) > 2000 and got[:-1] == want[:len(got) - 1]
+    assert values(b"plain\ntext", path="g.gz") == ["plain", "text"]
 
 
 def test_reader_on_spark(spark):
