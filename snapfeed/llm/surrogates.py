@@ -4,7 +4,7 @@ Entities are found by patterns. Each gets one surrogate for the whole corpus,
 so texts that named the same person or number still do. A surrogate has the
 type, script, case and layout of the original, and names keep their gender.
 It depends on a secret key. Surrogates that meet another surrogate or an
-original are drawn again until all are distinct. Everything is DataFrame
+original are drawn again, and grow longer with that, until all are distinct. Everything is DataFrame
 operations.
 """
 
@@ -34,6 +34,8 @@ _ANY = "|".join(PATTERNS.values())
 # What a cheap first look needs to find for any pattern to match.
 _HINT = rf"[0-9@]|[=:]|{_TITLE}"
 _SYLLABLES = {"latin": "ba be do fa ga ki la le lo ma mi na no ra ri so".split(), "cyrillic": "ба бе до фа га ки ла ле ло ма ми на но ра ри со".split()}
+_CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
+_SAME_LENGTH = 3  # redraws before surrogates other than names grow
 
 
 def _kind(entity: Column) -> Column:
@@ -50,41 +52,49 @@ def _nibble(digest: Column, at: Column) -> Column:
     return F.conv(pair, 16, 10).cast("int")
 
 
-def _same_layout(entity: Column, digest: Column) -> Column:
+def _same_layout(entity: Column, digest: Column, spaced: bool = False) -> Column:
     """Other digits and letters in the same places; signs stay.
 
-    Digits depend on their number among the digits, so that a number keeps one
-    surrogate however it is spaced.
+    In ``spaced`` numbers digits depend on their number among the digits, so
+    that a number keeps one surrogate however it is spaced. Letters of scripts
+    other than Latin and Cyrillic become Latin ones.
     """
-    def other(i: Column) -> Column:
-        char = F.substr(entity, i, F.lit(1))
-        digit = F.length(F.regexp_replace(F.substr(entity, F.lit(1), i), "[^0-9]", ""))
-        letter = F.chr(97 + _nibble(digest, i) % 26)
-        return (F.when(char.rlike("[0-9]"), (_nibble(digest, digit) % 10).cast("string"))
-                .when(char.rlike("[a-z]"), letter).when(char.rlike("[A-Z]"), F.upper(letter)).otherwise(char))
-    return F.array_join(F.transform(F.sequence(F.lit(1), F.length(entity)), other), "")
-
-
-def _new_name(word: Column, digest: Column, ending: Column) -> Column:
-    """A name of four syllables in the script of ``word``."""
+    def other(char: Column, i: Column) -> Column:
+        before = F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), "[^0-9]", "")) if spaced else i + 1
+        letter = F.chr(97 + _nibble(digest, i + 1) % 26)
+        cyrillic = F.substr(F.lit(_CYRILLIC), _nibble(digest, i + 1) % 32 + 1, F.lit(1))
+        letter = F.when(char.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(letter)
+        return (F.when(char.rlike("[0-9]"), (_nibble(digest, before) % 10).cast("string"))
+                .when(char.rlike(r"\p{Lu}"), F.upper(letter)).when(char.rlike(r"[\p{L}\p{M}\p{N}]"), letter).otherwise(char))
+    return F.array_join(F.transform(F.split(entity, ""), other), "")
+
+
+def _new_name(word: Column, digest: Column, ending: Column, syllables: int) -> Column:
+    """A name of so many syllables in the script of ``word``."""
     def built(script: str) -> Column:
         table = F.array(*map(F.lit, _SYLLABLES[script]))
-        return F.concat(*(F.get(table, _nibble(digest, F.lit(k)) % 16) for k in range(4)))
+        return F.concat(*(F.get(table, _nibble(digest, F.lit(k)) % 16) for k in range(syllables)))
     cyrillic = word.rlike(r"\p{IsCyrillic}")
     end = F.when(ending == "female", F.when(cyrillic, "на").otherwise("na")).when(ending == "male", F.when(cyrillic, "н").otherwise("n")).otherwise("")
     return F.initcap(F.concat(F.when(cyrillic, built("cyrillic")).otherwise(built("latin")), end))
 
 
-def _surrogate(kind: Column, entity: Column, digest: Column, gender: Column) -> Column:
+def _surrogate(kind: Column, entity: Column, digest: Column, gender: Column, attempt: int) -> Column:
+    """The surrogate of an entity. Later attempts have more characters to choose, so that free ones never run out."""
+    more = max(0, attempt - _SAME_LENGTH)
+    digits, letters = F.lit("0" * more), F.lit("a" * more)
     octets = F.concat_ws(".", *((_nibble(digest, F.lit(k)) % 254 + 1).cast("string") for k in range(4)))
     prefix = F.regexp_extract(entity, r"^((?:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?)", 1)
     value = F.substr(entity, F.length(prefix) + 1, F.length(entity))
-    secret = F.concat(prefix, F.when(value.rlike("^[0-9a-f]{1,128}$"), F.substr(digest, F.lit(1), F.length(value)))
-                      .otherwise(_same_layout(value, digest)))
+    # A secret of signs alone would stay readable, so it gets letters.
+    lettered = F.when(value.rlike(r"[\p{L}\p{N}]"), value).otherwise(F.regexp_replace(value, "(?s).", "a"))
+    secret = F.concat(prefix, F.when(value.rlike("^[0-9a-f]{1,128}$"), F.substr(digest, F.lit(1), F.length(value) + more))
+                      .otherwise(_same_layout(F.concat(lettered, letters), digest)))
     top = F.regexp_extract(entity, r"(\.[A-Za-z0-9-]+)$", 1)
-    email = F.concat(_same_layout(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), digest), top)
-    return (F.when(kind == "email", email).when(kind == "ip", octets).when(kind == "secret", secret)
-            .when(kind.isin("given", "family"), _new_name(entity, digest, gender)).otherwise(_same_layout(entity, digest)))
+    email = F.concat(_same_layout(F.concat(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), letters), digest), top)
+    return (F.when(kind == "email", email).when(kind == "ip", F.concat(octets, _same_layout(digits, digest))).when(kind == "secret", secret)
+            .when(kind.isin("given", "family"), _new_name(entity, digest, gender, 4 + attempt))
+            .otherwise(_same_layout(F.concat(entity, digits), digest, spaced=True)))
 
 
 def _identity(kind: Column, entity: Column) -> Column:
@@ -106,7 +116,7 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
     while True:
         digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(str(attempt)), "kind", "identity"), 512)
         drawn = (left.withColumn("digest", digest)
-                 .withColumn("surrogate", _surrogate(F.col("kind"), F.col("entity"), F.col("digest"), F.col("gender")))
+                 .withColumn("surrogate", _surrogate(F.col("kind"), F.col("entity"), F.col("digest"), F.col("gender"), attempt))
                  .withColumn("surrogate_identity", _identity(F.col("kind"), F.col("surrogate"))).drop("digest").checkpoint())
         first = drawn.groupBy("surrogate_identity").agg(F.min("identity").alias("owner"))
         free = first.join(taken, "surrogate_identity", "left_anti")
@@ -118,7 +128,7 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
         if bad.isEmpty():
             return done.select("kind", "entity", "gender", "surrogate")
         taken = taken.unionByName(kept.select("surrogate_identity")).distinct()
-        left = left.join(bad, ["kind", "identity"], "left_semi")
+        left = drawn.join(bad, ["kind", "identity"], "left_semi").select(left.columns)
         attempt += 1
 
 

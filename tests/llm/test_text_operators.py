@@ -127,6 +127,22 @@ def test_many_surrogates_stay_distinct(spark):
     assert drawn.select("surrogate").distinct().count() == drawn.count() == 3000
 
 
+def test_surrogates_never_run_out(spark):
+    names = spark.range(70_000).selectExpr("'family' AS kind", "concat('Name', id) AS entity", "'' AS gender")
+    digits = spark.range(10).selectExpr("'secret'", "concat('password: *****', id)", "''")
+    drawn = surrogates.draw_surrogates(names.union(digits), "key")
+    assert drawn.select("surrogate").distinct().count() == drawn.count() == 70_010
+
+
+def test_secrets_without_latin_letters_are_replaced(spark):
+    secrets = ["********", "!?!?!?!?", "Секретный", "秘密秘密秘密"]  # made up for the test
+    rows = [(i, f"password: {x}") for i, x in enumerate(secrets)]
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(texts(spark, rows), "key").collect()}
+    for i, secret in enumerate(secrets):
+        assert len(got[i]) == len(rows[i][1]) and not set(got[i][10:]) & set("*!?秘密") and secret not in got[i]
+    assert re.fullmatch("password: [А-Я][а-я]{8}", got[2])
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     plain = random_texts(7, 300, "the cat sat on a mat and it was an idiom".split(), 40)
     rows = [(i, text + (" you idiot" if i % 4 == 0 else "")) for i, text in plain]
