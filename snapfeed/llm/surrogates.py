@@ -22,12 +22,13 @@ EITHER = ["Dr", "Prof"]
 
 _TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(MALE + FEMALE + EITHER)})\.? "
 _NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
+_KEYWORD = r"(?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])",
     "phone": r"\+[0-9][0-9 ().-]{6,18}[0-9](?![0-9])|(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
     "number": r"(?<![0-9A-Za-z.,])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
-    "secret": r"(?<![0-9A-Za-z])(?:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?[^\s\"']{6,200}|(?<![0-9A-Za-z])[0-9a-f]{32,128}(?![0-9A-Za-z])",
+    "secret": rf"(?<![0-9A-Za-z]){_KEYWORD}[^\s\"']{{6,}}+|(?<![0-9A-Za-z])[0-9a-f]{{32,}}+(?![0-9A-Za-z])",
     "name": rf"{_TITLE}{_NAME}(?: {_NAME})?",
 }
 _ANY = "|".join(PATTERNS.values())
@@ -84,11 +85,13 @@ def _surrogate(kind: Column, entity: Column, digest: Column, gender: Column, att
     more = max(0, attempt - _SAME_LENGTH)
     digits, letters = F.lit("0" * more), F.lit("a" * more)
     octets = F.concat_ws(".", *((_nibble(digest, F.lit(k)) % 254 + 1).cast("string") for k in range(4)))
-    prefix = F.regexp_extract(entity, r"^((?:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?)", 1)
+    prefix = F.regexp_extract(entity, rf"^({_KEYWORD})", 1)
     value = F.substr(entity, F.length(prefix) + 1, F.length(entity))
     # A secret of signs alone would stay readable, so it gets letters.
     lettered = F.when(value.rlike(r"[\p{L}\p{N}]"), value).otherwise(F.regexp_replace(value, "(?s).", "a"))
-    secret = F.concat(prefix, F.when(value.rlike("^[0-9a-f]{1,128}$"), F.substr(digest, F.lit(1), F.length(value) + more))
+    size = F.length(value) + more
+    hexadecimal = F.array_join(F.transform(F.sequence(F.lit(0), F.floor(size / 128)), lambda k: F.sha2(F.concat_ws("|", digest, k.cast("string")), 512)), "")
+    secret = F.concat(prefix, F.when(value.rlike("^[0-9a-f]++$"), F.substr(hexadecimal, F.lit(1), size))
                       .otherwise(_same_layout(F.concat(lettered, letters), digest)))
     top = F.regexp_extract(entity, r"(\.[A-Za-z0-9-]+)$", 1)
     email = F.concat(_same_layout(F.concat(F.substr(entity, F.lit(1), F.length(entity) - F.length(top)), letters), digest), top)
@@ -99,7 +102,8 @@ def _surrogate(kind: Column, entity: Column, digest: Column, gender: Column, att
 
 def _identity(kind: Column, entity: Column) -> Column:
     """What stays the same however an entity is written."""
-    return F.when(kind.isin("phone", "number"), F.regexp_replace(entity, "[^0-9]", "")).when(kind == "email", F.lower(entity)).otherwise(entity)
+    return (F.when(kind.isin("phone", "number"), F.regexp_replace(entity, "[^0-9]", "")).when(kind == "email", F.lower(entity))
+            .when(kind == "secret", F.regexp_replace(entity, rf"^{_KEYWORD}", "")).otherwise(entity))
 
 
 def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:

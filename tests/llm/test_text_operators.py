@@ -143,6 +143,18 @@ def test_secrets_without_latin_letters_are_replaced(spark):
     assert re.fullmatch("password: [А-Я][а-я]{8}", got[2])
 
 
+def test_secrets_of_any_length_and_case_are_replaced_whole(spark):
+    rng = random.Random(12)
+    key, digits = "".join(rng.choices("ABCxyz", k=100_000)), "".join(rng.choices("0123456789abcdef", k=300))  # made up for the test
+    rows = [(1, f"token={key[:300]} end"), (2, f"{digits} end"), (3, "API_KEY=Abcdefgh end"), (4, "Password: Abcdefgh end"), (5, f"token={key} end")]
+    got = {r.doc_id: r.text for r in surrogates.replace_entities(texts(spark, rows), "key").collect()}
+    for i, text in rows:
+        old, new = (re.split("[=:] ?", x.removesuffix(" end"))[-1] for x in (text, got[i]))
+        assert got[i].endswith(" end") and len(got[i]) == len(text)
+        assert not any(old[k:k + 8] == new[k:k + 8] for k in range(0, len(old), 8))
+    assert got[3][8:] == got[4][10:]  # one secret, one surrogate
+
+
 def test_disguised_words_are_restored_and_scored(spark):
     plain = random_texts(7, 300, "the cat sat on a mat and it was an idiom".split(), 40)
     rows = [(i, text + (" you idiot" if i % 4 == 0 else "")) for i, text in plain]
