@@ -69,9 +69,13 @@ def _digest(values: np.ndarray) -> bytes:
 
 
 def _least_overlap(size: np.ndarray, threshold: float, sketch: int) -> np.ndarray:
-    """How many values a sketch must share with that of any linked document."""
-    sampled = threshold * sketch - 4 * np.sqrt(sketch * threshold * (1 - threshold))
-    return np.where(size <= sketch, np.ceil(threshold * size - 1e-9), np.floor(sampled)).astype(np.int64)
+    """How many values a sketch must share with that of any linked document.
+
+    A set that fits its sketch may be linked with a larger one that does not.
+    """
+    exact = np.ceil(threshold * size - 1e-9)
+    sampled = np.floor(threshold * sketch - 4 * np.sqrt(sketch * threshold * (1 - threshold)))
+    return np.where(size <= threshold * sketch, exact, np.minimum(exact, sampled)).astype(np.int64)
 
 
 def _sets(docs: DataFrame, width: int) -> DataFrame:

@@ -59,6 +59,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert len(got) == len(sets)
 
 
+def test_near_duplicates_on_both_sides_of_the_sketch_size(spark):
+    rows = []
+    for pair in range(40):  # 256 shingles, all of them among the 320 of the other text
+        words = [f"w{pair}x{k}" for k in range(323)]
+        rows += [(2 * pair, " ".join(words)), (2 * pair + 1, " ".join(words[:259]))]
+    got = near_duplicates.near_duplicates(texts(spark, rows)).collect()
+    assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, 256 if i % 2 else 320, i - i % 2) for i in range(80)}
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = random_texts(2, 80, ["a", "b"], 70) + [r for r in ODD if r[0]]
     words = {i: WORD.findall(text or "") for i, text in rows}
