@@ -4,8 +4,8 @@ Words written with look-alike digits and signs, stretched by repeated letters
 or spaced out letter by letter are restored first: a lattice holds what each
 character may stand for, and the Viterbi path under a character model of the
 corpus gives the likeliest plain word. Then the restored words are scored.
-The words that tell toxic from other texts are found on all labelled
-documents, and a logistic curve over their summed evidence gives the score.
+A logistic regression gives every word and word beginning a weight, so that
+the evidence of many rare words adds up.
 """
 
 from __future__ import annotations
@@ -22,7 +22,8 @@ from snapfeed.llm.words import slices, span_hashes, words_of
 from snapfeed.session import ship_package
 
 FEATURES = 1 << 20  # hashed words
-LEAST_Z = 4.0  # how clearly a word must favour one side to count
+FOLDS = 10  # parts of the labelled texts that are left out in turn
+BEGINNINGS = (4, 6)  # bytes; forms of one word mostly begin alike
 # What a character may stand for besides itself.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "!": "i", "+": "t"}
 _LETTERS = "abcdefghijklmnopqrstuvwxyz"
@@ -88,10 +89,15 @@ def _plain_words(texts: pa.Array):
     return data, start, end, text, odd, (end - start == 1) & (plain | (letters == 1))
 
 
+def _with_beginnings(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A row of hashes for whole words and one for each length of beginning."""
+    return np.stack([span_hashes(data, start, end), *(span_hashes(data, start, np.minimum(end, start + k)) for k in BEGINNINGS)])
+
+
 def _word_features(texts: pa.Array, model: np.ndarray | None, known: dict[bytes, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct (text, feature) pairs of a batch, with restored words if there is a model."""
     data, start, end, text, odd, single = _plain_words(texts)
-    hashes = span_hashes(data, start, end)
+    hashes = _with_beginnings(data, start, end)
     if model is not None and len(start):
         raw = data.tobytes()
         more, place = [], []
@@ -114,8 +120,8 @@ def _word_features(texts: pa.Array, model: np.ndarray | None, known: dict[bytes,
                 place.append(text[a])
         if more:
             length = np.array([len(x) for x in more])
-            extra = span_hashes(np.frombuffer(b"".join(more), np.uint8), np.cumsum(length) - length, np.cumsum(length))
-            hashes, text = np.r_[hashes, extra], np.r_[text, np.array(place, text.dtype)]
+            extra = _with_beginnings(np.frombuffer(b"".join(more), np.uint8), np.cumsum(length) - length, np.cumsum(length))
+            hashes, text = np.concatenate([hashes, extra], axis=1), np.r_[text, np.array(place, text.dtype)]
     pairs = np.unique(text.astype(np.int64) * FEATURES + (hashes % np.uint64(FEATURES)).astype(np.int64))
     return pairs // FEATURES, pairs % FEATURES
 
@@ -140,28 +146,56 @@ def character_model(docs: DataFrame) -> np.ndarray:
     return np.log(total / total.sum(axis=2, keepdims=True))
 
 
-def _logistic(x: np.ndarray, positive: np.ndarray, negative: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve over binned evidence (Newton steps)."""
-    beta = np.array([1.0, 0.0])
-    points = np.c_[x, np.ones(len(x))]
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(points @ beta, -30, 30)))
-        n = positive + negative
-        gradient = points.T @ (positive - n * p) - 0.01 * beta
-        hessian = (points * (n * p * (1 - p))[:, None]).T @ points + 0.01 * np.eye(2)
-        beta = beta + np.clip(np.linalg.solve(hessian, gradient), -2, 2)
-    return float(beta[0]), float(beta[1])
+def learn_weights(text: np.ndarray, feature: np.ndarray, label: np.ndarray, share: np.ndarray,
+                  rounds: int = 100, penalty: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Weights of all features and the offset of a logistic regression.
+
+    A feature's value is the signed square of its log odds in toxic texts over
+    their standard error, so the penalty holds back words that say little. A text learns from the
+    values that the other folds give, as its own label would make it look clearer
+    than a new text. ``share`` tells which part of all texts with a label (0, 1)
+    was sampled.
+    """
+    n = len(label)
+    distinct, feature = np.unique(feature, return_inverse=True)
+
+    def values(used: np.ndarray) -> np.ndarray:
+        yes = np.bincount(feature, (used & (label == 1))[text], len(distinct)) + 0.5
+        no = np.bincount(feature, (used & (label == 0))[text], len(distinct)) + 0.5
+        odds = np.log(yes / ((used & (label == 1)).sum() + 1)) - np.log(no / ((used & (label == 0)).sum() + 1))
+        z = odds / np.sqrt(1 / yes + 1 / no)
+        return z * np.abs(z) / 9
+
+    scale, value, fold = values(np.ones(n, bool)), np.zeros(len(feature)), np.arange(n) % FOLDS
+    for k in range(FOLDS):
+        mine = fold[text] == k
+        value[mine] = values(fold != k)[feature[mine]]
+    counts = 1 / share[label]
+    counts /= counts.sum()
+    toxic = counts @ label
+    theta = np.r_[np.zeros(len(distinct)), np.log(toxic / (1 - toxic))]
+    m, v = np.zeros_like(theta), np.zeros_like(theta)
+    for step in range(1, rounds + 1):
+        place = np.bincount(text, value * theta[feature], n) + theta[-1]
+        error = counts * (1 / (1 + np.exp(-np.clip(place, -30, 30))) - label)
+        gradient = np.r_[np.bincount(feature, value * error[text], len(distinct)) + penalty * theta[:-1], error.sum()]
+        m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
+        theta = theta - 0.05 * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
+    weights = np.zeros(FEATURES, np.float32)  # four megabytes, whatever the corpus
+    weights[distinct] = scale * theta[:-1]
+    return weights, float(theta[-1])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, learned: Column, id_col: str = "doc_id",
-                   text_col: str = "text", label_col: str = "toxic") -> DataFrame:
+                   text_col: str = "text", label_col: str = "toxic", sample: int = 8_000) -> DataFrame:
     """Score every whole text from 0 to 1; the higher, the likelier toxic.
 
     ``labels`` has a 0/1 label for some ids, of which only rows that ``learned``
-    selects are used. Returns for each row its id, ``held_out``, ``score`` and
-    ``predicted`` (1 from a score of 0.5). Null and empty texts have no evidence
-    and get the curve's value for none. Without labels of both kinds every
-    score is the share of toxic labels, or 0.
+    selects are used. The weights are learned from about ``sample`` of these at
+    most, half of them toxic, chosen by a hash. Returns for each row its id,
+    ``held_out``, ``score`` and ``predicted`` (1 from a score of 0.5). Null and
+    empty texts have no evidence and get the score for none. Without labels of
+    both kinds every score is the share of toxic labels, or 0.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -171,54 +205,37 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned: Column, id_col:
     lessons = rows.where("learned AND text IS NOT NULL").join(marks, "id").select("text", "label")
     model = character_model(lessons)
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, known = np.zeros((2, FEATURES + 1), np.int64), {}
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known: dict = {}
         for batch in batches:
             for at, texts in slices(batch.column("text")):
-                label = batch.column("label").slice(at, len(texts)).to_numpy()
                 text, feature = _word_features(texts, model, known)
-                for k in (0, 1):
-                    total[k][:FEATURES] += np.bincount(feature[label[text] == k], minlength=FEATURES)
-                    total[k][FEATURES] += int((label == k).sum())
-        at = np.flatnonzero(total.sum(axis=0))
-        yield pa.RecordBatch.from_pydict({"feature": at, "no": total[0][at], "yes": total[1][at]})
-
-    counts = (lessons.mapInArrow(tally, "feature long, no long, yes long")
-              .groupBy("feature").agg(F.sum("no").alias("no"), F.sum("yes").alias("yes")))
-    everything = counts.where(F.col("feature") == FEATURES).first()
-    no, yes = (everything["no"], everything["yes"]) if everything else (0, 0)
-    # Log odds of a word in toxic texts, over their standard error.
-    weight = F.log((F.col("yes") + 0.5) / (yes + 1)) - F.log((F.col("no") + 0.5) / (no + 1))
-    clear = F.abs(weight) / F.sqrt(1 / (F.col("yes") + 0.5) + 1 / (F.col("no") + 0.5)) >= LEAST_Z
-    chosen = counts.where(F.col("feature") < FEATURES).where(clear & (weight > 0)).select("feature", weight).collect() if no and yes else []
-    weights = np.zeros(FEATURES, np.float32)  # four megabytes, whatever the corpus
-    for feature, value in chosen:
-        weights[feature] = value
+                ends = pa.array(np.searchsorted(text, np.arange(len(texts) + 1)), pa.int32())
+                yield pa.RecordBatch.from_pydict({"label": batch.column("label").slice(at, len(texts)),
+                                                  "feature": pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32()))})
+
+    many = dict(lessons.groupBy("label").count().collect())
+    no, yes = many.get(0, 0), many.get(1, 0)
+    weights, offset = np.zeros(FEATURES, np.float32), 30.0 if yes else -30.0
+    if no and yes:
+        share = np.minimum(1, sample / 2 / np.array([no, yes]))
+        drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.when(F.col("label") == 1, float(share[1] * 1e6)).otherwise(float(share[0] * 1e6))
+        known = lessons.where(drawn).mapInArrow(describe, "label int, feature array<int>").toArrow()
+        label = known["label"].to_numpy()
+        size = np.concatenate([np.diff(x.offsets.to_numpy()) for x in known["feature"].chunks])
+        feature = np.concatenate([x.flatten().to_numpy() for x in known["feature"].chunks])
+        weights, offset = learn_weights(np.repeat(np.arange(len(label)), size), feature, label, share)
     shared = spark.sparkContext.broadcast(weights)
 
     def evidence(texts: pa.Array, known: dict) -> np.ndarray:
         text, feature = _word_features(texts, model, known)
         return np.bincount(text, shared.value[feature], len(texts))
 
-    def bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict = {}
-        for batch in batches:
-            for at, texts in slices(batch.column("text")):
-                x = np.round(4 * np.minimum(evidence(texts, known), 100)).astype(np.int64)
-                yield pa.RecordBatch.from_pydict({"bin": x, "label": batch.column("label").slice(at, len(texts)).cast(pa.int64())})
-
-    slope, offset = 0.0, -30.0 if not yes else 30.0 if not no else 0.0
-    if no and yes:
-        curve = (lessons.mapInArrow(bins, "bin long, label long").groupBy("bin")
-                 .agg(F.sum("label"), F.sum(1 - F.col("label"))).collect())  # at most 401 bins
-        x, positive, negative = np.array([tuple(r) for r in curve], float).T
-        slope, offset = _logistic(x / 4, positive, negative)
-
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
         for batch in batches:
             for at, texts in slices(batch.column("text")):
-                score = 1 / (1 + np.exp(-np.clip(slope * np.minimum(evidence(texts, known), 100) + offset, -30, 30)))
+                score = 1 / (1 + np.exp(-np.clip(evidence(texts, known) + offset, -30, 30)))
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id").slice(at, len(texts)),
                     "held_out": pa.array([not x for x in batch.column("learned").slice(at, len(texts)).to_pylist()], pa.bool_()),

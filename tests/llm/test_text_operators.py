@@ -174,6 +174,24 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert len(got) == len(rows)
 
 
+@pytest.mark.parametrize("many", [40, 400])
+def test_rare_toxic_words_add_up_in_each_language(spark, many):
+    rng = random.Random(13)
+    rows, toxic = [], {}
+    for i in range(2 * many):
+        lang = "abcd"[i % 4]
+        toxic[i] = int(i // 4 % 4 == 0)
+        words = [f"{lang}{rng.randrange(300)}plain" for _ in range(30)]
+        words += [f"{lang}{rng.randrange(many // 8)}bad" for _ in range(8 * toxic[i])]  # made up for the test
+        rows.append((i, " ".join(words)))
+    labels = spark.createDataFrame(list(toxic.items()), "doc_id long, toxic int")
+    got = toxicity.score_toxicity(texts(spark, rows), labels, F.col("doc_id") < many).where("held_out").collect()
+    for lang in range(4):
+        found = [r.predicted for r in got if r.doc_id % 4 == lang and toxic[r.doc_id]]
+        assert sum(found) >= 0.8 * len(found)
+    assert sum(r.predicted for r in got if not toxic[r.doc_id]) <= 0.05 * many
+
+
 def test_languages(spark):
     rows = [(i, t) for i, t in random_texts(8, 60, "the with and thing that house".split()) if t]
     other = [(i + 100, t) for i, t in random_texts(9, 60, "der und nicht eine schön straße".split()) if t]
