@@ -34,7 +34,7 @@ _SIGN[[ord(c) for c in LOOKALIKES]] = True
 _SIGN[list(b".-_*")] = True  # letters may be spaced out by these
 _ALPHA = np.zeros(256, bool)
 _ALPHA[97:123] = True
-_LONGEST = 40  # longer runs are not words
+_REMEMBERED = 40  # longer words are restored each time
 
 
 def _class(char: str) -> int:
@@ -42,25 +42,34 @@ def _class(char: str) -> int:
 
 
 def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest plain spelling of ``word``.
+    """The likeliest plain spelling of ``word``, which may be several words.
 
     ``model`` holds log probabilities of a letter after two others (0 is a word
     edge). Each place of the lattice may keep its letter, read a look-alike,
-    drop a spacing sign, or drop a repeated letter.
+    drop a spacing sign, or drop a repeated letter. Between letters spaced out
+    by blanks a word may end.
     """
-    paths: dict[tuple[int, int], tuple[float, str]] = {(0, 0): (0.0, "")}
+    # A path is its score and its letters, the last one first.
+    paths: dict[tuple[int, int], tuple[float, tuple | None]] = {(0, 0): (0.0, None)}
     for char in word:
         options = char if char in _LETTERS else LOOKALIKES.get(char, "")
-        following: dict[tuple[int, int], tuple[float, str]] = {}
+        following: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, text) in paths.items():
-            steps = [(score + model[a, b, _class(x)] - (x != char), (b, _class(x)), text + x) for x in options]
-            if not options or (text and options and text[-1] in options):
+            steps = [(score + model[a, b, _class(x)] - (x != char), (b, _class(x)), (x, text)) for x in options]
+            if char == " ":
+                steps = [(score, (a, b), text), (score + model[a, b, 0], (b, 0), (" ", text))]
+            elif not options or (text and text[0] in options):
                 steps.append((score - 0.5, (a, b), text))
             for value, state, spelled in steps:
                 if state not in following or value > following[state][0]:
                     following[state] = (value, spelled)
         paths = following
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    text = max(((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items()), key=lambda x: x[0])[1]
+    letters = []
+    while text:
+        letters.append(text[0])
+        text = text[1]
+    return "".join(reversed(letters))
 
 
 def _plain_words(texts: pa.Array):
@@ -84,8 +93,7 @@ def _plain_words(texts: pa.Array):
     letters = alpha[end] - alpha[start]
     signs = sign[end] - sign[start]
     plain = letters + signs == end - start
-    short = end - start <= _LONGEST
-    odd = short & plain & (letters > 0) & ((signs > 0) & (letters >= 2) | (twice[end] - twice[np.minimum(start + 2, end)] > 0))
+    odd = plain & (letters > 0) & ((signs > 0) & (letters >= 2) | (twice[end] - twice[np.minimum(start + 2, end)] > 0))
     return data, start, end, text, odd, (end - start == 1) & (plain | (letters == 1))
 
 
@@ -103,6 +111,8 @@ def _word_features(texts: pa.Array, model: np.ndarray | None, known: dict[bytes,
         more, place = [], []
 
         def plain(word: bytes) -> bytes:
+            if len(word) > _REMEMBERED:
+                return restore(word.decode(), model).encode()
             if word not in known:
                 if len(known) > 200_000:
                     known.clear()
@@ -112,12 +122,14 @@ def _word_features(texts: pa.Array, model: np.ndarray | None, known: dict[bytes,
         for i in np.flatnonzero(odd).tolist():
             more.append(plain(raw[start[i]:end[i]]))
             place.append(text[i])
-        # Four or more single characters in a row are a word spaced out.
-        edge = np.flatnonzero(np.diff(np.r_[0, single, 0]))
-        for a, b in zip(edge[::2].tolist(), edge[1::2].tolist()):
-            if 4 <= b - a <= _LONGEST and text[a] == text[b - 1]:
-                more.append(plain(b"".join(raw[s:s + 1] for s in start[a:b].tolist())))
-                place.append(text[a])
+        # Four or more single characters in a row of one text are words spaced out.
+        run = np.where(single, text, -1)
+        edge = np.flatnonzero(np.diff(run, prepend=-1, append=-1))
+        for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
+            if b - a >= 4 and single[a]:
+                found = plain(b" ".join(raw[x:x + 1] for x in start[a:b].tolist())).split()
+                more += found
+                place += [text[a]] * len(found)
         if more:
             length = np.array([len(x) for x in more])
             extra = _with_beginnings(np.frombuffer(b"".join(more), np.uint8), np.cumsum(length) - length, np.cumsum(length))

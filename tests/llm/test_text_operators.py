@@ -11,6 +11,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,6 +175,22 @@ def test_disguised_words_are_restored_and_scored(spark):
     assert len(got) == len(rows)
 
 
+def test_disguises_of_any_length_are_restored(spark):
+    plain = random_texts(7, 300, "the cat sat on a mat and it was an idiom".split(), 40)
+    rows = [(i, text + (" you idiot" if i % 4 == 0 else "")) for i, text in plain]  # made up for the test
+    model = toxicity.character_model(texts(spark, rows))
+    spaced = " ".join("thecatsatonamatandthecatsatonamatandyouidiot")
+    assert toxicity.restore(spaced, model).split() == "the cat sat on a mat and the cat sat on a mat and you idiot".split()
+
+    def features(*batch):
+        text, feature = toxicity._word_features(pa.array(batch), model, {})
+        return [set(feature[text == i].tolist()) for i in range(len(batch))]
+    idiot, = features("idiot")
+    stretched = "idi" + "o" * 100 + "t"
+    got = features(spaced, stretched, "an i d i o t", "A cat", "you i d i o t", "I sat")
+    assert [idiot <= x for x in got] == [True, True, True, False, True, False]
+
+
 @pytest.mark.parametrize("many", [40, 400])
 def test_rare_toxic_words_add_up_in_each_language(spark, many):
     rng = random.Random(13)
