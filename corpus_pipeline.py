@@ -17,32 +17,37 @@ from snapfeed.llm import byte_pairs, decontamination, language_id, near_duplicat
 from snapfeed.session import work_dir
 
 
-def _keep(docs: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Rows of ``docs`` whose id is (or, with an anti join, is not) in ``ids``."""
-    return docs.join(ids.select(F.col("doc_id").alias("_chosen")), F.col("doc_id") == F.col("_chosen"), how)
+def _keep(docs: DataFrame, rows: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Rows of ``docs`` whose ``row_id`` is (or, with an anti join, is not) in ``rows``."""
+    return docs.join(rows.select(F.col("row_id").alias("_chosen")), F.col("row_id") == F.col("_chosen"), how)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; documents without one go.
+    """Set ``lang`` to the predicted language, and number the rows in ``row_id``.
 
-    Those are null texts and texts without a letter."""
-    found = language_id.identify_languages(docs, F.lit(True)).where(F.col("lang_pred") != language_id.UNKNOWN)
-    found = found.groupBy(F.col("doc_id").alias("_id")).agg(F.min("lang_pred").alias("_lang"))
-    return docs.join(found, F.col("doc_id") == F.col("_id")).withColumn("lang", F.col("_lang")).select(docs.columns)
+    Only null texts and texts without a letter go. Where no row has a language
+    to learn from, ``lang`` is ``und``. The stages after this one tell rows apart
+    by ``row_id``, so a ``doc_id`` may be null or repeated.
+    """
+    return language_id.set_languages(docs).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each near-duplicate group.
 
-    Groups link texts that share four fifths of their five-word shingles."""
-    groups = near_duplicates.near_duplicates(docs, width=5)
-    return _keep(docs, groups.where("kept")).dropDuplicates(["doc_id"])
+    Groups link texts that share four fifths of their five-word shingles. A null
+    id counts as the largest; of equal ids the first row stays. Texts that share
+    an id but are not alike all stay."""
+    groups = near_duplicates.near_duplicates(docs, id_col="row_id", width=5).select("row_id", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row_id")
+    first = docs.select("doc_id", "row_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return _keep(docs, first.select("first.row_id"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold an item of ``benchmark``."""
     items = spark.read.parquet(f"{folder}/benchmark.parquet")
-    return _keep(docs, decontamination.find_items(docs, items), "left_anti")
+    return _keep(docs, decontamination.find_items(docs, items, id_col="row_id"), "left_anti")
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

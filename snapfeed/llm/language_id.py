@@ -7,7 +7,7 @@ log probabilities then goes to the tasks, which score whole batches.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -84,6 +84,47 @@ def learn(docs: DataFrame) -> tuple[list[str], np.ndarray, np.ndarray]:
     return names, np.log(counts[:, FEATURES] + 1), np.log(grams / grams.sum(axis=1, keepdims=True))
 
 
+def _judge(spark: SparkSession, lessons: DataFrame) -> Callable[[pa.Array], tuple[list[str], np.ndarray, np.ndarray]]:
+    """A function that gives texts' languages, their probabilities, and which texts have a letter."""
+    names, prior, table = learn(lessons)
+    shared = spark.sparkContext.broadcast(table.astype(np.float32))  # languages x FEATURES values of four bytes
+
+    def judge(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+        table = shared.value
+        found, letters = _features(texts)
+        if not names:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), letters
+        total = np.tile(prior, (len(texts), 1))
+        for k in range(len(names)):
+            for feature, text in found:
+                total[:, k] += np.bincount(text, table[k][feature], len(texts))
+        score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1)
+        return [names[b] if s else UNKNOWN for b, s in zip(total.argmax(axis=1), letters)], np.where(letters, score, 0.0), letters
+
+    return judge
+
+
+def set_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """The same columns with the predicted language, learned from all rows.
+
+    Rows whose text is null or has no letter are left out. Where no row has a
+    language to learn from, all get ``und``.
+    """
+    ship_package(docs.sparkSession)
+    judge = _judge(docs.sparkSession, docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")))
+    docs = docs.withColumn(lang_col, F.col(lang_col).cast("string"))
+    place = docs.columns.index(lang_col)
+
+    def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in slices(batch.column(text_col)):
+                lang, _, letters = judge(texts)
+                rows = batch.slice(at, len(texts)).set_column(place, lang_col, pa.array(lang, pa.string()))
+                yield rows.filter(pa.array(letters))
+
+    return docs.mapInArrow(put, docs.schema)
+
+
 def identify_languages(docs: DataFrame, learned: Column, id_col: str = "doc_id", text_col: str = "text",
                        lang_col: str = "lang") -> DataFrame:
     """Predict the language of every whole text.
@@ -99,26 +140,16 @@ def identify_languages(docs: DataFrame, learned: Column, id_col: str = "doc_id",
     ship_package(spark)
     rows = id_and_text(docs, id_col, text_col, F.col(lang_col).cast("string").alias("lang"),
                        F.coalesce(learned, F.lit(False)).alias("learned"))
-    names, prior, table = learn(rows.where("learned"))
-    shared = spark.sparkContext.broadcast(table.astype(np.float32))  # languages x FEATURES values of four bytes
+    judge = _judge(spark, rows.where("learned"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
         for batch in batches:
             for at, texts in slices(batch.column("text")):
-                found, some = _features(texts)
-                total = np.tile(prior, (len(texts), 1))
-                for k in range(len(names)):
-                    for feature, text in found:
-                        total[:, k] += np.bincount(text, table[k][feature], len(texts))
-                some &= len(names) > 0
-                best = total.argmax(axis=1) if names else np.zeros(len(texts), int)
-                score = 1 / np.exp(total - total.max(axis=1, keepdims=True)).sum(axis=1) if names else np.zeros(len(texts))
+                lang, score, _ = judge(texts)
                 yield pa.RecordBatch.from_pydict({
                     "id": batch.column("id").slice(at, len(texts)),
                     "held_out": pa.array([not x for x in batch.column("learned").slice(at, len(texts)).to_pylist()], pa.bool_()),
-                    "lang_pred": pa.array([names[b] if s else UNKNOWN for b, s in zip(best, some)], pa.string()),
-                    "score": np.where(some, score, 0.0)})
+                    "lang_pred": pa.array(lang, pa.string()), "score": score})
 
     return (rows.select("id", "text", "learned")
             .mapInArrow(predict, "id long, held_out boolean, lang_pred string, score double").withColumnRenamed("id", id_col))

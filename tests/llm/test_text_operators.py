@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from snapfeed.llm import (byte_pairs, decontamination, language_id, language_model, near_duplicates, nearest_vectors,
                           quality, repeated_passages, surrogates, toxicity)
 
@@ -218,6 +219,17 @@ def test_languages(spark):
     assert all(got[i].lang_pred == "und" and got[i].score == 0 for i in (9001, 9002, 9003, 9006))
 
 
+def test_pipeline_keeps_rows_without_language_or_own_id(spark, tmp_path):
+    rows = [(1, "one text about cats"), (1, "another text about dogs"), (None, "a text without an id"), (None, "ONE text about cats"),
+            (3, None), (4, "12 %"), (5, "holds q1 q2 q3 q4 q5 q6 here")]
+    spark.createDataFrame([(1, "q1 q2 q3 q4 q5 q6")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("lang", F.lit(None).cast("string"))
+    for k, stage in enumerate([corpus_pipeline.identify_language, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_benchmark_leaks]):
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{k}")
+        docs = spark.read.parquet(f"{tmp_path}/{k}")
+    assert Counter((r.doc_id, r.text, r.lang) for r in docs.collect()) == Counter((i, t, "und") for i, t in rows[:3])
+
+
 def test_nearest_vectors_recall_and_odd_rows(spark):
     rng = np.random.default_rng(1)
     x = rng.normal(size=(1500, 16)).astype(np.float32)
