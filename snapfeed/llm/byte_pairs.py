@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -80,6 +80,21 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str =
     have no tokens. Each row gives a row, also where ids repeat or are null.
     Text that looks like a special token is ordinary text.
     """
+    def lookup(words: list[bytes]) -> list[list[int]]:
+        encoder = _encoder(ranks, pattern)
+        return [encoder.encode_ordinary(x.decode()) for x in words]
+
+    return encode_words(docs, _pieces, lookup, id_col, text_col, keep_text)
+
+
+def encode_words(docs: DataFrame, cut: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]],
+                 lookup: Callable[[list[bytes]], list[list[int]]], id_col: str, text_col: str, keep_text: bool = False) -> DataFrame:
+    """Token ids of every text by any vocabulary, with each distinct word encoded once.
+
+    ``cut`` takes texts and returns their bytes and the start, end and text number
+    of each word; ``lookup`` gives the ids of distinct words. Returns what
+    ``encode`` returns.
+    """
     ship_package(docs.sparkSession)
     buckets = part_count(docs)
     packed = pack(id_and_text(docs, id_col, text_col), buckets)
@@ -88,7 +103,7 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str =
         """Sorted hashes of the shard's words, one place of each, and all words by text run."""
         runs = []
         for at, texts in slices(rows["text"].combine_chunks()):
-            data, start, end, text = _pieces(texts)
+            data, start, end, text = cut(texts)
             runs.append((data, start, end, text, len(texts), span_hashes(data, start, end)))
         keys, first = np.unique(np.concatenate([x[5] for x in runs]), return_index=True)
         return runs, keys, first
@@ -111,8 +126,7 @@ def encode(docs: DataFrame, ranks: bytes, pattern: str = PATTERN, id_col: str =
     def answers(group: pa.Table) -> Iterator[tuple[int, bytes]]:
         asked = [pa.ipc.open_stream(x.as_buffer()).read_all()["word"].combine_chunks() for x in group["body"]]
         words = pa.concat_arrays(asked).dictionary_encode()
-        encoder = _encoder(ranks, pattern)
-        ids = pa.array([encoder.encode_ordinary(x.decode()) for x in words.dictionary.to_pylist()], pa.list_(pa.int32()))
+        ids = pa.array(lookup(words.dictionary.to_pylist()), pa.list_(pa.int32()))
         at = 0
         for shard, x in zip(group["shard"].to_pylist(), asked):
             mine = ids.take(words.indices.slice(at, len(x)))

@@ -17,8 +17,8 @@ _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ def words_of(texts: pa.Array, lower: bool) -> Words:
     """Split a batch of texts into words; ``lower`` turns A-Z to a-z first."""
     data, offsets = utf8(texts)
     if lower:
-        data = _LOWER[data]
+        data = LOWER[data]
     solid = ~_SPACE[data]
     # A word also starts and ends where its text does.
     opens, closes = solid.copy(), solid.copy()
