@@ -65,8 +65,9 @@ def word_parts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.
     return data, start, np.flatnonzero(closes) + 1, np.searchsorted(offsets, start, "right") - 1
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _tokenizer(vocabulary: str) -> Tokenizer:
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; more threads would also hold memory of their own
     found = Tokenizer.from_str(vocabulary)
     found.encode_special_tokens = True  # their strings in a text are ordinary text
     return found
@@ -83,8 +84,8 @@ def token_pieces(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_
     """
     def lookup(words: list[bytes]) -> list[list[int]]:
         tokenizer = _tokenizer(vocabulary)
-        return [x.ids for at in range(0, len(words), 10_000)
-                for x in tokenizer.encode_batch_fast([w.decode() for w in words[at:at + 10_000]], add_special_tokens=False)]
+        return [x.ids for at in range(0, len(words), 1000)
+                for x in tokenizer.encode_batch_fast([w.decode() for w in words[at:at + 1000]], add_special_tokens=False)]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = np.array([end], "<u4").tobytes()
