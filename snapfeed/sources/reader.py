@@ -17,13 +17,13 @@ import gzip
 import re
 import zlib
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = b"\xef\xbb\xbf"
-_LINE_END = re.compile(rb"\r\n|\r|\n")
 _BATCH_ROWS = 8192
 
 RECORDS = T.StructType([
@@ -62,67 +62,70 @@ def gunzip(data: bytes) -> bytes:
     return b"".join(out)
 
 
-def record_spans(data: bytes, delimiter: bytes | None, start: int = 0) -> list[tuple[int, int]]:
-    """Where each record begins and ends, without its terminator."""
-    spans = []
-    for end in (_LINE_END if delimiter is None else re.compile(re.escape(delimiter))).finditer(data, start):
-        spans.append((start, end.start()))
-        start = end.end()
-    return spans + [(start, len(data))] if start < len(data) else spans
-
-
-def decode_file(content: bytes, file_path: str, delimiter: str | None) -> list[tuple[str, bytes | None, int, int]]:
-    """Records of one file: text, raw bytes if not valid UTF-8 else None,
-    place of the first byte after decompression, and length in bytes."""
+def record_spans(data: bytes, delimiter: bytes | None, start: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Where the records begin and end, without their terminators."""
+    each = np.frombuffer(data, np.uint8)
+    if delimiter is None:
+        ends = np.flatnonzero((each == 10) | (each == 13))
+        second = (each[ends] == 10) & (ends > start) & (each[ends - 1] == 13)  # the LF of a CRLF
+        after = ends + 1
+        after[:-1] += second[1:]
+        ends, after = ends[~second], after[~second]
+    elif len(delimiter) == 1:
+        ends = np.flatnonzero(each == delimiter[0])
+        after = ends + 1
+    else:
+        ends = np.array([m.start() for m in re.finditer(re.escape(delimiter), data)], np.int64)
+        after = ends + len(delimiter)
+    ends, after = ends[ends >= start], after[ends >= start]
+    begins = np.r_[start, after]
+    if begins[-1] < len(data):
+        return begins, np.r_[ends, len(data)]
+    return begins[:-1], ends
+
+
+def file_records(content: bytes | None, file_path: str, delimiter: str | None) -> pa.Table:
+    """The records of one file: ``record_no``, ``value``, ``raw`` (the bytes of a
+    record that is not valid UTF-8), ``byte_offset`` after decompression, ``n_bytes``.
+
+    The text of all records is one array cut by offsets, so a file costs no
+    Python object for each record unless its bytes need repair.
+    """
     data = content or b""
     if file_path.endswith(".gz"):
         data = gunzip(data)
-    out = []
-    for a, b in record_spans(data, None if delimiter is None else delimiter.encode("utf-8"),
-                             len(BOM) if data.startswith(BOM) else 0):
-        part = data[a:b]
-        try:
-            out.append((part.decode("utf-8"), None, a, b - a))
-        except UnicodeDecodeError:
-            out.append((part.decode("utf-8", errors="replace"), part, a, b - a))
-    return out
+    starts, ends = record_spans(data, None if delimiter is None else delimiter.encode("utf-8"), len(BOM) if data.startswith(BOM) else 0)
+    length = ends - starts
+    inside = np.zeros(len(data) + 1, np.int8)
+    inside[starts[length > 0]] = 1
+    inside[ends[length > 0]] = -1
+    kept = np.frombuffer(data, np.uint8)[np.cumsum(inside[:-1], dtype=np.int8) > 0]
+    parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(length), [
+        None, pa.py_buffer(np.r_[0, np.cumsum(length)].astype(np.int64)), pa.py_buffer(kept)])
+    raw = pa.nulls(len(length), pa.binary())
+    try:
+        data.decode("utf-8")
+        values = parts.cast(pa.large_string()).cast(pa.string())
+    except UnicodeDecodeError:
+        texts = [x.decode("utf-8", errors="replace") for x in parts.to_pylist()]
+        values = pa.array(texts, pa.string())
+        raw = pa.array([x if t.encode() != x else None for t, x in zip(texts, parts.to_pylist())], pa.binary())
+    return pa.table({"record_no": np.arange(len(length)), "value": values, "raw": raw, "byte_offset": starts.astype(np.int64), "n_bytes": length.astype(np.int64)})
 
 
 def _reader(keep_raw: bool):
     def read(batches):
-        cols = {name: [] for name in RECORDS.fieldNames()}
-
-        def flush():
-            batch = pa.RecordBatch.from_arrays(
-                [pa.array(cols["feed_id"], pa.int64()), pa.array(cols["version_ms"], pa.int64()),
-                 pa.array(cols["entry_id"], pa.int64()),
-                 pa.array(cols["file_path"], pa.string()), pa.array(cols["record_no"], pa.int64()),
-                 pa.array(cols["value"], pa.string()), pa.array(cols["raw"], pa.binary()),
-                 pa.array(cols["byte_offset"], pa.int64()), pa.array(cols["n_bytes"], pa.int64())],
-                names=RECORDS.fieldNames())
-            for v in cols.values():
-                v.clear()
-            return batch
-
         for batch in batches:
-            d = batch.to_pydict()
-            for feed_id, version_ms, entry_id, path, content, delim in zip(
-                    d["feed_id"], d["version_ms"], d["entry_id"], d["file_path"], d["content"],
-                    d["record_delimiter"]):
-                for no, (text, raw, offset, n_bytes) in enumerate(decode_file(content, path, delim)):
-                    cols["feed_id"].append(feed_id)
-                    cols["version_ms"].append(version_ms)
-                    cols["entry_id"].append(entry_id)
-                    cols["file_path"].append(path)
-                    cols["record_no"].append(no)
-                    cols["value"].append(text)
-                    cols["raw"].append(raw if keep_raw else None)
-                    cols["byte_offset"].append(offset)
-                    cols["n_bytes"].append(n_bytes)
-                    if len(cols["value"]) >= _BATCH_ROWS:
-                        yield flush()
-        if cols["value"]:
-            yield flush()
+            for i in range(len(batch)):
+                file = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                records = file_records(file["content"], file["file_path"], file["record_delimiter"])
+                if not keep_raw:
+                    records = records.set_column(2, "raw", pa.nulls(len(records), pa.binary()))
+                for at in range(0, len(records), _BATCH_ROWS):
+                    part = records.slice(at, _BATCH_ROWS).combine_chunks()
+                    same = [pa.array([file[name]] * len(part), pa.string() if name == "file_path" else pa.int64())
+                            for name in RECORDS.fieldNames()[:4]]
+                    yield pa.RecordBatch.from_arrays([*same, *(x.combine_chunks() for x in part.columns)], names=RECORDS.fieldNames())
     return read
 
 

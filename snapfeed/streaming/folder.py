@@ -17,12 +17,15 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
-from snapfeed.functions.timegrid import round_up
+from snapfeed.session import ship_package
+from snapfeed.sources.folder import FeedState, Rules, Served, delivered_files, list_folder, read_file, run_tick
 
 log = logging.getLogger(__name__)
+RECORDS = "version_ms long, file string, record_no long, value string"
 
 
 @dataclass(frozen=True)
@@ -30,7 +33,7 @@ class FolderSource:
     """What to watch and how to read it.
 
     ``accept`` decides by name; names that start with ``.`` or ``_`` never
-    count, because Spark's readers skip them. ``format``, ``schema`` and
+    count, because Spark's readers skip them (a ``RecordFeed`` takes any name). ``format``, ``schema`` and
     ``options`` are those of ``spark.read``. ``remember_ms`` is how late a file
     may show up after its modification time, ``retain_ms`` how long a replaced
     version's paths stay known; both are rounded up to whole slides.
@@ -61,16 +64,16 @@ class FolderFeed:
         if source.slide_ms <= 0:
             raise ValueError("slide_ms must be positive")
         self.spark, self.source, self.state = spark, source, state.rstrip("/")
-        self._remember = round_up(source.remember_ms, source.slide_ms)
-        self._retain = max(self._remember, round_up(source.retain_ms, source.slide_ms))
         committed = self._committed()
         if not committed:
-            self._commit(started_ms, started_ms, {}, [])
+            self.started_ms = started_ms
+            self._commit(started_ms, {}, [])
         else:
             self.version_ms, self._folder = max(committed)
             rows = self.spark.read.parquet(f"{self._folder}/paths").collect()  # one folder's remembered names
             self.started_ms = rows[0].started_ms
-            self._known = {r.path: (r.admitted_ms, r.replaced_ms) for r in rows if r.path is not None}
+            self._known = {r.path: [r.admitted_ms, r.replaced_ms] for r in rows if r.path is not None}
+        self._rules = Rules(source.slide_ms, self.started_ms, source.remember_ms, source.retain_ms, source.new_files_only, source.accept)
 
     def tick(self, tick_ms: int) -> DataFrame:
         """Judge the folder at ``tick_ms`` and return the snapshot in force.
@@ -87,18 +90,11 @@ class FolderFeed:
         except Py4JJavaError as error:
             log.warning("Could not list %s: %s", self.source.path, error.java_exception)
             return self.snapshot()
-        oldest = tick_ms - self._remember
-        if self.source.new_files_only:
-            oldest = max(oldest, self.started_ms)
-        known = {path: (admitted, replaced) for path, (admitted, replaced) in self._known.items()
-                 if replaced is None or tick_ms <= replaced + self._retain - self.source.slide_ms}
-        new = sorted(path for name, path, mtime in listed
-                     if not name.startswith((".", "_")) and self.source.accept(name)
-                     and oldest < mtime <= tick_ms and path not in known)
-        if new:
-            known = {path: (admitted, tick_ms if replaced is None else replaced)
-                     for path, (admitted, replaced) in known.items()}
-            self._commit(tick_ms, self.started_ms, known | {path: (tick_ms, None) for path in new}, new)
+        names = [(name, mtime) for name, _, mtime in listed if not name.startswith((".", "_"))]
+        served = run_tick(self._rules, Served(self.version_ms, self.version_ms, [], self._known), tick_ms, names)
+        if served.version_ms == tick_ms:
+            paths = {name: path for name, path, _ in listed}
+            self._commit(tick_ms, served.known, [paths[name] for name in served.entries])
         return self.snapshot()
 
     def snapshot(self) -> DataFrame:
@@ -107,17 +103,17 @@ class FolderFeed:
             return self.spark.createDataFrame([], self.source.schema)
         return self.spark.read.parquet(f"{self._folder}/records")
 
-    def _commit(self, version_ms: int, started_ms: int, known: dict[str, tuple[int, int | None]], new: list[str]) -> None:
+    def _commit(self, version_ms: int, known: dict[str, list[int | None]], new: list[str]) -> None:
         folder = f"{self.state}/{version_ms}-{uuid.uuid4().hex}"
         if new:
             # A name may hold characters that a reader would take for a pattern.
             literal = [re.sub(r"([\\{}\[\]*?])", r"\\\1", path) for path in new]
             reader = self.spark.read.format(self.source.format).schema(self.source.schema).options(**self.source.options)
             reader.option("recursiveFileLookup", True).load(literal).write.parquet(f"{folder}/records")
-        rows = [(started_ms, path, *times) for path, times in known.items()] or [(started_ms, None, None, None)]
+        rows = [(self.started_ms, name, *times) for name, times in known.items()] or [(self.started_ms, None, None, None)]
         (self.spark.createDataFrame(rows, "started_ms long, path string, admitted_ms long, replaced_ms long")
          .coalesce(1).write.parquet(f"{folder}/paths"))
-        self.version_ms, self.started_ms, self._known, self._folder = version_ms, started_ms, known, folder
+        self.version_ms, self._known, self._folder = version_ms, known, folder
 
     def _hadoop(self, path: str):
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -133,3 +129,57 @@ class FolderFeed:
             return []
         return [(int(name.split("-")[0]), path) for name, path, _ in self._list(self.state)
                 if files.exists(self._hadoop(f"{path}/paths/_SUCCESS")[0])]
+
+
+class RecordFeed:
+    """Serves a folder's deliveries as text records with their file and number.
+
+    Unlike a ``FolderFeed`` it opens the files itself, so ``rules.accept`` alone
+    decides which entries count, whatever their names. Each version's records are
+    copied once, by tasks; a feed made again over the same ``state`` goes on after its
+    last tick and reads no earlier file again.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, state: str, rules: Rules, delimiter: str | None = None):
+        ship_package(spark)
+        self.spark, self.path, self.rules, self.delimiter, self.root = spark, path, rules, delimiter, state
+        self.state = FeedState(state)
+        self.served = self.state.last()
+
+    def tick(self, tick_ms: int, reachable: bool = True) -> None:
+        """Run a tick after the last one. A folder that can't be listed, or is not
+        ``reachable``, leaves the snapshot in force."""
+        if self.served and tick_ms <= self.served.tick_ms:
+            return
+        try:
+            listed = list_folder(self.path) if reachable else None
+        except OSError as error:
+            log.warning("Could not list %s: %s", self.path, error)
+            listed = None
+        served = run_tick(self.rules, self.served, tick_ms, listed)
+        files = [file for name in served.entries for file in delivered_files(self.path, name)] if served.version_ms == tick_ms else []
+        if files:
+            served.records = f"{self.root}/records/{tick_ms}-{uuid.uuid4().hex}"
+            self._read(files, tick_ms).write.parquet(served.records)
+        self.state.save(served)
+        self.served = served
+
+    def _read(self, files: list[str], version_ms: int) -> DataFrame:
+        path, delimiter = self.path, self.delimiter
+
+        def read(batches):
+            for batch in batches:
+                for file in batch.column("file").to_pylist():
+                    records = read_file(path, file, delimiter)
+                    same = pa.table({"version_ms": [version_ms] * len(records), "file": pa.array([file] * len(records), pa.string())})
+                    for column in ("record_no", "value"):
+                        same = same.append_column(column, records[column])
+                    yield from same.to_batches(max_chunksize=8192)
+
+        found = self.spark.createDataFrame([(x,) for x in files], "file string")
+        return found.repartition(min(len(files), self.spark.sparkContext.defaultParallelism)).mapInArrow(read, RECORDS)
+
+    def snapshots(self) -> DataFrame:
+        """The records of every version; versions without records have none."""
+        copies = [x for x in (self.state.version(v).records for v in self.state.versions()) if x]
+        return self.spark.read.schema(RECORDS).parquet(*copies) if copies else self.spark.createDataFrame([], RECORDS)

@@ -1,12 +1,14 @@
 """Record reader cases: line endings, delimiters, gzip, BOM, invalid bytes."""
 
 import gzip
+import random
+import re
 
-from snapfeed.sources.reader import decode_file, record_spans
+from snapfeed.sources.reader import file_records, record_spans
 
 
 def values(content, path="f.txt", delim=None):
-    return [v for v, *_ in decode_file(content, path, delim)]
+    return file_records(content, path, delim)["value"].to_pylist()
 
 
 def test_line_endings_bom_blank_and_invalid_bytes():
@@ -32,14 +34,29 @@ def test_gzip_is_decompressed():
 
 
 def test_invalid_sequence_is_one_replacement_and_raw_kept():
-    recs = decode_file(b"ok\nbad\xe2\x82\nfine \xc3\xa9\n", "f.txt", None)
+    table = file_records(b"ok\nbad\xe2\x82\nfine \xc3\xa9\n", "f.txt", None).drop_columns("record_no")
+    recs = [tuple(r.values()) for r in table.to_pylist()]
     assert recs[0] == ("ok", None, 0, 2)
     assert recs[1] == ("bad�", b"bad\xe2\x82", 3, 5)
     assert recs[2] == ("fine é", None, 9, 7)
 
 
 def test_spans_leave_out_terminators():
-    assert record_spans(b"k1\tv1\tv2\r\nk2\n", None) == [(0, 8), (10, 12)]
+    starts, ends = record_spans(b"k1\tv1\tv2\r\nk2\n", None)
+    assert list(zip(starts, ends)) == [(0, 8), (10, 12)]
+
+
+def test_spans_equal_a_pattern_search():
+    rng = random.Random(3)
+    for _ in range(500):
+        data, delimiter = bytes(rng.choices(b"\r\n;ab", k=rng.randint(0, 12))), rng.choice([None, b";", b";a", b"aa"])
+        start, want = 0, []
+        for end in re.finditer(rb"\r\n|\r|\n" if delimiter is None else delimiter, data):
+            want.append((start, end.start()))
+            start = end.end()
+        want += [(start, len(data))] if start < len(data) else []
+        assert list(zip(*record_spans(data, delimiter))) == want
+        assert values(data, delim=delimiter and delimiter.decode()) == [data[a:b].decode() for a, b in want]
 
 
 def test_damaged_gzip_gives_all_before_the_damage():
