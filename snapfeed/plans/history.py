@@ -18,11 +18,15 @@ from snapfeed.sources.tables import Tables
 
 
 class FeedHistory:
-    """Admission and versions of every feed, from listings and entries."""
+    """Admission and versions of every feed, from listings and entries.
+
+    Without ``drop_late`` no entry is ever too late; all else stays as configured.
+    """
 
     def __init__(self, tables: Tables, settings_override: DataFrame | None = None,
-                 ticks_override: DataFrame | None = None):
+                 ticks_override: DataFrame | None = None, drop_late: bool = True):
         self.tables = tables
+        self._drop_late = drop_late
         self.spark = tables.spark
         self._settings_override = settings_override
         self._ticks_override = ticks_override
@@ -35,7 +39,8 @@ class FeedHistory:
     @cached_property
     def settings(self) -> DataFrame:
         feeds = self._settings_override if self._settings_override is not None else self.tables.feeds
-        return ticks.feed_settings(feeds)
+        settings = ticks.feed_settings(feeds)
+        return settings if self._drop_late else settings.withColumn("r_ms", F.lit(1 << 60))
 
     @cached_property
     def ticks(self) -> DataFrame:
@@ -106,7 +111,7 @@ class FeedHistory:
     @cached_property
     def store(self):
         from snapfeed.store import store_for
-        return store_for(self.spark, self.tables.root)
+        return store_for(self.spark, self.tables.root, "store" if self._drop_late else "store-with-late")
 
     @cached_property
     def records(self) -> DataFrame:
@@ -123,7 +128,7 @@ class FeedHistory:
         ticks = self.timeline.select("feed_id", "tick_ms", "version_ms", F.col("ok").alias("listing_ok"), "run_ms")
         ledger = self.admitted.select("feed_id", "version_ms", "entry_id", "path", "is_dir", "size", "mtime_ms")
         recs = self.decode().select("feed_id", "version_ms", "entry_id", "file_path", "record_no", "value")
-        return store.commit(ticks, ledger, recs, crash_before_marker=crash_before_marker)
+        return store.commit(ticks, ledger, recs, self.files().where(~F.col("skipped")), crash_before_marker=crash_before_marker)
 
     def keyed_records(self) -> DataFrame:
         """Records with their lookup key: text before the first tab for

@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from snapfeed.key_history import KeyHistory
 from snapfeed.plans.common import history, typed
+from snapfeed.session import work_dir
 
 RECORD_COLS = [("feed_id", "bigint"), ("entry_id", "bigint"), ("file_path", "string"),
                ("record_no", "bigint"), ("value", "string")]
@@ -217,26 +219,53 @@ def snapshot_change_counts(spark: SparkSession, root: str) -> DataFrame:
                        ("n_unchanged", "bigint")])
 
 
-def key_history_scd2(spark: SparkSession, root: str) -> DataFrame:
-    """A slowly changing history of every key: the interval in which each
-    distinct content of the key was in force."""
-    h = history(spark, root)
-    content = _key_sets(h).groupBy("feed_id", "version_ms", "key").agg(
-        F.sort_array(F.collect_list("value")).alias("records"))
-    vidx = h.chain.withColumn("v_idx", F.row_number().over(
+def _key_contents(h) -> DataFrame:
+    """The sorted distinct records of each key of each version."""
+    return _key_sets(h).groupBy("feed_id", "version_ms", "key").agg(F.sort_array(F.collect_list("value")).alias("records"))
+
+
+def _key_intervals(contents: DataFrame, chain: DataFrame) -> DataFrame:
+    """The interval in which each distinct content of a key was in force."""
+    vidx = chain.withColumn("v_idx", F.row_number().over(
         Window.partitionBy("feed_id").orderBy("version_ms"))).select(
         "feed_id", "version_ms", "v_idx", "next_version_ms")
-    c = content.join(vidx, ["feed_id", "version_ms"])
+    c = contents.join(vidx, ["feed_id", "version_ms"])
     w = Window.partitionBy("feed_id", "key").orderBy("v_idx")
     c = c.withColumn("_new_run", (F.lag("v_idx").over(w).isNull()) | (F.lag("v_idx").over(w) != F.col("v_idx") - 1)
                      | (F.lag("records").over(w) != F.col("records")))
     c = c.withColumn("_run", F.sum(F.col("_new_run").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    out = c.groupBy("feed_id", "key", "_run").agg(
+    return c.groupBy("feed_id", "key", "_run").agg(
         F.min("version_ms").alias("valid_from_ms"),
         F.max_by("next_version_ms", "v_idx").alias("valid_to_ms"),
-        F.first("records").alias("records"))
-    return typed(out, [("feed_id", "bigint"), ("key", "string"), ("valid_from_ms", "bigint"),
-                       ("valid_to_ms", "bigint"), ("records", "array<string>")])
+        F.first("records").alias("records")).drop("_run")
+
+
+HISTORY_COLS = [("feed_id", "bigint"), ("key", "string"), ("valid_from_ms", "bigint"), ("valid_to_ms", "bigint"),
+                ("records", "array<string>")]
+
+
+def key_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """A slowly changing history of every key: the interval in which each
+    distinct content of the key was in force."""
+    h = history(spark, root)
+    return typed(_key_intervals(_key_contents(h), h.chain), HISTORY_COLS)
+
+
+def incremental_key_history(spark: SparkSession, root: str, from_ms: int = AS_OF_MS) -> DataFrame:
+    """The same history, stored up to an instant and then kept up to date by
+    merging each feed's later versions one at a time."""
+    h = history(spark, root)
+    stored = KeyHistory(spark, work_dir(spark, f"keys-{_run_id()}"))
+    contents = _key_contents(h).checkpoint()
+    early = F.col("version_ms") < F.lit(from_ms)
+    before = h.chain.where(early).withColumn("next_version_ms", F.when(F.col("next_version_ms") < from_ms, F.col("next_version_ms")))
+    stored.start(_key_intervals(contents.where(early), before))
+    later = h.chain.where(~early).select("feed_id", "version_ms", F.row_number().over(
+        Window.partitionBy("feed_id").orderBy("version_ms")).alias("turn")).checkpoint()
+    for turn in range(1, (later.agg(F.max("turn")).first()[0] or 0) + 1):
+        versions = later.where(F.col("turn") == turn)
+        stored.merge(versions, contents.join(versions, ["feed_id", "version_ms"], "left_semi"))
+    return typed(stored.rows(), [*HISTORY_COLS, ("origin", "string")])
 
 
 def snapshot_record_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,9 @@ from snapfeed.functions.timegrid import ceil_to_grid, floor_to_grid
 from snapfeed.operators.ticks import first_tick_run_at_least
 from snapfeed.operators.timeline import version_at
 from snapfeed.plans.common import history, typed
+from snapfeed.retention import RetainedStore
+from snapfeed.session import work_dir
+from snapfeed.sources.reader import read_records
 
 
 def version_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -64,6 +69,39 @@ def expire_versions(spark: SparkSession, root: str) -> DataFrame:
                      ("released_ms", "bigint")])
 
 
+def replay_with_retention(h, store: RetainedStore, steps: int = 8) -> None:
+    """Run a history through a store that drops released versions.
+
+    The ticks are run in ``steps`` parts of equal length. Each part stores the versions
+    that its ticks admitted and ends with a clean-up as of each feed's last tick in it.
+    """
+    first, last = h.ticks.agg(F.min("tick_ms"), F.max("tick_ms")).first()
+    span = (last - first) // steps + 1 if first is not None else 0
+    chain = h.chain.select("feed_id", "version_ms", "released_ms").checkpoint()
+    for start in range(first, last + 1, span) if span else []:
+        now = F.col("version_ms").between(start, start + span - 1)
+        admitted = h.admitted.where(now)
+        ids = admitted.agg(F.min("entry_id"), F.max("entry_id")).first()
+        # Bounds on the ids let the scan skip files of other versions.
+        records = read_records(h.files().where(now & ~F.col("skipped") & F.col("entry_id").between(*(x or 0 for x in ids))))
+        store.add([tuple(r) for r in chain.where(now).select("feed_id", "version_ms").collect()], records, admitted)
+        ticks = h.ticks.where(F.col("tick_ms") < start + span).groupBy("feed_id").agg(F.max("tick_ms").alias("now_ms"))
+        released = chain.join(ticks, "feed_id").where("released_ms <= now_ms").select("feed_id", "version_ms")
+        store.clean_up({tuple(r) for r in released.collect()})
+    store.clean_up(set())  # nobody reads the lists before the last one any more
+
+
+def retained_snapshot_store(spark: SparkSession, root: str) -> DataFrame:
+    """What a store with retention holds after the last tick: the records of all
+    versions that are not released yet."""
+    h = history(spark, root)
+    store = RetainedStore(spark, work_dir(spark, f"retained-{uuid.uuid4().hex}"))
+    replay_with_retention(h, store)
+    out = store.read().join(h.chain.select("feed_id", "version_ms", "released_ms"), ["feed_id", "version_ms"])
+    return typed(out, [("feed_id", "bigint"), ("version_ms", "bigint"), ("released_ms", "bigint"), ("entry_id", "bigint"),
+                       ("file_path", "string"), ("record_no", "bigint"), ("value", "string")])
+
+
 def retained_storage_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Per tick, the versions still retained and their listed bytes.
 

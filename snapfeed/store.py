@@ -183,17 +183,19 @@ class SnapshotStore:
         row = self._read("commits", COMMITS).agg(F.max("commit_id")).first()
         return max(now, int(row[0] or 0) + 1)
 
-    def commit(self, ticks: DataFrame, ledger: DataFrame, records: DataFrame,
+    def commit(self, ticks: DataFrame, ledger: DataFrame, records: DataFrame, files: DataFrame | None = None,
                replace_missing: bool = True, crash_before_marker: bool = False) -> int:
         """Merge a run's results into the store; return the commit id or 0.
 
         ticks: feed_id, tick_ms, version_ms, listing_ok, run_ms.
         ledger: feed_id, version_ms, entry_id, path, is_dir, size, mtime_ms.
         records: feed_id, version_ms, entry_id, file_path, record_no, value.
+        files, if the records come from files: feed_id, version_ms, entry_id,
+        file_path, content, record_delimiter.
         Versions are matched by (feed_id, version_ms) and compared by the
-        fingerprint of their admitted entries and decoded records, so that new
-        reader settings or corrected bytes count too; only new or changed
-        versions are written. With ``replace_missing``, versions of the run's feeds
+        fingerprint of their admitted entries and of their files or records, so
+        that new reader settings or corrected bytes count too; only new or changed
+        versions are decoded and written. With ``replace_missing``, versions of the run's feeds
         that the run no longer produces are marked dropped.
         A commit counts once its row in ``commits`` is written, last of all.
         ``crash_before_marker`` stops before that row, as a crash would.
@@ -205,13 +207,12 @@ class SnapshotStore:
         fp = ledger.groupBy("feed_id", "version_ms").agg(
             F.concat_ws(":", F.count(F.lit(1)).cast("string"),
                         F.bit_xor(F.xxhash64("entry_id", "size", "mtime_ms")).cast("string")).alias("entry_fp"))
-        nrec = records.groupBy("feed_id", "version_ms").agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.bit_xor(F.xxhash64("entry_id", "file_path", "record_no", "value")).cast("string").alias("record_fp"))
+        compared = (files, ("content", "record_delimiter")) if files is not None else (records, ("record_no", "value"))
+        held = compared[0].groupBy("feed_id", "version_ms").agg(
+            F.bit_xor(F.xxhash64("entry_id", "file_path", *compared[1])).cast("string").alias("record_fp"))
         new_v = (run_versions.join(fp, ["feed_id", "version_ms"], "left")
-                 .join(nrec, ["feed_id", "version_ms"], "left")
+                 .join(held, ["feed_id", "version_ms"], "left")
                  .select("feed_id", "version_ms", F.concat_ws(":", "entry_fp", "record_fp").alias("entry_fp"),
-                         F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"),
                          F.lit(True).alias("live")))
         old_v = self.versions(include_dropped=True).select(
             "feed_id", "version_ms", F.col("entry_fp").alias("old_fp"), F.col("live").alias("old_live"))
@@ -222,8 +223,7 @@ class SnapshotStore:
             feeds = ticks.select("feed_id").distinct()
             gone = (old_v.where(F.col("old_live")).join(feeds, "feed_id", "left_semi")
                     .join(new_v.select("feed_id", "version_ms"), ["feed_id", "version_ms"], "left_anti")
-                    .select("feed_id", "version_ms", F.col("old_fp").alias("entry_fp"),
-                            F.lit(0).cast("bigint").alias("n_records"), F.lit(False).alias("live")))
+                    .select("feed_id", "version_ms", F.col("old_fp").alias("entry_fp"), F.lit(False).alias("live")))
             changed_v = changed_v.unionByName(gone)
         changed_v = changed_v.withColumn("commit_id", F.lit(cid).cast("bigint")).checkpoint(eager=True)
 
@@ -246,7 +246,10 @@ class SnapshotStore:
         (ledger.join(changed_keys, ["feed_id", "version_ms"], "left_semi")
          .withColumn("commit_id", F.lit(cid).cast("bigint")).select(*LEDGER.fieldNames())
          .write.mode("append").parquet(self._path("ledger")))
-        changed_v.select(*VERSIONS.fieldNames()).write.mode("append").parquet(self._path("versions"))
+        written = self._read("snapshots", SNAPSHOT_ROWS).where(F.col("commit_id") == cid).groupBy("feed_id", "version_ms").agg(
+            F.count(F.lit(1)).alias("n_records"))
+        (changed_v.join(written, ["feed_id", "version_ms"], "left").fillna(0, ["n_records"])
+         .select(*VERSIONS.fieldNames()).write.mode("append").parquet(self._path("versions")))
         changed_t.select(*TICKS.fieldNames()).write.mode("append").parquet(self._path("ticks"))
         if crash_before_marker:
             return 0
