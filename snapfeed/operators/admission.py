@@ -18,10 +18,9 @@ round is a handful of equality joins and one window per path.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from snapfeed.functions.timegrid import ceil_to_grid
 from snapfeed.operators.ticks import first_tick_run_at_least, next_ok_tick
 
 
@@ -42,14 +41,19 @@ def name_passes(name="name", name_filter="name_filter"):
         F.regexp(F.col(name), full))
 
 
-def showing_ranges(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid: DataFrame) -> DataFrame:
-    """Per entry, the successful ticks that show it, as [lo_ms, end_ms).
+def _least(columns: list[Column]) -> Column:
+    return F.least(*columns) if len(columns) > 1 else columns[0]
 
-    ``lo_ms`` is the first successful tick t >= mtime whose run saw the
-    entry; ``end_ms`` is the first successful tick whose run already saw
-    the next entry of the same path (null when there is none). Also adds
-    ``seen_from_ms``, the first successful tick whose run saw the entry
-    regardless of its mtime.
+
+def showing_ranges(entries: DataFrame, settings: DataFrame, lanes: list[tuple[DataFrame, DataFrame]], checkpoint) -> DataFrame:
+    """Per entry, the successful ticks that show it.
+
+    ``lanes`` holds the ticks of each lane and their grid. In lane i the entry shows
+    from tick ``from_i`` on, the first whose run saw it, until ``end_i``, the first
+    whose run already saw the next entry of the same path (null when there is
+    none). ``t0_ms`` is the first tick at or after the mtime that shows the entry,
+    ``lo_ms`` the same as if its path were never written again, and ``seen_from_ms``
+    the first tick whose run saw it regardless of its mtime.
     """
     by_path = Window.partitionBy("feed_id", "path").orderBy("vis_ms", "entry_id")
     e = (
@@ -61,15 +65,21 @@ def showing_ranges(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid
         .join(settings.select("feed_id", "slide_ms", "r_ms", "floor_ms", "retain_eff_ms",
                               "first_tick_ms", "name_filter"), "feed_id")
     )
-    okt_s = okt.join(settings.select("feed_id", "slide_ms"), "feed_id")
-    e = next_ok_tick(e, grid, "mtime_ms", "mtime_next_ok_ms")
-    e = first_tick_run_at_least(e, okt_s, ["entry_id"], "vis_ms", "seen_from_ms")
-    e = first_tick_run_at_least(e, okt_s, ["entry_id"], "vnext_ms", "end_ms")
-    # An entry that no listing saw, or dated after the last tick, has no tick yet.
-    lo = F.when(F.col("mtime_next_ok_ms").isNotNull() & F.col("seen_from_ms").isNotNull(),
-                F.greatest("mtime_next_ok_ms", "seen_from_ms"))
-    return e.withColumn("lo_ms", lo).withColumn(
-        "t0_ms", F.when(F.col("end_ms").isNull() | (F.col("lo_ms") < F.col("end_ms")), F.col("lo_ms")))
+    for i, (okt, grid) in enumerate(lanes):
+        okt_s = okt.join(settings.select("feed_id", "slide_ms"), "feed_id")
+        e = next_ok_tick(e, grid, "mtime_ms", f"mtime_next_{i}")
+        e = first_tick_run_at_least(e, okt_s, ["entry_id"], "vis_ms", f"from_{i}")
+        e = first_tick_run_at_least(e, okt_s, ["entry_id"], "vnext_ms", f"end_{i}")
+        # An entry that no listing saw, or dated after the last tick, has no tick yet.
+        e = e.withColumn(f"lo_{i}", F.when(F.col(f"mtime_next_{i}").isNotNull() & F.col(f"from_{i}").isNotNull(),
+                                           F.greatest(f"mtime_next_{i}", f"from_{i}")))
+        if len(lanes) > 1:  # the lookups join the entries with themselves
+            e = checkpoint(e)
+    each = range(len(lanes))
+    shown = [F.when(F.col(f"end_{i}").isNull() | (F.col(f"lo_{i}") < F.col(f"end_{i}")), F.col(f"lo_{i}")) for i in each]
+    return (e.withColumns({"lo_ms": _least([F.col(f"lo_{i}") for i in each]), "t0_ms": _least(shown),
+                           "seen_from_ms": _least([F.col(f"from_{i}") for i in each])})
+            .drop(*(f"{x}_{i}" for i in each for x in ("mtime_next", "lo"))))
 
 
 def base_status(e: DataFrame) -> DataFrame:
@@ -86,16 +96,15 @@ def base_status(e: DataFrame) -> DataFrame:
     )
 
 
-def _first_showing_at_or_after(df: DataFrame, grid: DataFrame, at_col: str, out_col: str) -> DataFrame:
-    """First tick >= ``at_col`` within the entry's showing range, or null."""
-    tmp = "_nx_" + out_col
-    df = next_ok_tick(df, grid, at_col, tmp)
-    t = F.greatest(F.col(tmp), F.col("lo_ms"))
-    return df.withColumn(
-        out_col,
-        F.when(F.col(tmp).isNotNull() & F.col("t0_ms").isNotNull()
-               & (F.col("end_ms").isNull() | (t < F.col("end_ms"))), t),
-    ).drop(tmp)
+def _first_showing_at_or_after(df: DataFrame, lanes: list[tuple[DataFrame, DataFrame]], at_col: str, out_col: str) -> DataFrame:
+    """First tick >= ``at_col``, itself at or after the mtime, that shows the entry, or null."""
+    found = []
+    for i, (_, grid) in enumerate(lanes):
+        df = next_ok_tick(df, grid, at_col, f"_next_{i}")
+        t = F.greatest(f"_next_{i}", f"from_{i}")
+        found.append(F.when(F.col(f"_next_{i}").isNotNull() & F.col(f"from_{i}").isNotNull()
+                            & (F.col(f"end_{i}").isNull() | (t < F.col(f"end_{i}"))), t))
+    return df.withColumn(out_col, _least(found)).drop(*(f"_next_{i}" for i in range(len(lanes))))
 
 
 def _versions_with_release(fixed_versions: DataFrame, chain_acc: DataFrame, settings: DataFrame) -> DataFrame:
@@ -112,52 +121,65 @@ def _versions_with_release(fixed_versions: DataFrame, chain_acc: DataFrame, sett
     )
 
 
-def _resolve_chain(chain: DataFrame, vrel: DataFrame, grid: DataFrame) -> DataFrame:
-    """One round: decide every repeated-path entry given the current versions."""
-    before = Window.partitionBy("feed_id", "path").orderBy("vis_ms", "entry_id").rowsBetween(
-        Window.unboundedPreceding, -1)
-    c = chain.withColumn("prev_acc_ms", F.last("acc_ms", ignorenulls=True).over(before))
-    c = c.join(
-        vrel.select("feed_id", F.col("version_ms").alias("prev_acc_ms"), F.col("released_ms").alias("prev_rel_ms")),
-        ["feed_id", "prev_acc_ms"], "left",
-    )
-    c = c.withColumn("_forget_at", F.col("prev_rel_ms") + F.lit(1))
-    c = _first_showing_at_or_after(c, grid, "_forget_at", "forget_tick_ms").drop("_forget_at")
-    cand = F.col("base_status") == "candidate"
-    not_remembered = F.col("prev_acc_ms").isNull() | (
-        F.col("prev_rel_ms").isNotNull() & (F.col("t0_ms") > F.col("prev_rel_ms")))
-    # A remembered entry is judged again once its path is forgotten.
-    late_by_then = F.col("mtime_ms") <= F.col("forget_tick_ms") - F.col("r_ms")
+def _remembered_since(chain: DataFrame) -> DataFrame:
+    """Add ``prev_acc_ms``: when the entry's path was last admitted before ``ask_ms``,
+    through any other entry."""
+    moments = F.array(F.struct(F.col("acc_ms").alias("at"), F.col("acc_ms").alias("acc"), F.lit(False).alias("asks")),
+                      F.struct(F.col("ask_ms").alias("at"), F.lit(None).cast("long").alias("acc"), F.lit(True).alias("asks")))
+    by_tick = Window.partitionBy("feed_id", "path").orderBy("_m.at")
+    before = F.last("_m.acc", ignorenulls=True).over(by_tick.rangeBetween(Window.unboundedPreceding, -1))
+    latest = F.last(F.when(F.col("_m.acc").isNotNull(), F.struct("_m.acc", "_before")), ignorenulls=True)
+    return (chain.withColumn("_m", F.explode(moments)).where(F.col("_m.at").isNotNull() | F.col("_m.asks"))
+            .withColumn("_before", before)
+            .withColumn("_latest", latest.over(by_tick.rangeBetween(Window.unboundedPreceding, -1))).where("_m.asks")
+            .withColumn("prev_acc_ms", F.when(F.col("_latest.acc") == F.col("acc_ms"), F.col("_latest._before"))
+                        .otherwise(F.col("_latest.acc"))).drop("_m", "_before", "_latest"))
+
+
+def _resolve_chain(chain: DataFrame, vrel: DataFrame, lanes: list[tuple[DataFrame, DataFrame]], checkpoint) -> DataFrame:
+    """One round: decide every repeated-path entry given the current versions.
+
+    An entry asks at its judging tick whether its path is still remembered. If so, it
+    asks again at the first tick that shows it once the path is forgotten. With
+    listings in order no other entry of the path can be admitted in between.
+    """
+    c = chain.withColumn("ask_ms", F.when(F.col("base_status") == "candidate", F.col("t0_ms")))
+    moved = True
+    while moved:
+        c = _remembered_since(c).join(
+            vrel.select("feed_id", F.col("version_ms").alias("prev_acc_ms"), F.col("released_ms").alias("prev_rel_ms")),
+            ["feed_id", "prev_acc_ms"], "left")
+        c = _first_showing_at_or_after(c.withColumn("_forget_at", F.col("prev_rel_ms") + 1), lanes, "_forget_at", "_forget_ms")
+        free = F.col("prev_acc_ms").isNull() | F.coalesce(F.col("ask_ms") > F.col("prev_rel_ms"), F.lit(False))
+        c = c.withColumn("_asked_ms", F.col("ask_ms")).withColumn("ask_ms", F.when(free, F.col("ask_ms")).otherwise(F.col("_forget_ms")))
+        if len(lanes) > 1:
+            c = checkpoint(c)
+        moved = len(lanes) > 1 and not c.where(F.col("ask_ms") > F.col("_asked_ms")).isEmpty()
+        c = c.drop("_forget_at", "_forget_ms", "_asked_ms", "prev_acc_ms", "prev_rel_ms")
     status = (
-        F.when(~cand, F.col("base_status"))
-        .when(not_remembered, F.lit("accepted"))
-        .when(late_by_then, F.lit("late"))
-        .when(F.col("forget_tick_ms").isNotNull(), F.lit("accepted"))
-        .otherwise(F.lit("already_seen"))
-    )
-    tick = (
-        F.when(~cand, F.col("t0_ms"))
-        .when(not_remembered, F.col("t0_ms"))
-        .otherwise(F.col("forget_tick_ms"))
-    )
-    return (
-        c.withColumn("status", status).withColumn("tick_ms", tick)
-        .withColumn("new_acc_ms", F.when(F.col("status") == "accepted", F.col("tick_ms")))
-        .drop("prev_rel_ms", "forget_tick_ms")
+        F.when(F.col("base_status") != "candidate", F.col("base_status"))
+        .when(F.col("ask_ms").isNull(), F.lit("already_seen"))
+        # A remembered entry is judged again once its path is forgotten.
+        .when((F.col("ask_ms") > F.col("t0_ms")) & (F.col("mtime_ms") <= F.col("ask_ms") - F.col("r_ms")), F.lit("late"))
+        .otherwise(F.lit("accepted"))
     )
+    return (c.withColumn("status", status)
+            .withColumn("tick_ms", F.when(F.col("base_status") == "candidate", F.col("ask_ms")).otherwise(F.col("t0_ms")))
+            .withColumn("new_acc_ms", F.when(F.col("status") == "accepted", F.col("tick_ms"))).drop("ask_ms"))
 
 
-def judge(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid: DataFrame,
+def judge(entries: DataFrame, settings: DataFrame, lanes: list[tuple[DataFrame, DataFrame]], grid: DataFrame,
           checkpoint=None) -> tuple[DataFrame, DataFrame]:
     """Judge every entry; return (judged entries, versions).
 
     judged: one row per entry with status, tick_ms and the showing range.
     versions: (feed_id, version_ms) for first ticks and admitting ticks.
+    ``lanes`` pairs the ticks of each lane of runs with their grid.
     ``checkpoint`` cuts lineage between rounds (``DataFrame.checkpoint``
     when not given).
     """
     cp = checkpoint or (lambda df: df.checkpoint())
-    e = cp(base_status(showing_ranges(entries, settings, okt, grid)))
+    e = cp(base_status(showing_ranges(entries, settings, lanes, cp)))
 
     single = e.where(F.col("n_path_entries") < 2)
     chain = e.where(F.col("n_path_entries") >= 2)
@@ -173,9 +195,9 @@ def judge(entries: DataFrame, settings: DataFrame, okt: DataFrame, grid: DataFra
     changed = True
     while changed:  # each round settles at least the earliest tick still open
         vrel = _versions_with_release(fixed_versions, chain.select("feed_id", "acc_ms"), settings)
-        resolved = cp(_resolve_chain(chain, vrel, grid))
+        resolved = cp(_resolve_chain(chain, vrel, lanes, cp))
         changed = not resolved.where(~F.col("acc_ms").eqNullSafe(F.col("new_acc_ms"))).isEmpty()
-        chain = resolved.drop("acc_ms", "prev_acc_ms", "status", "tick_ms").withColumnRenamed(
+        chain = resolved.drop("acc_ms", "status", "tick_ms").withColumnRenamed(
             "new_acc_ms", "acc_ms")
 
     single_out = single.withColumn(

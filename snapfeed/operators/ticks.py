@@ -66,24 +66,21 @@ def counted_ticks(listing_attempts: DataFrame) -> DataFrame:
     ).drop("last_failed_run_ms")
 
 
-def ok_ticks(ticks: DataFrame) -> DataFrame:
-    """Counted ticks whose listing succeeded, with a monotonicity guard.
+def run_lanes(ticks: DataFrame, checkpoint) -> list[DataFrame]:
+    """Successful ticks, dealt into lanes whose run times never go back in tick order.
 
-    Judging treats the ticks that show an entry as one contiguous range,
-    which holds when the counted run times of a feed never go back in tick
-    order. The guard fails the job instead of returning a wrong answer.
+    A listing shows an entry from one run time until another. Within a lane those
+    ticks are one range, so two lookups find it. Logs in order make a single lane; a
+    tick that was run again late adds one for the ticks that ran before it.
     """
-    w = Window.partitionBy("feed_id").orderBy("tick_ms")
-    ok = ticks.where(F.col("ok")).select("feed_id", "tick_ms", "run_ms")
-    prev = F.lag("run_ms").over(w)
-    return ok.withColumn(
-        "run_ms",
-        F.when(prev.isNull() | (F.col("run_ms") >= prev), F.col("run_ms")).otherwise(
-            F.raise_error(F.concat(
-                F.lit("listing run times go back in tick order for feed "),
-                F.col("feed_id").cast("string"), F.lit(" at tick "),
-                F.col("tick_ms").cast("string"))).cast("bigint")),
-    )
+    before = Window.partitionBy("feed_id").orderBy("tick_ms").rowsBetween(Window.unboundedPreceding, -1)
+    lanes, left = [], ticks.where(F.col("ok")).select("feed_id", "tick_ms", "run_ms")
+    while not lanes or not left.isEmpty():
+        marked = checkpoint(left.withColumn("latest_ms", F.max("run_ms").over(before)))
+        behind = F.coalesce(F.col("run_ms") < F.col("latest_ms"), F.lit(False))
+        lanes.append(marked.where(~behind).drop("latest_ms"))
+        left = marked.where(behind).drop("latest_ms")
+    return lanes
 
 
 def tick_grid(ticks: DataFrame, settings: DataFrame) -> DataFrame:

@@ -50,8 +50,15 @@ class FeedHistory:
         return ticks.counted_ticks(self.tables.listing_attempts)
 
     @cached_property
-    def okt(self) -> DataFrame:
-        return ticks.ok_ticks(self.ticks)
+    def lanes(self) -> list[tuple[DataFrame, DataFrame]]:
+        """Successful ticks whose runs are in order, each lane with its grid."""
+        lanes = ticks.run_lanes(self.ticks, self.checkpoint)
+        if len(lanes) == 1:
+            return [(lanes[0], self.grid)]
+        def only(lane: DataFrame) -> DataFrame:
+            mine = lane.select("feed_id", "tick_ms", F.lit(True).alias("_mine"))
+            return self.ticks.join(mine, ["feed_id", "tick_ms"], "left").withColumn("ok", F.coalesce("_mine", F.lit(False)))
+        return [(lane, self.checkpoint(ticks.tick_grid(only(lane), self.settings))) for lane in lanes]
 
     @cached_property
     def grid(self) -> DataFrame:
@@ -63,7 +70,7 @@ class FeedHistory:
 
     @cached_property
     def _judged_and_versions(self) -> tuple[DataFrame, DataFrame]:
-        judged, versions = admission.judge(self.entries, self.settings, self.okt, self.grid,
+        judged, versions = admission.judge(self.entries, self.settings, self.lanes, self.grid,
                                            checkpoint=self.checkpoint)
         return self.checkpoint(judged), self.checkpoint(versions)
 

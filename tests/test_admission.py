@@ -1,5 +1,7 @@
 """Set-based admission against a literal tick-by-tick simulation."""
 
+import random
+
 import pandas as pd
 import pytest
 
@@ -74,6 +76,25 @@ def test_rewrites_failures_and_release(spark):
             pdf(listing, LISTING_ATTEMPTS))
 
 
+@pytest.mark.parametrize("seed", range(2))
+def test_ticks_run_again_late_and_in_any_order(spark, seed):
+    # Made-up feeds: few paths rewritten often, and some ticks run again long after others.
+    rng = random.Random(seed)
+    feeds = [(f, f"/{f}", "text", "|", None, 10, rng.choice([None, 25]), False, 3, rng.choice([None, 10, 60]), None) for f in range(1, 13)]
+    entries, listing = [], []
+    for f, *_ in feeds:
+        for i in range(rng.randint(5, 25)):
+            name, at = rng.choice("abcd"), rng.randint(5, 380)
+            entries.append((1000 * f + i, f, f"/{f}/{name}", name, False, 5, at, at + rng.choice([0, 0, 3, 25, -20])))
+        for t in range(10, 401, 10):
+            listing.append((f, t, t + 1, rng.random() > 0.1))
+            if rng.random() < 0.06:
+                listing.append((f, t, t + rng.randint(15, 150), rng.random() > 0.2))
+    def pdf(rows, schema):
+        return pd.DataFrame(rows, columns=schema.fieldNames())
+    compare(spark, _tables(spark, feeds, entries, listing), pdf(feeds, FEEDS), pdf(entries, ENTRIES), pdf(listing, LISTING_ATTEMPTS))
+
+
 def test_entries_without_a_tick_stay_pending(spark):
     # Made-up feed: one entry appears after the last listing, one is dated after it.
     feeds = [(1, "/d", "text", "|", None, 10, None, False, 3, None, None)]
