@@ -141,8 +141,12 @@ class FeedHistory:
         """Records with their lookup key: text before the first tab for
         key/value feeds, before the first field separator for text feeds,
         the whole record when the separator does not occur."""
+        return self.keyed(self.records)
+
+    def keyed(self, records: DataFrame) -> DataFrame:
+        """Add ``key`` to records of these feeds."""
         sep = F.when(F.col("payload_format") == "keyvalue", F.lit("\t")).otherwise(F.col("field_sep"))
-        return self.records.join(self.settings.select("feed_id", "payload_format", "field_sep"), "feed_id").withColumn(
+        return records.join(self.settings.select("feed_id", "payload_format", "field_sep"), "feed_id").withColumn(
             "_sep", sep).withColumn(
             "key", F.when(F.col("_sep").isNull() | (F.col("_sep") == ""), F.col("value")).otherwise(
                 F.expr("substring_index(value, _sep, 1)"))).drop("_sep")

@@ -1,5 +1,4 @@
-"""Live jobs: the snapshot source run by Structured Streaming, restarts,
-store upserts and lookups enriched as they stream in."""
+"""Jobs that merge repeated runs into a persistent store, and reports of live runs."""
 
 from __future__ import annotations
 
@@ -10,67 +9,17 @@ from pyspark.sql import functions as F
 
 from snapfeed.plans.common import history, typed
 from snapfeed.plans.history import FeedHistory
-from snapfeed.plans.lookups import ENRICH_COLS, match_rate
-from snapfeed.plans.records import arrival_rows
+from snapfeed.plans.lookups import match_rate
 from snapfeed.session import work_dir
 from snapfeed.store import SnapshotStore
-from snapfeed.streaming.live import LiveFeedJob, SimulatedCrash
 
-RESTART_AT_MS = 1739577600000  # 2025-02-15 00:00 UTC
-UPSERT_CUTOFF_MS = 1739577600000
-HEARTBEAT_BATCHES = 6
+UPSERT_CUTOFF_MS = 1739577600000  # 2025-02-15 00:00 UTC
 
 
 def _fresh_store(spark: SparkSession, name: str) -> SnapshotStore:
     return SnapshotStore(spark, work_dir(spark, f"{name}-{uuid.uuid4().hex[:12]}"))
 
 
-def _clock_range(h) -> tuple[int, int]:
-    row = h.tables.listing_attempts.agg(F.min("run_ms"), F.max("run_ms")).first()
-    return int(row[0]) - 1, int(row[1])
-
-
-def _live_job(spark: SparkSession, root: str, name: str, with_lookups: bool = False) -> LiveFeedJob:
-    h = history(spark, root)
-    start, end = _clock_range(h)
-    step = -(-(end - start) // HEARTBEAT_BATCHES)
-    return LiveFeedJob(spark, h.tables, _fresh_store(spark, name), start, end, step, with_lookups=with_lookups)
-
-
-def live_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Run the source live over the recorded listings: each heartbeat lists,
-    admits, commits and keeps serving; one row per committed tick."""
-    job = _live_job(spark, root, "live")
-    job.run()
-    return typed(job.served(), [("feed_id", "bigint"), ("tick_ms", "bigint"), ("version_ms", "bigint"),
-                                ("is_new", "boolean"), ("n_records", "bigint")])
-
-
-def streaming_arrival_report(spark: SparkSession, root: str) -> DataFrame:
-    """The per-tick arrival report produced by the live run, one row per
-    committed tick (idle and failed ticks included)."""
-    job = _live_job(spark, root, "live-arrivals")
-    job.run()
-    return arrival_rows(job.store.ticks(), job.store.ledger(), job.store.snapshots())
-
-
-def restart_recovery(spark: SparkSession, root: str) -> DataFrame:
-    """Stop the live job after a given tick, restart it from its checkpoint,
-    crash it once between writing a snapshot and committing it, restart
-    again; the final ledger equals an uninterrupted run."""
-    job = _live_job(spark, root, "restart")
-    job.run(stop_at_ms=RESTART_AT_MS)
-    job.crash_after_snapshot_at = job.clock_of(0) + job.step_ms
-    try:
-        job.run()
-    except SimulatedCrash:
-        pass
-    job.run()
-    return typed(job.store.ledger(), [("feed_id", "bigint"), ("version_ms", "bigint"), ("entry_id", "bigint"),
-                                      ("path", "string"), ("is_dir", "boolean"), ("size", "bigint"),
-                                      ("mtime_ms", "bigint")])
-
-
 def snapshot_store_upsert(spark: SparkSession, root: str, cutoff_ms: int = UPSERT_CUTOFF_MS) -> DataFrame:
     """Replay into one store twice, first over the listings before a cutoff
     and then over all; the second run replaces recomputed versions, and
@@ -86,33 +35,8 @@ def snapshot_store_upsert(spark: SparkSession, root: str, cutoff_ms: int = UPSER
                                      ("file_path", "string"), ("record_no", "bigint"), ("value", "string")])
 
 
-_LOOKUP_RUNS: dict[tuple[int, str], LiveFeedJob] = {}
-
-
-def _lookup_run(spark: SparkSession, root: str) -> LiveFeedJob:
-    key = (id(spark.sparkContext._jsc), root)
-    job = _LOOKUP_RUNS.get(key)
-    if job is None:
-        job = _live_job(spark, root, "live-lookups", with_lookups=True)
-        job.run()
-        _LOOKUP_RUNS[key] = job
-    return job
-
-
-def streaming_enrich_lookups(spark: SparkSession, root: str) -> DataFrame:
-    """Lookups enriched as they stream in, each with the version in force at
-    its tick; early lookups wait for their tick, late ones are resolved
-    when they arrive, resent ones appear once."""
-    return typed(_lookup_run(spark, root).enriched(), ENRICH_COLS)
-
-
-def streaming_match_rate(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed and day, the share of streamed lookups matched by the
-    snapshot in force; late lookups update their event day."""
-    e = _lookup_run(spark, root).enriched()
-    per_lookup = e.groupBy("lookup_id", "feed_id", "day").agg(
-        F.max("matched").alias("matched"), F.first("lookup_key", ignorenulls=True).alias("lookup_key"),
-        F.max(F.col("lookup_key").isNull()).alias("_null"))
-    g = per_lookup.select("feed_id", "day", F.when(F.col("_null"), F.lit(None)).otherwise(
-        F.lit("k")).alias("lookup_key"), "matched", F.lit(1).alias("n"))
-    return match_rate(g)
+def live_match_rate(answers: DataFrame) -> DataFrame:
+    """Per feed and day, the share of a live run's lookups that found their key."""
+    per_lookup = answers.groupBy("lookup_id", "feed_id", "day").agg(
+        F.max("matched").alias("matched"), F.max(F.col("lookup_key").isNull()).alias("_null"))
+    return match_rate(per_lookup.select("feed_id", "day", F.when(~F.col("_null"), "k").alias("lookup_key"), "matched", F.lit(1).alias("n")))

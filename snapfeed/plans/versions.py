@@ -14,6 +14,7 @@ from snapfeed.plans.common import history, typed
 from snapfeed.retention import RetainedStore
 from snapfeed.session import work_dir
 from snapfeed.sources.reader import read_records
+from snapfeed.store import SnapshotStore
 
 
 def version_timeline(spark: SparkSession, root: str) -> DataFrame:
@@ -174,6 +175,23 @@ def resume_and_catch_up(spark: SparkSession, root: str) -> DataFrame:
                        ("version_ms", "bigint"), ("n_admitted", "bigint")])
 
 
+def correct_history(before, after, store: SnapshotStore) -> DataFrame:
+    """Correct a stored history for listings that were run again, and return the
+    entries judged otherwise now.
+
+    ``before`` is the history as logged, ``after`` the one over the listings that
+    count now. Only versions and ticks that differ are written again; a repeated
+    correction changes nothing.
+    """
+    before.commit_replay(store)
+    after.commit_replay(store)
+    old = before.judged.select("entry_id", F.col("status").alias("old_status"), F.col("tick_ms").alias("old_tick_ms"))
+    changed = after.judged.select("entry_id", "feed_id", "status", "tick_ms").join(old, "entry_id").where(
+        ~F.col("status").eqNullSafe(F.col("old_status")) | ~F.col("tick_ms").eqNullSafe(F.col("old_tick_ms")))
+    return typed(changed, [("entry_id", "bigint"), ("feed_id", "bigint"), ("old_status", "string"), ("old_tick_ms", "bigint"),
+                           ("status", "string"), ("tick_ms", "bigint")])
+
+
 def feed_freshness(spark: SparkSession, root: str) -> DataFrame:
     """Per feed: age of the served snapshot at the last tick and how often
     versions arrived (lower median gap between consecutive versions)."""

@@ -1,155 +1,130 @@
-"""Live mode: the snapshot source driven tick by tick by Structured Streaming.
-
-A ``rate-micro-batch`` stream is the heartbeat: micro-batch ``b`` advances
-the clock to ``start + (b + 1) * step`` and, inside ``foreachBatch``,
-
-1. takes the listing attempts that ran by the clock (a directory listing
-   at each of them shows the entries visible by then),
-2. replays admission, versions and records over them with the same
-   operators as batch mode, and
-3. merges the result into the snapshot store: new or changed versions'
-   records, then their ledger rows, then the tick table as the commit
-   marker.
-
-The streaming checkpoint records which heartbeat batches completed; the
-store records which ticks were committed. After a stop or a crash the
-query restarts from its checkpoint, the heartbeat continues with the next
-batch id, and the store's upsert-by-version makes a redone batch commit
-nothing twice. Lookups arriving on the same clock are resolved against
-the committed ticks; a lookup whose tick is not committed yet waits.
+"""Live mode: listings and lookups arrive as streams, snapshots are served tick by tick.
+
+Each micro-batch brings the listing runs, and perhaps the lookups, that came in
+since the last one. Inside ``foreachBatch`` the job
+
+1. adds them to what arrived before,
+2. judges entries and versions with the same operators as batch mode,
+3. merges the result into the snapshot store: only files of new or changed
+   versions are decoded, and a tick counts once its commit is complete, and
+4. answers the lookups whose tick is committed. A lookup before that waits. If a
+   tick is run again later and changes the version, its lookups are answered anew.
+
+The streaming checkpoint records which batches completed. After a stop or a crash
+the query goes on from there; the store's upsert by version makes a redone batch
+commit nothing twice.
 """
 
 from __future__ import annotations
 
-import threading
-import time
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from snapfeed.functions.timegrid import ts_micros, utc_day_of_ts
+from snapfeed.batches import BatchTable
+from snapfeed.functions.timegrid import utc_day_of_ts
 from snapfeed.plans.history import FeedHistory
+from snapfeed.plans.lookups import resolve_lookups
 from snapfeed.sources.tables import Tables
 from snapfeed.store import SnapshotStore
 
-ENRICHED = T.StructType([
-    T.StructField("lookup_id", T.LongType()), T.StructField("feed_id", T.LongType()),
-    T.StructField("tick_ms", T.LongType()), T.StructField("version_ms", T.LongType()),
-    T.StructField("lookup_key", T.StringType()), T.StructField("record", T.StringType()),
-    T.StructField("matched", T.BooleanType()), T.StructField("day", T.DateType()),
-    T.StructField("batch_id", T.LongType()),
-])
+LISTINGS = "feed_id long, tick_ms long, run_ms long, ok boolean"
+LOOKUPS = "lookup_id long, feed_id long, lookup_key string, event_ts timestamp"
+ENRICHED = ("lookup_id long, feed_id long, tick_ms long, version_ms long, lookup_key string, record string, matched boolean, "
+            "day date, batch_id long")
+_LAST_BATCH = 1 << 40  # answers given when the streams have ended
 
 
 class SimulatedCrash(RuntimeError):
     """Raised where a job was told to crash."""
 
 
+class _Stopped(RuntimeError):
+    """Raised where a job was told to stop."""
+
+
 class LiveFeedJob:
-    """Runs feeds live against a store, one heartbeat batch per clock step."""
-
-    def __init__(self, spark: SparkSession, tables: Tables, store: SnapshotStore,
-                 start_ms: int, end_ms: int, step_ms: int, with_lookups: bool = False):
-        self.spark = spark
-        self.tables = tables
-        self.store = store
-        self.start_ms = start_ms
-        self.end_ms = end_ms
-        self.step_ms = step_ms
-        self.with_lookups = with_lookups
-        self.checkpoint_location = store.root + "/_heartbeat"
-        self.crash_after_snapshot_at: int | None = None
+    """Runs feeds live against a store.
+
+    ``listings`` is a stream of listing runs (``feed_id``, ``tick_ms``, ``run_ms``,
+    ``ok``), ``lookups`` one of facts to answer. ``tables`` gives the feeds' settings
+    and what their folders hold.
+    """
+
+    def __init__(self, spark: SparkSession, tables: Tables, store: SnapshotStore, listings: DataFrame, lookups: DataFrame | None = None):
+        self.spark, self.tables, self.store, self.lookups = spark, tables, store, lookups
+        arrivals = listings.select("feed_id", "tick_ms", "run_ms", "ok")
+        if lookups is not None:
+            arrivals = arrivals.unionByName(lookups.select("lookup_id", "feed_id", "lookup_key", "event_ts"), allowMissingColumns=True)
+        self.arrivals = arrivals
+        self.listed = BatchTable(spark, f"{store.root}/_listings", LISTINGS)
+        self.asked = BatchTable(spark, f"{store.root}/_lookups", LOOKUPS)
+        self.answered = BatchTable(spark, f"{store.root}/_enriched", ENRICHED)
+        self.crash_next = False
         self._stop_at: int | None = None
-        self._done = threading.Event()
-        self._error: BaseException | None = None
 
-    # -- one heartbeat -------------------------------------------------------
-    def clock_of(self, batch_id: int) -> int:
-        return min(self.start_ms + (batch_id + 1) * self.step_ms, self.end_ms)
-
-    def process(self, clock_ms: int, batch_id: int) -> None:
-        attempts = self.tables.listing_attempts.where(F.col("run_ms") <= F.lit(clock_ms))
-        h = FeedHistory(self.tables.with_table("listing_attempts", attempts))
-        crash = self.crash_after_snapshot_at is not None and clock_ms >= self.crash_after_snapshot_at
+    def history(self) -> FeedHistory:
+        """The history over all listings that arrived."""
+        return FeedHistory(self.tables.with_table("listing_attempts", self.listed.read()))
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._stop_at is not None:
+            seen = self.listed.read().agg(F.max("run_ms")).first()[0]
+            if seen is not None and seen >= self._stop_at:
+                raise _Stopped("the job was told to stop here")
+        self.listed.write(batch_id, batch.where("tick_ms is not null").select("feed_id", "tick_ms", "run_ms", "ok"))
+        h = self.history()
+        crash, self.crash_next = self.crash_next, False
         h.commit_replay(self.store, crash_before_marker=crash)
         if crash:
-            self.crash_after_snapshot_at = None
-            raise SimulatedCrash(f"stopped after writing snapshots at clock {clock_ms}")
-        if self.with_lookups:
-            self._resolve_lookups(clock_ms, batch_id, final=clock_ms >= self.end_ms)
-
-    def _resolve_lookups(self, clock_ms: int, batch_id: int, final: bool) -> None:
-        """Enrich lookups received by the clock whose tick is committed.
-
-        Lookups already written are skipped by lookup id, so a redone batch
-        and resent lookups produce each lookup's rows once. At the end of
-        the input, lookups after the last listed tick take the version in
-        force there (nothing can be admitted without a listing), and lookups
-        received after the last listing run are drained.
-        """
-        out_path = self.store.root + "/_enriched"
-        h = FeedHistory(self.tables.with_table(
-            "listing_attempts", self.tables.listing_attempts.where(F.col("run_ms") <= F.lit(clock_ms))))
-        from snapfeed.plans.lookups import resolve_lookups
-        lk = self.tables.lookups
-        if not final:
-            lk = lk.where(ts_micros("received_ts") <= F.lit(clock_ms) * 1000)
-        done = self.store._read("_enriched", ENRICHED).select("lookup_id").distinct()
-        lk = lk.join(done, "lookup_id", "left_anti")
-        res = resolve_lookups(h, lk)
-        committed = self.store.ticks().groupBy("feed_id").agg(F.max("tick_ms").alias("_last_tick"))
-        res = res.join(committed, "feed_id", "left")
-        if not final:
-            res = res.where(F.col("tick_ms") <= F.col("_last_tick"))
-        snap = self.store.snapshots().join(
-            h.settings.select("feed_id", "payload_format", "field_sep"), "feed_id")
-        sep = F.when(F.col("payload_format") == "keyvalue", F.lit("\t")).otherwise(F.col("field_sep"))
-        keyed = snap.withColumn("_sep", sep).select(
-            "feed_id", "version_ms", F.expr("substring_index(value, _sep, 1)").alias("lookup_key"),
-            F.col("value").alias("record"))
-        rows = res.join(keyed, ["feed_id", "version_ms", "lookup_key"], "left").select(
-            "lookup_id", "feed_id", "tick_ms", "version_ms", "lookup_key", "record",
-            F.col("record").isNotNull().alias("matched"), utc_day_of_ts("event_ts").alias("day"),
-            F.lit(batch_id).cast("bigint").alias("batch_id"))
-        rows.write.mode("append").parquet(out_path)
-
-    # -- driving the stream --------------------------------------------------
-    def _foreach(self, batch_df: DataFrame, batch_id: int) -> None:
-        clock = self.clock_of(batch_id)
-        try:
-            self.process(clock, batch_id)
-        except BaseException as exc:
-            self._error = exc
-            self._done.set()
-            raise
-        if (self._stop_at is not None and clock >= self._stop_at) or clock >= self.end_ms:
-            self._done.set()
-
-    def run(self, stop_at_ms: int | None = None, timeout_s: float | None = None) -> None:
-        """Run (or resume) until the clock passes ``stop_at_ms`` or the end.
-
-        Raises TimeoutError if ``timeout_s`` is given and passes first.
+            raise SimulatedCrash(f"stopped after writing the snapshots of batch {batch_id}")
+        if self.lookups is not None:
+            self.asked.write(batch_id, batch.where("lookup_id is not null").select("lookup_id", "feed_id", "lookup_key", "event_ts"))
+            self._answer(h, batch_id)
+
+    def _answer(self, h: FeedHistory, batch_id: int, ended: bool = False) -> None:
+        """Answer lookups that have no answer yet, or one from another version.
+
+        Until the streams have ended, those after the last committed tick wait.
         """
+        now = resolve_lookups(h, self.asked.read())
+        if not ended:
+            committed = self.store.ticks().groupBy("feed_id").agg(F.max("tick_ms").alias("_last_tick"))
+            now = now.join(committed, "feed_id").where(F.col("tick_ms") <= F.col("_last_tick"))
+        given = self._latest().select("lookup_id", F.col("version_ms").alias("_given")).distinct()
+        due = now.join(given, "lookup_id", "left").where(F.col("_given").isNull() | (F.col("_given") != F.col("version_ms")))
+        keyed = h.keyed(self.store.snapshots()).select("feed_id", "version_ms", F.col("key").alias("lookup_key"), F.col("value").alias("record"))
+        self.answered.write(batch_id, due.join(keyed, ["feed_id", "version_ms", "lookup_key"], "left").select(
+            "lookup_id", "feed_id", "tick_ms", "version_ms", "lookup_key", "record", F.col("record").isNotNull().alias("matched"),
+            utc_day_of_ts("event_ts").alias("day"), F.lit(batch_id).cast("long").alias("batch_id")))
+
+    def _latest(self) -> DataFrame:
+        """The rows of each lookup's last answer."""
+        last = F.max("batch_id").over(Window.partitionBy("lookup_id"))
+        return self.answered.read().withColumn("_last", last).where(F.col("batch_id") == F.col("_last")).drop("_last")
+
+    def run(self, stop_at_ms: int | None = None) -> None:
+        """Run, or go on, until the streams end or a listing of ``stop_at_ms`` was processed."""
         self._stop_at = stop_at_ms
-        self._done.clear()
-        self._error = None
-        heartbeat = (self.spark.readStream.format("rate-micro-batch")
-                     .option("rowsPerBatch", 1).option("numPartitions", 1).load())
-        query = (heartbeat.writeStream.foreachBatch(self._foreach)
-                 .option("checkpointLocation", self.checkpoint_location)
-                 .trigger(processingTime="0 seconds").start())
+        failure: list[BaseException] = []
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            try:
+                self._process(batch.persist(), batch_id)
+            except BaseException as error:
+                failure.append(error)
+                raise
+            finally:
+                batch.unpersist()
+
+        query = (self.arrivals.writeStream.foreachBatch(process).option("checkpointLocation", f"{self.store.root}/_checkpoint")
+                 .trigger(availableNow=True).start())
         try:
-            deadline = None if timeout_s is None else time.monotonic() + timeout_s
-            while not (finished := self._done.wait(1)) and query.isActive:
-                if deadline is not None and time.monotonic() > deadline:
-                    break
-        finally:
-            query.stop()
-        if self._error is not None:
-            raise self._error
-        if not finished:
-            raise query.exception() or TimeoutError("the stream ended before the history was complete")
+            query.awaitTermination()
+        except Exception as error:
+            if not (failure and isinstance(failure[0], _Stopped)):
+                raise (failure[0] if failure else error) from error
+        if stop_at_ms is None and self.lookups is not None:
+            self._answer(self.history(), _LAST_BATCH, ended=True)
 
     # -- results -------------------------------------------------------------
     def served(self) -> DataFrame:
@@ -160,7 +135,5 @@ class LiveFeedJob:
             "is_new", F.col("tick_ms") == F.col("version_ms"))
 
     def enriched(self) -> DataFrame:
-        rows = self.store._read("_enriched", ENRICHED)
-        # A redone heartbeat may rewrite a lookup: keep its first batch.
-        first = rows.groupBy("lookup_id").agg(F.min("batch_id").alias("batch_id"))
-        return rows.join(first, ["lookup_id", "batch_id"])
+        """Each lookup's rows, answered once."""
+        return self._latest()

@@ -1,23 +1,11 @@
-"""Live runs equal the replay, including after a stop and a crash."""
+"""Repeated runs into one store leave what a single run leaves."""
 
 from pyspark.sql import functions as F
 
-from snapfeed.plans import live, versions
+from snapfeed.plans import live
 from snapfeed.plans.common import history
 
 
-def test_live_equals_replay_and_restart(spark, data_dir):
-    root = f"{data_dir}/sf0.001"
-    served = {(r.feed_id, r.tick_ms): (r.version_ms, r.is_new)
-              for r in live.live_snapshot_stream(spark, root).collect()}
-    timeline = {(r.feed_id, r.tick_ms): (r.version_ms, r.is_new)
-                for r in versions.version_timeline(spark, root).collect()}
-    assert served == timeline
-    ledger = sorted(tuple(r) for r in live.restart_recovery(spark, root).collect())
-    replay = sorted(tuple(r) for r in versions.replay_feed_history(spark, root).collect())
-    assert ledger == replay
-
-
 def test_upsert_store_equals_snapshots(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     got = sorted(tuple(r) for r in live.snapshot_store_upsert(spark, root).collect())
