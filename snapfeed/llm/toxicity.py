@@ -214,8 +214,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned: Column, id_col:
     rows = id_and_text(docs, id_col, text_col, F.coalesce(learned, F.lit(False)).alias("learned"))
     marks = (labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).cast("long").alias("id"))
              .agg(F.max(F.col(label_col).cast("int")).alias("label")))
-    lessons = rows.where("learned AND text IS NOT NULL").join(marks, "id").select("text", "label")
-    model = character_model(lessons)
+    texts = rows.where("learned AND text IS NOT NULL")
+    model = character_model(texts)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict = {}
@@ -226,13 +226,16 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learned: Column, id_col:
                 yield pa.RecordBatch.from_pydict({"label": batch.column("label").slice(at, len(texts)),
                                                   "feature": pa.ListArray.from_arrays(ends, pa.array(feature, pa.int32()))})
 
-    many = dict(lessons.groupBy("label").count().collect())
+    # Only ids meet their labels here; texts are fetched for the sample alone.
+    many = dict(texts.select("id").join(marks, "id").groupBy("label").count().collect())
     no, yes = many.get(0, 0), many.get(1, 0)
     weights, offset = np.zeros(FEATURES, np.float32), 30.0 if yes else -30.0
     if no and yes:
         share = np.minimum(1, sample / 2 / np.array([no, yes]))
-        drawn = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < F.when(F.col("label") == 1, float(share[1] * 1e6)).otherwise(float(share[0] * 1e6))
-        known = lessons.where(drawn).mapInArrow(describe, "label int, feature array<int>").toArrow()
+        drawn = F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < F.when(F.col("label") == 1, float(share[1] * 1e6)).otherwise(float(share[0] * 1e6))
+        chosen = texts.select("id").join(marks.where(drawn), "id").distinct()  # about ``sample`` rows
+        lessons = texts.join(F.broadcast(chosen), "id").select("text", "label")
+        known = lessons.mapInArrow(describe, "label int, feature array<int>").toArrow()
         label = known["label"].to_numpy()
         size = np.concatenate([np.diff(x.offsets.to_numpy()) for x in known["feature"].chunks])
         feature = np.concatenate([x.flatten().to_numpy() for x in known["feature"].chunks])
