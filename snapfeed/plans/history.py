@@ -125,7 +125,7 @@ class FeedHistory:
         """Records of every version, persisted once per version in the store.
 
         The first use commits the replay into the store (snapshots, then
-        ledger, then the tick table as the commit marker); later uses and
+        ledger and tick table, and last the commit's own row); later uses and
         reruns find nothing changed and read the stored rows back.
         """
         self.commit_replay(self.store)
