@@ -8,13 +8,18 @@ short document.
 2. The sketches' values form inverted lists. Which of them a document needs
    depends on how rare they are: two sketches that overlap enough must share
    one of each side's rarest values, so common passages cause no pairs.
-3. In each list every document is compared with one central document, the
-   one whose values are the most common. That joins large groups of copies
-   with one comparison for each member.
+3. Each list has a central document, the one whose values are the most
+   common. Every document is compared with the centre that it shares the most
+   lists with. That joins large groups of copies with one comparison for each
+   member.
 4. The documents of a list that are still in different components are then
    compared with each other, where sizes and places in the lists allow a
    link at all.
-5. The union of two sketches estimates the similarity; pairs near or above
+5. Where many documents of a list are still apart, as with letters from one
+   form, step 4 would compare nearly all of them. Their lists are made again
+   from whole sets, in which letters whose own words keep them from being
+   alike share none of the values they need.
+6. The union of two sketches estimates the similarity; pairs near or above
    the threshold are confirmed on full sets.
 
 No link above the threshold is dropped on purpose: up to k values a sketch
@@ -27,7 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from snapfeed.llm.components import components
@@ -37,6 +42,8 @@ from snapfeed.llm.words import mix, slices, windows, words_of
 from snapfeed.session import ensure_checkpoint_dir, ship_package
 
 SKETCH = 256  # values that a sketch keeps
+_WHOLE = 1 << 40  # a sketch size that no set reaches
+_FEW = 32  # documents apart from a list's largest component that sketches alone may compare
 _HELD_BYTES = 16_000_000  # sketches that a task holds before it sends them
 
 
@@ -135,8 +142,8 @@ def _representatives(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _rare_values(docs: DataFrame, width: int, threshold: float, sketch: int) -> DataFrame:
     """The inverted lists: the rare values that each representative needs.
 
-    ``place`` counts the document's rarer values, ``before`` holds those that
-    have lists too, ``common`` tells how common its values are on average.
+    ``place`` counts the document's rarer values, ``common`` tells how common
+    its values are on average.
     """
     parts = part_count(docs)
     packed = _sketches(docs, width, sketch, parts)
@@ -155,16 +162,68 @@ def _rare_values(docs: DataFrame, width: int, threshold: float, sketch: int) ->
         place = np.arange(len(values)) - np.repeat(np.cumsum(kept) - kept, kept)
         common = np.bincount(owner, found) / kept
         need = (place <= (kept - _least_overlap(size, threshold, sketch))[owner]) & (found > 1)
-        own, value = owner[need], values[need].view(np.int64)
-        begin = np.searchsorted(own, own)
-        many = np.arange(len(own)) - begin
-        ends = np.r_[0, np.cumsum(many)]
-        earlier = value[np.arange(ends[-1]) - np.repeat(ends[:-1] - begin, many)]
-        return pa.table({"value": value, "id": ids[own], "size": size[own], "place": place[need], "common": common[own],
-                         "before": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(earlier))})
+        own = owner[need]
+        return pa.table({"value": values[need].view(np.int64), "id": ids[own], "size": size[own], "place": place[need],
+                         "common": common[own]})
 
     return finish(packed, ask(packed, questions, sum_answers), lists,
-                  "value long, id long, size long, place long, common double, before array<long>")
+                  "value long, id long, size long, place long, common double")
+
+
+def _close(threshold: float) -> Column:
+    """Whether the sizes of ``x`` and ``y`` allow a link."""
+    return F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - 1e-6
+
+
+def _to_centres(lists: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of a central document and one that shares the most lists with it."""
+    centres = lists.groupBy("value").agg(F.max(F.struct("common", (-F.col("id")).alias("id"), "size")).alias("c"))
+    centres = centres.select("value", (-F.col("c.id")).alias("id"), F.col("c.size").alias("size"))
+    return (lists.alias("x").join(centres.alias("y"), "value").where(_close(threshold) & (F.col("x.id") != F.col("y.id")))
+            .groupBy(F.col("x.id").alias("b"), F.col("y.id").alias("a")).count()
+            .groupBy("b").agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b"))
+
+
+def _apart(lists: DataFrame, groups: DataFrame) -> DataFrame:
+    """Lists that hold several components, with each entry's ``component``, the
+    list's largest one (``main``) and the number of entries outside it (``others``)."""
+    joined = lists.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")).checkpoint()
+    main = (joined.groupBy("value", "component").count().groupBy("value")
+            .agg(F.max(F.struct("count", "component")).alias("m"), F.sum("count").alias("n")).where("n > m.count")
+            .select("value", F.col("m.component").alias("main"), (F.col("n") - F.col("m.count")).alias("others")))
+    return joined.join(main, "value")
+
+
+def _across(members: DataFrame, threshold: float, sketch: int) -> DataFrame:
+    """Pairs ``a``, ``b`` in different components of a list that may be linked.
+
+    Two sketches of a linked pair share a part ``p`` of the larger set's values,
+    less four standard deviations where they are samples. Values rarer than
+    the first shared one are not shared.
+    """
+    larger = F.greatest("x.size", "y.size")
+    p = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) / larger
+    kept = F.least(F.lit(sketch), larger)
+    shared = kept * p - F.when(larger > sketch, 4 * F.sqrt(kept * p * F.greatest(1 - p, F.lit(0)))).otherwise(0) - 1e-6
+    possible = F.least(*(F.least(F.lit(sketch), F.col(f"{x}.size")) - F.col(f"{x}.place") for x in "xy")) >= shared
+    return (members.where("component <> main").alias("x")
+            .join(members.alias("y"), (F.col("x.value") == F.col("y.value")) & _close(threshold) & possible
+                  & (F.col("x.component") != F.col("y.component"))
+                  & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
+def candidates(docs: DataFrame, lists: DataFrame, groups: DataFrame, width: int, threshold: float, sketch: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of documents that may link two of the ``groups``.
+
+    Lists with few documents apart are compared as they are. The documents of
+    all other lists get new lists from their whole sets first.
+    """
+    members = _apart(lists, groups).checkpoint()
+    few = _across(members.where(F.col("others") <= _FEW), threshold, sketch)
+    crowd = members.where(F.col("others") > _FEW).select("id").distinct()
+    whole = _rare_values(docs.join(crowd, "id", "left_semi"), width, threshold, _WHOLE)
+    return few.unionByName(_across(_apart(whole, groups), threshold, _WHOLE)).distinct()
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, threshold: float, sketch: int = SKETCH) -> DataFrame:
@@ -214,35 +273,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     copies = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
 
     lists = _rare_values(docs, width, threshold, sketch).checkpoint()
-    close = F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - 1e-6
-    centres = lists.groupBy("value").agg(F.max(F.struct("common", (-F.col("id")).alias("id"), "size")).alias("c"))
-    centres = centres.select("value", (-F.col("c.id")).alias("id"), F.col("c.size").alias("size"))
-    star = (lists.alias("x").join(centres.alias("y"), "value").where(close & (F.col("x.id") != F.col("y.id")))
-            .select(F.col("y.id").alias("a"), F.col("x.id").alias("b")).distinct())
-    links = confirmed(star, docs, width, threshold, sketch).checkpoint()
-
+    links = confirmed(_to_centres(lists, threshold), docs, width, threshold, sketch).checkpoint()
     # What is left are links between the components found so far.
-    joined = (lists.join(components(links), "id", "left")
-              .withColumn("component", F.coalesce("component", "id")).checkpoint())
-    main = (joined.groupBy("value", "component").count().groupBy("value")
-            .agg(F.max(F.struct("count", "component")).alias("m"), F.count("*").alias("n")).where("n > 1")
-            .select("value", F.col("m.component").alias("main")))
-    members = joined.join(main, "value")
-    # Two sketches of a linked pair share a part ``p`` of the larger set's values,
-    # less four standard deviations where they are samples. Values rarer than
-    # the first shared one are not shared.
-    larger = F.greatest("x.size", "y.size")
-    p = threshold / (1 + threshold) * (F.col("x.size") + F.col("y.size")) / larger
-    kept = F.least(F.lit(sketch), larger)
-    shared = kept * p - F.when(larger > sketch, 4 * F.sqrt(kept * p * F.greatest(1 - p, F.lit(0)))).otherwise(0) - 1e-6
-    possible = F.least(*(F.least(F.lit(sketch), F.col(f"{x}.size")) - F.col(f"{x}.place") for x in "xy")) >= shared
-    across = (members.where("component <> main").alias("x")
-              .join(members.alias("y"), (F.col("x.value") == F.col("y.value")) & close & possible
-                    & (F.col("x.component") != F.col("y.component"))
-                    & ~F.arrays_overlap("x.before", "y.before")  # each pair in its first common list only
-                    & ((F.col("y.component") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))))
-              .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
-    more = confirmed(across, docs, width, threshold, sketch)
+    more = confirmed(candidates(docs, lists, components(links), width, threshold, sketch), docs, width, threshold, sketch)
 
     groups = components(links.unionByName(more))
     first = F.coalesce("component", "first", "id")
