@@ -1,8 +1,9 @@
 """Replace personal data and secrets by keyed surrogates.
 
 Entities are found by patterns. Each gets one surrogate for the whole corpus,
-so texts that named the same person or number still do. A surrogate has the
-type, script, case and layout of the original, and names keep their gender.
+so texts that named the same person or number still do. Names are found by a
+title or a usual given name before them; where a text has named a person, each
+later mention of one of these names is replaced too. A surrogate has the type, script, case and layout of the original, and names keep their gender.
 It depends on a secret key. Surrogates that meet another surrogate or an
 original are drawn again, and grow longer with that, until all are distinct. Everything is DataFrame
 operations.
@@ -10,6 +11,8 @@ operations.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,20 +23,40 @@ MALE = ["Mr", "Mister", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Госпо
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Mlle", "Señora", "Sra", "Госпожа", "госпожа"]
 EITHER = ["Dr", "Prof"]
 
+# Usual given names, which announce a family name without a title.
+GIVEN_MALE = """
+    James John Robert Michael William David Richard Thomas Charles Daniel Matthew Peter Paul George Henry Edward Hans Karl
+    Klaus Stefan Jürgen Wolfgang Pierre Jean Jacques Luc Juan José Carlos Luis Miguel Javier Pedro
+    Иван Сергей Алексей Дмитрий Михаил Николай Андрей Владимир Пётр""".split()
+GIVEN_FEMALE = """
+    Mary Patricia Jennifer Linda Elizabeth Barbara Susan Jessica Sarah Karen Emily Emma Alice Jane Anna Maria Laura Julia
+    Ursula Monika Sabine Petra Claire Sophie Camille María Carmen Lucía Isabel Elena Ana Sofía
+    Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина""".split()
+
 _TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(MALE + FEMALE + EITHER)})\.? "
-_NAME = r"\p{Lu}\p{Ll}+(?:-\p{Lu}\p{Ll}+)?"
-_KEYWORD = r"(?i:password|passwd|secret|token|api_?key)[ ]?[=:][ ]?[\"']?"
+_WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++"
+_NAME = rf"{_WORD}(?:-{_WORD})?"
+_GIVEN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(GIVEN_MALE + GIVEN_FEMALE)}) "
+_KEYWORD = r"(?i:password|passwd|secret|token|api[_ -]?key)[ ]?[=:][ ]?[\"']?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
     "ip": r"(?<![0-9A-Za-z.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![0-9A-Za-z]|\.[0-9])",
-    "phone": r"\+[0-9][0-9 ().-]{6,18}[0-9](?![0-9])|(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
+    "phone": "|".join([
+        r"\+[0-9][0-9 ().-]{6,18}[0-9](?![0-9])", r"(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
+        # 434-555-2368, 434.555.2368; 030 12345678, 06 12 34 56 78, but no dates; 8 (495) 123-45-67
+        r"(?<![0-9A-Za-z.,-])[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}(?![0-9A-Za-z-]|\.[0-9])",
+        r"(?<![0-9A-Za-z.,/-])(?![0-9]{2}[ /-][0-9]{2}[ /-][0-9]{4})0[0-9]{1,4}[ /-][0-9](?:[ -]?[0-9]){6,8}(?![0-9A-Za-z]|[.,-][0-9])",
+        r"(?<![0-9A-Za-z])8 ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{2}-[0-9]{2}(?![0-9])"]),
+    "iban": r"(?<![0-9A-Za-z])(?=(?:[A-Z ]*[0-9]){10})[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "number": r"(?<![0-9A-Za-z.,])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "secret": rf"(?<![0-9A-Za-z]){_KEYWORD}[^\s\"']{{6,}}+|(?<![0-9A-Za-z])[0-9a-f]{{32,}}+(?![0-9A-Za-z])",
-    "name": rf"{_TITLE}{_NAME}(?: {_NAME})?",
+    "name": rf"{_TITLE}{_NAME}(?: {_NAME})?|{_GIVEN}{_NAME}",
 }
 _ANY = "|".join(PATTERNS.values())
+# Entities, and words that may mention a name again.
+_ANY_OR_MENTION = rf"{_ANY}|(?<![\p{{L}}\p{{N}}]){_NAME}(?![\p{{L}}\p{{N}}@]| ?[=:])"
 # What a cheap first look needs to find for any pattern to match.
-_HINT = rf"[0-9@]|[=:]|{_TITLE}"
+_HINT = rf"[0-9@]|[=:]|{_TITLE}|{_GIVEN}"
 _SYLLABLES = {"latin": "ba be do fa ga ki la le lo ma mi na no ra ri so".split(), "cyrillic": "ба бе до фа га ки ла ле ло ма ми на но ра ри со".split()}
 _CYRILLIC = "абвгдежзийклмнопрстуфхцчшщъыьэюя"
 _SAME_LENGTH = 3  # redraws before surrogates other than names grow
@@ -42,7 +65,7 @@ _SAME_LENGTH = 3  # redraws before surrogates other than names grow
 def _kind(entity: Column) -> Column:
     """The first pattern that matches the whole entity."""
     kind = F.lit("secret")
-    for name in ("name", "number", "phone", "ip", "email"):
+    for name in ("name", "number", "phone", "iban", "ip", "email"):
         kind = F.when(entity.rlike(rf"^(?:{PATTERNS[name]})$"), name).otherwise(kind)
     return kind
 
@@ -56,13 +79,13 @@ def _nibble(digest: Column, at: Column) -> Column:
 def _same_layout(entity: Column, digest: Column, spaced: bool = False) -> Column:
     """Other digits and letters in the same places; signs stay.
 
-    In ``spaced`` numbers digits depend on their number among the digits, so
+    In ``spaced`` numbers a sign depends on its place among digits and letters, so
     that a number keeps one surrogate however it is spaced. Letters of scripts
     other than Latin and Cyrillic become Latin ones.
     """
     def other(char: Column, i: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), "[^0-9]", "")) if spaced else i + 1
-        letter = F.chr(97 + _nibble(digest, i + 1) % 26)
+        before = F.length(F.regexp_replace(F.substr(entity, F.lit(1), i + 1), "[^0-9A-Za-z]", "")) if spaced else i + 1
+        letter = F.chr(97 + _nibble(digest, before) % 26)
         cyrillic = F.substr(F.lit(_CYRILLIC), _nibble(digest, i + 1) % 32 + 1, F.lit(1))
         letter = F.when(char.rlike(r"\p{IsCyrillic}"), cyrillic).otherwise(letter)
         return (F.when(char.rlike("[0-9]"), (_nibble(digest, before) % 10).cast("string"))
@@ -102,7 +125,8 @@ def _surrogate(kind: Column, entity: Column, digest: Column, gender: Column, att
 
 def _identity(kind: Column, entity: Column) -> Column:
     """What stays the same however an entity is written."""
-    return (F.when(kind.isin("phone", "number"), F.regexp_replace(entity, "[^0-9]", "")).when(kind == "email", F.lower(entity))
+    return (F.when(kind.isin("phone", "number"), F.regexp_replace(entity, "[^0-9]", ""))
+            .when(kind == "iban", F.regexp_replace(entity, " ", "")).when(kind == "email", F.lower(entity))
             .when(kind == "secret", F.regexp_replace(entity, rf"^{_KEYWORD}", "")).otherwise(entity))
 
 
@@ -137,13 +161,13 @@ def draw_surrogates(entities: DataFrame, key: str) -> DataFrame:
 
 
 def _parts(found: Column) -> Column:
-    """The parts of a match that are replaced: one entity, or the names after a title."""
+    """The parts of a match that are replaced: one entity, or a person's names."""
     def part(kind: Column, entity: Column, gender: Column) -> Column:
         return F.struct(kind.alias("kind"), entity.alias("entity"), gender.alias("gender"))
     kind, none = _kind(found), F.lit("")
     male, female = (found.rlike(rf"^(?:{'|'.join(x)})\.? ") for x in (MALE, FEMALE))
-    gender = F.when(male, "male").when(female, "female").otherwise("")
     names = F.split(F.regexp_replace(found, rf"^{_TITLE}", ""), " ")
+    gender = (F.when(male | names[0].isin(GIVEN_MALE), "male").when(female | names[0].isin(GIVEN_FEMALE), "female").otherwise(""))
     return (F.when((kind == "name") & (F.size(names) == 2), F.array(part(F.lit("given"), names[0], gender), part(F.lit("family"), F.get(names, F.lit(1)), none)))
             .when(kind == "name", F.array(part(F.lit("family"), names[0], none))).otherwise(F.array(part(kind, found, none))))
 
@@ -182,18 +206,29 @@ def _replace(docs: DataFrame, key: str) -> DataFrame:
     parts = matches.select("match").distinct().select("match", F.posexplode(_parts(F.col("match"))).alias("place", "part")).select("match", "place", "part.*").checkpoint()
     drawn = draw_surrogates(parts, key)
     title = F.when(_kind(F.col("match")) == "name", F.regexp_extract("match", rf"^({_TITLE})", 1)).otherwise("")
-    replaced = (parts.join(drawn, ["kind", "entity", "gender"]).groupBy("match")
-                .agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("s"))
+    parts = parts.join(drawn, ["kind", "entity", "gender"]).checkpoint()
+    replaced = (parts.groupBy("match").agg(F.array_sort(F.collect_list(F.struct("place", "surrogate"))).alias("s"))
                 .select("match", F.concat(title, F.array_join("s.surrogate", " ")).alias("surrogate")))
-    maps = matches.join(replaced, "match").groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("match", "surrogate"))).alias("map"))
-
-    between = F.split("text", _ANY, -1)
-    put = F.concat(between[0], F.array_join(F.zip_with("found", F.slice(between, 2, F.size("found")), lambda m, rest: F.concat(F.col("map")[m], rest)), ""))
-    changed = with_any.join(maps, "key").select("row", F.size("found").cast("long").alias("n_replaced"), put.alias("text"))
+    # A name may be mentioned again without what announced it.
+    mentions = parts.where(F.col("kind").isin("given", "family")).select("match", F.col("entity").alias("mention"), "surrogate")
+    put_for = (replaced.select("match", F.col("match").alias("span"), "surrogate")
+               .unionByName(mentions.withColumnRenamed("mention", "span")))
+    maps = (matches.join(put_for, "match").groupBy("key", "span").agg(F.min("surrogate").alias("surrogate"))
+            .groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("span", "surrogate"))).alias("map")))
+
+    between = F.split("text", _ANY_OR_MENTION, -1)
+    put = F.concat(between[0], F.array_join(F.zip_with("spans", F.slice(between, 2, F.size("spans")), lambda m, rest: F.concat(F.coalesce(F.col("map")[m], m), rest)), ""))
+    changed = (with_any.join(maps, "key").withColumn("spans", F.regexp_extract_all("text", F.lit(_ANY_OR_MENTION), F.lit(0)))
+               .select("row", F.size(F.filter("spans", lambda m: F.col("map")[m].isNotNull())).cast("long").alias("n_replaced"), put.alias("text")))
     same = docs.where(F.size("found") == 0).select("row", F.lit(0).cast("long").alias("n_replaced"), "text")
     return changed.unionByName(same)
 
 
-def private_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def session_key(spark: SparkSession) -> str:
+    """The secret key in ``spark.snapfeed.surrogates.key``, or a new one that nobody knows."""
+    return spark.conf.get("spark.snapfeed.surrogates.key", None) or secrets.token_hex(32)
+
+
+def private_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with surrogates for personal data and secrets."""
-    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), key)
+    return replace_entities(spark.read.parquet(f"{folder}/documents.parquet"), session_key(spark))

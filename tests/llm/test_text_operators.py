@@ -70,6 +70,18 @@ def test_near_duplicates_on_both_sides_of_the_sketch_size(spark):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got} == {(i, 256 if i % 2 else 320, i - i % 2) for i in range(80)}
 
 
+def test_letters_of_one_form_give_few_candidates(spark, monkeypatch):
+    seen = []
+    confirmed = near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", lambda pairs, *more: seen.append(pairs.count()) or confirmed(pairs, *more))
+    form = [f"w{k}" for k in range(400)]
+    rows = [(i, " ".join(form + [f"own{i}x{k}" for k in range(70)])) for i in range(200)]
+    rows += [(200 + i, " ".join(form + [f"own{i}x{k}" for k in range(60)])) for i in range(3)]  # these are links
+    got = near_duplicates.near_duplicates(texts(spark, rows)).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(i, i % 200) for i in range(203)}
+    assert sum(seen) < 6 * len(rows)
+
+
 def test_repeated_passages_equal_brute_force(spark):
     rows = random_texts(2, 80, ["a", "b"], 70) + [r for r in ODD if r[0]]
     words = {i: WORD.findall(text or "") for i, text in rows}
@@ -132,6 +144,23 @@ def test_surrogates_keep_identity_and_leave_other_text(spark):
     assert {i: got[i].text for i, _ in ODD} == dict(ODD)
 
 
+def test_people_and_numbers_without_a_title_are_replaced(spark):
+    rows = [(1, "Mr Smith came. Later Smith left, and Anna Smith called 434-555-2368. Anna's friends knew."),  # all made up for the test
+            (2, "Dr O'Neill, 434.555.2368"), (3, "O'Neill and Smith stay, as no text before named them"),
+            (4, "DE89370400440532013000 or DE89 3704 0044 0532 0130 00"), (5, "api key: sk_live_abcdef"), (6, "030 12345678; 06 12 34 56 78"),
+            (7, "On 01-02-2020 10 people met in Room 12, and ABOUT 10 MORE CAME LATER")]
+    got = {r.doc_id: r for r in surrogates.replace_entities(texts(spark, rows), "key").collect()}
+    said = re.fullmatch(r"Mr (\w+) came\. Later (\w+) left, and (\w+na) (\w+) called (\d{3}-\d{3}-\d{4})\. (\w+)'s friends knew\.", got[1].text)
+    assert said and said[1] == said[2] == said[4] != "Smith" and said[3] == said[6] != "Anna" and said[5] != "434-555-2368"
+    assert got[1].n_replaced == 5
+    assert "Neill" not in got[2].text and got[2].text.split(", ")[1].replace(".", "-") == said[5]
+    assert [got[i].text for i in (3, 7)] == [rows[2][1], rows[6][1]]
+    one, other = got[4].text.split(" or ")
+    assert one == other.replace(" ", "") != "DE89370400440532013000"
+    assert "sk_live_abcdef" not in got[5].text
+    assert re.fullmatch(r"\d{3} \d{8}; \d\d( \d\d){4}", got[6].text) and "345678" not in got[6].text and "12 34" not in got[6].text
+
+
 def test_many_surrogates_stay_distinct(spark):
     entities = spark.range(3000).selectExpr("'family' AS kind", "concat('Name', id) AS entity", "'' AS gender")
     drawn = surrogates.draw_surrogates(entities, "key")
