@@ -52,7 +52,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Put surrogates in the place of personal data and secrets."""
-    return surrogates.replace_in_place(docs, "corpus").withColumn("n_chars", F.length("text").cast("long"))
+    return surrogates.replace_in_place(docs, surrogates.session_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
