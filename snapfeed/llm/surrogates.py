@@ -33,10 +33,11 @@ GIVEN_FEMALE = """
     Ursula Monika Sabine Petra Claire Sophie Camille María Carmen Lucía Isabel Elena Ana Sofía
     Анна Мария Елена Ольга Татьяна Наталья Ирина Светлана Екатерина""".split()
 
-_TITLE = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(MALE + FEMALE + EITHER)})\.? "
+# Patterns look at the next character first, since most places fail there.
+_TITLE = rf"(?=[\p{{Lu}}г])(?<![\p{{L}}\p{{N}}])(?:{'|'.join(MALE + FEMALE + EITHER)})\.? "
 _WORD = r"(?:\p{Lu}['’])?(?:\p{Lu}\p{Ll}++)++"
 _NAME = rf"{_WORD}(?:-{_WORD})?"
-_GIVEN = rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(GIVEN_MALE + GIVEN_FEMALE)}) "
+_GIVEN = rf"(?=\p{{Lu}})(?<![\p{{L}}\p{{N}}])(?:{'|'.join(GIVEN_MALE + GIVEN_FEMALE)}) "
 _KEYWORD = r"(?i:password|passwd|secret|token|api[_ -]?key)[ ]?[=:][ ]?[\"']?"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+",
@@ -44,10 +45,10 @@ PATTERNS = {
     "phone": "|".join([
         r"\+[0-9][0-9 ().-]{6,18}[0-9](?![0-9])", r"(?<![0-9A-Za-z])\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
         # 434-555-2368, 434.555.2368; 030 12345678, 06 12 34 56 78, but no dates; 8 (495) 123-45-67
-        r"(?<![0-9A-Za-z.,-])[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}(?![0-9A-Za-z-]|\.[0-9])",
-        r"(?<![0-9A-Za-z.,/-])(?![0-9]{2}[ /-][0-9]{2}[ /-][0-9]{4})0[0-9]{1,4}[ /-][0-9](?:[ -]?[0-9]){6,8}(?![0-9A-Za-z]|[.,-][0-9])",
-        r"(?<![0-9A-Za-z])8 ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{2}-[0-9]{2}(?![0-9])"]),
-    "iban": r"(?<![0-9A-Za-z])(?=(?:[A-Z ]*[0-9]){10})[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
+        r"(?=[0-9])(?<![0-9A-Za-z.,-])[0-9]{3}(?:-[0-9]{3}-|\.[0-9]{3}\.)[0-9]{4}(?![0-9A-Za-z-]|\.[0-9])",
+        r"(?=0)(?<![0-9A-Za-z.,/-])(?![0-9]{2}[ /-][0-9]{2}[ /-][0-9]{4})0[0-9]{1,4}[ /-][0-9](?:[ -]?[0-9]){6,8}(?![0-9A-Za-z]|[.,-][0-9])",
+        r"(?=8)(?<![0-9A-Za-z])8 ?\([0-9]{3}\) ?[0-9]{3}-[0-9]{2}-[0-9]{2}(?![0-9])"]),
+    "iban": r"(?=[A-Z]{2}[0-9]{2})(?<![0-9A-Za-z])(?=(?:[A-Z ]*[0-9]){10})[A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9A-Z]{1,3})?(?![0-9A-Za-z])",
     "number": r"(?<![0-9A-Za-z.,])[0-9](?:[ -]?[0-9]){12,18}(?![0-9A-Za-z])|(?<![0-9A-Za-z-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "secret": rf"(?<![0-9A-Za-z]){_KEYWORD}[^\s\"']{{6,}}+|(?<![0-9A-Za-z])[0-9a-f]{{32,}}+(?![0-9A-Za-z])",
     "name": rf"{_TITLE}{_NAME}(?: {_NAME})?|{_GIVEN}{_NAME}",
