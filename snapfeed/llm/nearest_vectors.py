@@ -65,7 +65,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20,
     ``is_query`` selects the queries among the rows; a query is not its own
     neighbour. Centroids are fitted on at most ``sample`` rows, every row is
     indexed. ``share`` is the part of all rows that a query looks at: clustered
-    vectors need little of it, vectors without any structure nearly all.
+    vectors need little of it, vectors without any structure nearly all. However small it is, a query finds
+    ``neighbours`` rows, or all others where there are fewer.
 
     Returns ``query_id``, ``rank`` from 1, the neighbour's id and ``score``;
     ties go to the smaller id. Rows without an id, null vectors, zero vectors,
@@ -134,7 +135,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, neighbours: int = 20,
             to, row, cells = [], [], []
             for i in range(len(ids)):
                 mine: dict[int, list[int]] = {}
-                for cell in walk(a[i], b[i], sizes, share * sizes.sum()):
+                for cell in walk(a[i], b[i], sizes, max(share * sizes.sum(), neighbours + 1)):
                     for p in range(part[cell], part[cell] + split[cell]):
                         mine.setdefault(int(p), []).append(cell)
                 to += mine

@@ -80,8 +80,9 @@ def grade_texts(docs: DataFrame, ratings: DataFrame, at_least: int = 1, sample:
     most ``sample`` rated texts, chosen by a hash of their id. Returns for each
     row its id, ``expected_grade``, ``tail`` (the probability of grade
     ``at_least`` or more) and ``selected`` (a tail of at least one half). Null
-    and empty texts are graded by their length alone. Fewer than two grades
-    among the ratings raise an error.
+    and empty texts are graded by their length alone. Where no text is rated, the
+    three values are null; ratings of a single grade raise an error. An empty
+    table gives an empty result.
     """
     ship_package(docs.sparkSession)
     docs = id_and_text(docs, id_col, text_col)
@@ -103,6 +104,9 @@ def grade_texts(docs: DataFrame, ratings: DataFrame, at_least: int = 1, sample:
     # ``rated`` has at most ``sample`` rows of two numbers.
     known = (docs.join(F.broadcast(rated), "id").select("text", "grade")
              .mapInArrow(describe, "grade long, feature array<int>, value array<float>").toArrow())
+    schema = "id long, expected_grade double, tail double, selected boolean"
+    if not len(known):
+        return docs.selectExpr("id", "double(NULL) AS expected_grade", "double(NULL) AS tail", "boolean(NULL) AS selected").withColumnRenamed("id", id_col)
     grade = known["grade"].to_numpy()
     if len(np.unique(grade)) < 2:
         raise ValueError("the ratings of the given texts need two grades at least")
@@ -120,8 +124,7 @@ def grade_texts(docs: DataFrame, ratings: DataFrame, at_least: int = 1, sample:
                 yield pa.RecordBatch.from_pydict({"id": batch.column("id").slice(at, len(texts)), "expected_grade": above.sum(axis=1),
                                                   "tail": tail, "selected": tail >= 0.5})
 
-    return (docs.mapInArrow(score, "id long, expected_grade double, tail double, selected boolean")
-            .withColumnRenamed("id", id_col))
+    return docs.mapInArrow(score, schema).withColumnRenamed("id", id_col)
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:

@@ -271,6 +271,25 @@ def test_nearest_vectors_recall_and_odd_rows(spark):
     assert len(got) == 1500
 
 
+def test_few_vectors_are_all_found_with_ties_by_id(spark):
+    rows = [(i, [1.0, float(i // 2)]) for i in range(6)] + [(3, [1.0, 1.0])]  # pairs of equal vectors, one row twice
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>").withColumns({"id": F.lit("x"), "cell": F.lit(1), "score": F.lit(None)})
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest_vectors.nearest_vectors(vectors, F.lit(True)).collect()}
+    want = {}
+    for q in range(6):
+        near = sorted((-(1.0 + (q // 2) * (i // 2)), i) for i in range(6) if i != q)
+        want |= {(q, k): (i, -score) for k, (score, i) in enumerate(near, 1)}
+    assert got == want
+    assert nearest_vectors.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
+
+
+def test_quality_without_ratings_is_unknown(spark):
+    ratings = spark.createDataFrame([], "doc_id long, grade int")
+    got = quality.grade_texts(texts(spark, ODD), ratings).collect()
+    assert len(got) == len(ODD) and {(r.expected_grade, r.tail, r.selected) for r in got} == {(None, None, None)}
+    assert quality.grade_texts(texts(spark, ODD).limit(0), ratings).count() == 0
+
+
 def test_quality_grades_follow_the_ratings(spark):
     good = [(i, t + " fine") for i, t in random_texts(10, 100)]
     poor = [(i + 100, t + " spam### spam###") for i, t in random_texts(11, 100)]
