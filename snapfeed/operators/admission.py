@@ -169,7 +169,7 @@ def _resolve_chain(chain: DataFrame, vrel: DataFrame, lanes: list[tuple[DataFram
 
 
 def judge(entries: DataFrame, settings: DataFrame, lanes: list[tuple[DataFrame, DataFrame]], grid: DataFrame,
-          checkpoint=None) -> tuple[DataFrame, DataFrame]:
+          checkpoint=None, known: tuple[DataFrame, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
     """Judge every entry; return (judged entries, versions).
 
     judged: one row per entry with status, tick_ms and the showing range.
@@ -177,20 +177,32 @@ def judge(entries: DataFrame, settings: DataFrame, lanes: list[tuple[DataFrame,
     ``lanes`` pairs the ticks of each lane of runs with their grid.
     ``checkpoint`` cuts lineage between rounds (``DataFrame.checkpoint``
     when not given).
+    ``known`` holds decisions and versions of earlier ticks, which ``lanes`` then leaves
+    out: ``entry_id``, ``known_status`` (null while open) and ``known_ms``, the tick of the
+    decision or, for an open entry, the first tick that showed it.
     """
     cp = checkpoint or (lambda df: df.checkpoint())
-    e = cp(base_status(showing_ranges(entries, settings, lanes, cp)))
+    e = showing_ranges(entries, settings, lanes, cp)
+    if known:
+        e = e.join(known[0], "entry_id", "left").withColumn("t0_ms", F.coalesce("known_ms", "t0_ms"))
+        e = base_status(e).withColumn("base_status", F.coalesce("known_status", "base_status")).drop("known_status", "known_ms")
+    else:
+        e = base_status(e)
+    e = cp(e)
 
     single = e.where(F.col("n_path_entries") < 2)
     chain = e.where(F.col("n_path_entries") >= 2)
     first_ticks = settings.join(grid.select("feed_id").distinct(), "feed_id", "left_semi").select(
         "feed_id", F.col("first_tick_ms").alias("version_ms"))
-    fixed_versions = cp(first_ticks.unionByName(
+    fixed_versions = first_ticks.unionByName(
         single.where(F.col("base_status") == "candidate").select(
             "feed_id", F.col("t0_ms").alias("version_ms"))
-    ).distinct())
+    )
+    if known:
+        fixed_versions = fixed_versions.unionByName(known[1])
+    fixed_versions = cp(fixed_versions.distinct())
 
-    chain = cp(chain.withColumn("acc_ms", F.when(F.col("base_status") == "candidate", F.col("t0_ms"))))
+    chain = cp(chain.withColumn("acc_ms", F.when(F.col("base_status").isin("candidate", "accepted"), F.col("t0_ms"))))
     resolved = None
     changed = True
     while changed:  # each round settles at least the earliest tick still open

@@ -11,6 +11,8 @@ from snapfeed.functions.timegrid import ceil_to_grid, floor_to_grid
 from snapfeed.operators.ticks import first_tick_run_at_least
 from snapfeed.operators.timeline import version_at
 from snapfeed.plans.common import history, typed
+from snapfeed.plans.history import FeedHistory
+from snapfeed.plans.progress import Progress, ResumedHistory
 from snapfeed.retention import RetainedStore
 from snapfeed.session import work_dir
 from snapfeed.sources.reader import read_records
@@ -162,15 +164,24 @@ def survive_listing_failure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def resume_and_catch_up(spark: SparkSession, root: str) -> DataFrame:
-    """Ticks that ran in catch-up after a stop, with what they admitted."""
+    """Ticks that ran in catch-up after a stop, with what they admitted.
+
+    Each feed's job stops before its first tick that ran late. Its progress is saved
+    there, and a second job restores it and runs the missed ticks and all later ones.
+    """
     h = history(spark, root)
-    n_adm = h.admitted.groupBy("feed_id", F.col("version_ms").alias("tick_ms")).agg(
+    behind = F.col("run_ms") - F.col("tick_ms") > F.col("slide_ms")
+    slides = h.settings.select("feed_id", "slide_ms")
+    stops = h.ticks.join(slides, "feed_id").where(behind).groupBy("feed_id").agg(F.min("tick_ms").alias("stop_ms"))
+    before = h.ticks.join(stops, "feed_id", "left").where(F.col("stop_ms").isNull() | (F.col("tick_ms") < F.col("stop_ms")))
+    progress = Progress(spark, work_dir(spark, f"progress-{uuid.uuid4().hex}"))
+    progress.save(FeedHistory(h.tables, ticks_override=before.drop("stop_ms")))
+    resumed = ResumedHistory(h.tables, progress)
+    progress.save(resumed)
+    n_adm = resumed.admitted.groupBy("feed_id", F.col("version_ms").alias("tick_ms")).agg(
         F.count_distinct("entry_id").alias("n_admitted"))
-    out = (
-        h.timeline.join(h.settings.select("feed_id", "slide_ms"), "feed_id")
-        .where(F.col("run_ms") - F.col("tick_ms") > F.col("slide_ms"))
-        .join(n_adm, ["feed_id", "tick_ms"], "left").fillna(0, ["n_admitted"])
-    )
+    out = (resumed.timeline.join(slides, "feed_id").where(behind)
+           .join(n_adm, ["feed_id", "tick_ms"], "left").fillna(0, ["n_admitted"]))
     return typed(out, [("feed_id", "bigint"), ("tick_ms", "bigint"), ("run_ms", "bigint"),
                        ("version_ms", "bigint"), ("n_admitted", "bigint")])
 
