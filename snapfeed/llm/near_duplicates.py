@@ -45,6 +45,7 @@ SKETCH = 256  # values that a sketch keeps
 _WHOLE = 1 << 40  # a sketch size that no set reaches
 _FEW = 32  # documents apart from a list's largest component that sketches alone may compare
 _HELD_BYTES = 16_000_000  # sketches that a task holds before it sends them
+_MARKS = 1 << 26  # bits that mark which documents a join needs, 8 MB in all
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -222,10 +223,25 @@ def candidates(docs: DataFrame, lists: DataFrame, groups: DataFrame, width: int,
     members = _apart(lists, groups).checkpoint()
     few = _across(members.where(F.col("others") <= _FEW), threshold, sketch)
     crowd = members.where(F.col("others") > _FEW).select("id").distinct()
-    whole = _rare_values(docs.join(crowd, "id", "left_semi"), width, threshold, _WHOLE)
+    whole = _rare_values(_only(docs, crowd).join(crowd, "id"), width, threshold, _WHOLE)
     return few.unionByName(_across(_apart(whole, groups), threshold, _WHOLE)).distinct()
 
 
+def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of those whose ``id`` is not in ``ids``.
+
+    A join on ids would shuffle every text to find the few it needs. A bitmap of
+    hashed ids, of the same size for any corpus, drops the others at the scan.
+    The more ids there are, the more other documents pass, so a join must follow.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(_MARKS))
+    block, bit = F.shiftright(place, 15), place.bitwiseAND(F.lit(32767))
+    marks = ids.select(block.alias("_block"), bit.alias("_bit")).groupBy("_block").agg(F.bitmap_construct_agg("_bit").alias("_marks"))
+    byte = F.conv(F.hex(F.substring("_marks", (bit / 8).cast("int") + 1, 1)), 16, 10).cast("int")
+    return (docs.join(F.broadcast(marks), block == F.col("_block"))
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(docs.columns))
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, width: int, threshold: float, sketch: int = SKETCH) -> DataFrame:
     """Those pairs ``a``, ``b`` whose full sets are similar enough."""
     percent = round(100 * threshold)
@@ -251,6 +267,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, width: int, threshold: float, s
             keep = [similar(sets[x], sets[y]) for x, y in zip(a, b)]
             yield pa.RecordBatch.from_pydict({k: batch.column(k).filter(pa.array(keep, pa.bool_())) for k in "ab"})
 
+    pairs = pairs.checkpoint()
+    docs = _only(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")))
     side = {x: docs.select(F.col("id").alias(x), F.col("text").alias(f"text_{x}")) for x in "ab"}
     return pairs.join(side["b"], "b").join(side["a"], "a").select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
 
