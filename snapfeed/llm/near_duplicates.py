@@ -45,6 +45,7 @@ SKETCH = 256  # values that a sketch keeps
 _WHOLE = 1 << 40  # a sketch size that no set reaches
 _FEW = 32  # documents apart from a list's largest component that sketches alone may compare
 _HELD_BYTES = 16_000_000  # sketches that a task holds before it sends them
+_PART_VALUES = 1_000_000  # values of whole sets that a shard holds
 _MARKS = 1 << 26  # bits that mark which documents a join needs, 8 MB in all
 
 
@@ -140,13 +141,12 @@ def _representatives(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return rows["id"].to_numpy(), rows["size"].to_numpy(), np.concatenate(values), owner
 
 
-def _rare_values(docs: DataFrame, width: int, threshold: float, sketch: int) -> DataFrame:
+def _rare_values(docs: DataFrame, width: int, threshold: float, sketch: int, parts: int) -> DataFrame:
     """The inverted lists: the rare values that each representative needs.
 
     ``place`` counts the document's rarer values, ``common`` tells how common
     its values are on average.
     """
-    parts = part_count(docs)
     packed = _sketches(docs, width, sketch, parts)
 
     def questions(rows: pa.Table) -> Iterator[tuple[int, bytes]]:
@@ -222,8 +222,11 @@ def candidates(docs: DataFrame, lists: DataFrame, groups: DataFrame, width: int,
     """
     members = _apart(lists, groups).checkpoint()
     few = _across(members.where(F.col("others") <= _FEW), threshold, sketch)
-    crowd = members.where(F.col("others") > _FEW).select("id").distinct()
-    whole = _rare_values(_only(docs, crowd).join(crowd, "id"), width, threshold, _WHOLE)
+    crowd = members.where(F.col("others") > _FEW).select("id", "size").distinct().checkpoint()
+    # Each shard writes to each bucket, so there are only as many as the crowd needs.
+    parts = (crowd.agg(F.sum("size")).first()[0] or 0) // _PART_VALUES + 1
+    crowd = crowd.select("id").distinct()
+    whole = _rare_values(_only(docs, crowd).join(crowd, "id"), width, threshold, _WHOLE, parts)
     return few.unionByName(_across(_apart(whole, groups), threshold, _WHOLE)).distinct()
 
 
@@ -290,7 +293,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sets = _sets(docs, width).groupBy("id").agg(F.max(F.struct("size", "digest")).alias("s")).select("id", "s.*")
     copies = sets.where("size > 0").groupBy("digest").agg(F.min("id").alias("first"))
 
-    lists = _rare_values(docs, width, threshold, sketch).checkpoint()
+    lists = _rare_values(docs, width, threshold, sketch, part_count(docs)).checkpoint()
     links = confirmed(_to_centres(lists, threshold), docs, width, threshold, sketch).checkpoint()
     # What is left are links between the components found so far.
     more = confirmed(candidates(docs, lists, components(links), width, threshold, sketch), docs, width, threshold, sketch)
