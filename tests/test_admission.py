@@ -1,11 +1,15 @@
 """Set-based admission against a literal tick-by-tick simulation."""
 
 import random
+import re
 
 import pandas as pd
 import pytest
 
+from pyspark.sql import functions as F
+
 from brute_force import simulate
+from snapfeed.operators.ticks import feed_settings, next_ok_tick, tick_grid
 from snapfeed.plans.history import FeedHistory
 from snapfeed.plans.sweep import CANDIDATE_SLIDES_MS, SWEEP_END_MS, slide_sweep
 from snapfeed.sources.tables import ENTRIES, FEEDS, LISTING_ATTEMPTS, Tables
@@ -129,3 +133,16 @@ def test_slide_sweep_matches_simulation(spark, data_dir):
         for feed in feeds.feed_id:
             mine = [statuses[e][0] for e in entries[entries.feed_id == feed].entry_id.unique()]
             assert got[feed, slide] == (len(versions[feed]), mine.count("accepted"), mine.count("late"))
+
+
+def test_ticks_made_of_few_feeds_are_not_copied_to_every_task(spark, capsys):
+    feed = (1, "/d", "text", ",", None, 1000, None, False, 0, None, None)
+    settings = feed_settings(spark.createDataFrame([feed], FEEDS))
+    ticks = settings.select("feed_id", F.explode(F.sequence("slide_ms", F.lit(9000).cast("long"), "slide_ms")).alias("tick_ms"))
+    grid = tick_grid(ticks.select("*", F.col("tick_ms").alias("run_ms"), F.lit(True).alias("ok")), settings)
+    asked = spark.createDataFrame([(1, 1000, 2500)], "feed_id long, slide_ms long, at_ms long")
+    found = next_ok_tick(asked, grid, "at_ms", "next_ms")
+    assert [r.next_ms for r in found.collect()] == [3000]
+    found.explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"SortMergeJoin \[feed_id#\d+L, grid_ms#", plan) and re.search(r"SortMergeJoin \[feed_id#\d+L, _g_key#", plan)
