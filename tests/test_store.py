@@ -1,8 +1,12 @@
 """The snapshot store commits each version once and survives a crash."""
 
+import os
 import tempfile
 
+from pyspark.sql import functions as F
+
 from snapfeed.plans.history import FeedHistory
+from snapfeed.session import saved
 from snapfeed.sources.tables import Tables
 from snapfeed.store import SnapshotStore
 
@@ -38,3 +42,25 @@ def test_corrected_records_are_served_after_one_commit(spark):
     assert commit("new") > 0  # neither the ticks nor the entry changed
     assert [r.value for r in store.snapshots().collect()] == ["new"]
     assert commit("new") == 0
+
+
+def test_many_small_versions_share_files(spark):
+    versions = range(10, 1010, 10)
+    ticks = spark.createDataFrame([(1, v, v, True, v) for v in versions], "feed_id long, tick_ms long, version_ms long, listing_ok boolean, run_ms long")
+    ledger = spark.createDataFrame([(1, v, v, f"/d/{v}", False, 3, v) for v in versions],
+                                   "feed_id long, version_ms long, entry_id long, path string, is_dir boolean, size long, mtime_ms long")
+    records = spark.createDataFrame([(1, v, v, f"/d/{v}", 0, f"r{v}") for v in versions],
+                                    "feed_id long, version_ms long, entry_id long, file_path string, record_no long, value string")
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="snapfeed-store-test-"))
+    assert store.commit(ticks, ledger, records) > 0
+    assert {(r.version_ms, r.value) for r in store.snapshots().collect()} == {(v, f"r{v}") for v in versions}
+    files = [x for _, _, names in os.walk(f"{store.root}/snapshots") for x in names if x.endswith(".parquet")]
+    assert len(files) < len(versions) / 2
+
+
+def test_rounds_of_joins_keep_the_size_of_their_rows(spark):
+    rows = spark.range(100).select("id", (F.col("id") * 2).alias("n"))
+    for _ in range(6):
+        rows = saved(rows.join(rows.select("id", F.col("n").alias("m")), "id").select("id", (F.col("n") + F.col("m")).alias("n")))
+    assert rows.where("id = 3").first().n == 6 * 2**6
+    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 100_000
