@@ -63,4 +63,4 @@ def test_rounds_of_joins_keep_the_size_of_their_rows(spark):
     for _ in range(6):
         rows = saved(rows.join(rows.select("id", F.col("n").alias("m")), "id").select("id", (F.col("n") + F.col("m")).alias("n")))
     assert rows.where("id = 3").first().n == 6 * 2**6
-    assert int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString()) < 100_000
+    assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
