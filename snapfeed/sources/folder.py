@@ -71,6 +71,17 @@ def read_file(path: str, file: str, delimiter: str | None) -> pa.Table:
         return file_records(source.read(), file, delimiter)
 
 
+def copy_file(path: str, target: str, file: str) -> int:
+    """Copy a file below a folder to the same place below another one; return its size."""
+    (store, root), (to, copies) = open_folder(path), open_folder(target)
+    to.create_dir(f"{copies}/{file}".rsplit("/", 1)[0], recursive=True)
+    size = 0
+    with store.open_input_stream(f"{root}/{file}", compression=None) as source, to.open_output_stream(f"{copies}/{file}", compression=None) as out:
+        while part := source.read(1 << 20):
+            size += out.write(part)
+    return size
+
+
 @dataclass(frozen=True)
 class Rules:
     """Which entries of a folder count. Durations are rounded up to whole slides.
@@ -96,13 +107,14 @@ class Rules:
 class Served:
     """What a feed knows between ticks: the last tick, the version in force with its
     entries, for each known path when it was admitted and its version replaced, and
-    where the version's records were copied to, if they were."""
+    where the version's files were copied to, with their sizes, if they were."""
 
     tick_ms: int
     version_ms: int
     entries: list[str] = field(default_factory=list)
     known: dict[str, list[int | None]] = field(default_factory=dict)
     records: str | None = None
+    files: list[list] = field(default_factory=list)
 
 
 def run_tick(rules: Rules, served: Served | None, tick_ms: int, listed: list[tuple[str, int]] | None) -> Served:
@@ -118,7 +130,7 @@ def run_tick(rules: Rules, served: Served | None, tick_ms: int, listed: list[tup
     oldest = max(tick_ms - remember, rules.started_ms if rules.new_files_only else 0)
     new = sorted(name for name, mtime in listed or [] if oldest < mtime <= tick_ms and name not in known and rules.accept(name))
     if not new and served is not None:
-        return Served(tick_ms, served.version_ms, served.entries, known, served.records)
+        return Served(tick_ms, served.version_ms, served.entries, known, served.records, served.files)
     replaced = {path: [at, tick_ms if until is None else until] for path, (at, until) in known.items()}
     return Served(tick_ms, tick_ms, new, replaced | {name: [tick_ms, None] for name in new})
 

@@ -20,12 +20,14 @@ from dataclasses import dataclass, field
 import pyarrow as pa
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from snapfeed.session import ship_package
-from snapfeed.sources.folder import FeedState, Rules, Served, delivered_files, list_folder, read_file, run_tick
+from snapfeed.sources.folder import FeedState, Rules, Served, copy_file, delivered_files, list_folder, read_file, run_tick
 
 log = logging.getLogger(__name__)
-RECORDS = "version_ms long, file string, record_no long, value string"
+RECORDS = "feed_id long, version_ms long, file string, record_no long, value string"
+READ_BYTES = 32 << 20  # of copied files, for a task
 
 
 @dataclass(frozen=True)
@@ -135,14 +137,14 @@ class RecordFeed:
     """Serves a folder's deliveries as text records with their file and number.
 
     Unlike a ``FolderFeed`` it opens the files itself, so ``rules.accept`` alone
-    decides which entries count, whatever their names. Each version's records are
-    copied once, by tasks; a feed made again over the same ``state`` goes on after its
-    last tick and reads no earlier file again.
+    decides which entries count, whatever their names. A tick needs no Spark session:
+    it copies the files of a new version as they are, so that they may be replaced
+    afterwards, and many feeds can be followed by tasks at the same time. A feed made
+    again over the same ``state`` goes on after its last tick and copies no file again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, state: str, rules: Rules, delimiter: str | None = None):
-        ship_package(spark)
-        self.spark, self.path, self.rules, self.delimiter, self.root = spark, path, rules, delimiter, state
+    def __init__(self, path: str, state: str, rules: Rules):
+        self.path, self.rules, self.root = path, rules, state
         self.state = FeedState(state)
         self.served = self.state.last()
 
@@ -157,29 +159,37 @@ class RecordFeed:
             log.warning("Could not list %s: %s", self.path, error)
             listed = None
         served = run_tick(self.rules, self.served, tick_ms, listed)
-        files = [file for name in served.entries for file in delivered_files(self.path, name)] if served.version_ms == tick_ms else []
-        if files:
-            served.records = f"{self.root}/records/{tick_ms}-{uuid.uuid4().hex}"
-            self._read(files, tick_ms).write.parquet(served.records)
+        if served.version_ms == tick_ms:
+            served.records = f"{self.root}/files/{tick_ms}"
+            served.files = [[file, copy_file(self.path, served.records, file)]
+                            for name in served.entries for file in delivered_files(self.path, name)]
         self.state.save(served)
         self.served = served
 
-    def _read(self, files: list[str], version_ms: int) -> DataFrame:
-        path, delimiter = self.path, self.delimiter
-
-        def read(batches):
-            for batch in batches:
-                for file in batch.column("file").to_pylist():
-                    records = read_file(path, file, delimiter)
-                    same = pa.table({"version_ms": [version_ms] * len(records), "file": pa.array([file] * len(records), pa.string())})
-                    for column in ("record_no", "value"):
-                        same = same.append_column(column, records[column])
-                    yield from same.to_batches(max_chunksize=8192)
-
-        found = self.spark.createDataFrame([(x,) for x in files], "file string")
-        return found.repartition(min(len(files), self.spark.sparkContext.defaultParallelism)).mapInArrow(read, RECORDS)
-
-    def snapshots(self) -> DataFrame:
-        """The records of every version; versions without records have none."""
-        copies = [x for x in (self.state.version(v).records for v in self.state.versions()) if x]
-        return self.spark.read.schema(RECORDS).parquet(*copies) if copies else self.spark.createDataFrame([], RECORDS)
+    def copies(self) -> list[dict]:
+        """The copied files of every version: rows for ``read_copies``."""
+        versions = [self.state.version(v) for v in self.state.versions()]
+        return [{"version_ms": x.version_ms, "folder": x.records, "file": file, "size": size} for x in versions for file, size in x.files]
+
+
+def read_copies(copies: DataFrame) -> DataFrame:
+    """The records in the copied files of any number of feeds.
+
+    ``copies`` has ``feed_id``, ``record_delimiter`` (may be null) and what
+    ``RecordFeed.copies`` returns. Each task reads about as many bytes as the others.
+    """
+    spark = copies.sparkSession
+    ship_package(spark)
+    total = copies.agg(F.sum("size")).first()[0] or 0
+
+    def read(batches):
+        for file in (x for batch in batches for x in batch.to_pylist()):
+            records = read_file(file["folder"], file["file"], file["record_delimiter"])
+            for at in range(0, len(records), 8192):
+                part = records.slice(at, 8192)
+                yield from pa.table({
+                    "feed_id": pa.array([file["feed_id"]] * len(part), pa.int64()), "version_ms": pa.array([file["version_ms"]] * len(part), pa.int64()),
+                    "file": pa.array([file["file"]] * len(part), pa.string()), "record_no": part["record_no"], "value": part["value"],
+                }).combine_chunks().to_batches()
+
+    return copies.repartition(total // READ_BYTES + spark.sparkContext.defaultParallelism).mapInArrow(read, RECORDS)

@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from snapfeed.streaming.folder import FolderFeed, FolderSource
+from snapfeed.sources.folder import Rules
+from snapfeed.streaming.folder import FolderFeed, FolderSource, RecordFeed, read_copies
 
 START = 1_000_000_000_000
 
@@ -82,3 +83,19 @@ def test_own_filter_format_and_files_from_before_the_start(spark, tmp_path):
     feed = FolderFeed(spark, source, str(tmp_path / "state"), START)
     assert feed.tick(START).columns == ["name", "rate"]
     assert {tuple(r) for r in feed.tick(START + 10_000).collect()} == {("a", 1), ("b", 2)}
+
+
+def test_versions_of_replaced_files_are_read_by_one_query(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    feed = RecordFeed(str(tmp_path / "in"), str(tmp_path / "state"), Rules(10_000, START, retain_ms=0, remember_ms=10_000))
+    spark.sparkContext.setJobGroup("ticks", "ticks of a watched folder")
+    for tick in range(1, 13):  # the same path again once it is forgotten, written in place
+        put(tmp_path / "in" / f"a{tick % 3}.csv", f"{tick}\nend", START + tick * 10_000 - 5_000)
+        feed.tick(START + tick * 10_000)
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("ticks")
+    spark.sparkContext.setJobGroup("", "")
+    again = RecordFeed(str(tmp_path / "in"), str(tmp_path / "state"), feed.rules)
+    copies = [(7, None, x["version_ms"], x["folder"], x["file"], x["size"]) for x in again.copies()]
+    read = read_copies(spark.createDataFrame(copies, "feed_id long, record_delimiter string, version_ms long, folder string, file string, size long"))
+    assert sorted((r.feed_id, (r.version_ms - START) // 10_000, r.file, r.record_no, r.value) for r in read.collect()) == [
+        row for tick in range(1, 13) for row in ((7, tick, f"a{tick % 3}.csv", 0, str(tick)), (7, tick, f"a{tick % 3}.csv", 1, "end"))]
