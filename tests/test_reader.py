@@ -4,7 +4,9 @@ import gzip
 import random
 import re
 
-from snapfeed.sources.reader import file_records, record_spans
+from pyspark.sql import functions as F
+
+from snapfeed.sources.reader import file_records, read_records, record_spans
 
 
 def values(content, path="f.txt", delim=None):
@@ -83,3 +85,12 @@ def test_reader_on_spark(spark):
     got = sorted((r.entry_id, r.record_no, r.value) for r in read_records(df).collect())
     assert got == [(100, 0, "a"), (100, 1, "b"), (101, 0, "x"), (101, 1, "y"), (200, 0, "1"), (200, 1, "2")]
     assert read_records(df).where(F.col("raw").isNotNull()).count() == 0
+
+
+def test_files_scanned_by_one_task_are_decoded_by_many(spark):
+    text = F.expr("array_join(transform(sequence(1, 20000), x -> sha2(string(x + id * 100000), 256)), '\\n')")
+    files = spark.range(0, 12, 1, 1).select(
+        F.lit(1).alias("feed_id"), F.lit(10).alias("version_ms"), F.col("id").alias("entry_id"), F.col("id").cast("string").alias("file_path"),
+        F.encode(text, "UTF-8").alias("content"), F.lit(None).cast("string").alias("record_delimiter"))
+    by_task = read_records(files).groupBy(F.spark_partition_id()).count().collect()
+    assert len(by_task) > 1 and sum(r["count"] for r in by_task) == 12 * 20_000
