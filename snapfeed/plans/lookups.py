@@ -21,8 +21,11 @@ from snapfeed.plans.common import history, typed
 
 
 def resolve_lookups(h, lookups: DataFrame | None = None) -> DataFrame:
-    """Distinct lookups with tick_ms and the version in force there."""
-    lk = (lookups if lookups is not None else h.tables.lookups).dropDuplicates(["lookup_id"])
+    """Distinct lookups with tick_ms and the version in force there.
+
+    Resent lookups are rare, so looking for them before the shuffle would only slow the scan down.
+    """
+    lk = (lookups if lookups is not None else h.tables.lookups).repartition("lookup_id").dropDuplicates(["lookup_id"])
     lk = lk.join(h.settings.select("feed_id", "slide_ms", "first_tick_ms"), "feed_id")
     lk = lk.withColumn("tick_ms", F.greatest(F.col("first_tick_ms"), tick_of_timestamp("event_ts", "slide_ms")))
     return version_at(lk, h.gridv, "tick_ms", "version_ms")

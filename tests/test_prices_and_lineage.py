@@ -42,3 +42,9 @@ def test_values_at_list_prices(spark, data_dir):
             total[i] += x
     got = {tuple(r[:3]): list(r[3:]) for r in lookups.value_lookups_at_list_price(spark, root).collect()}
     assert got == want and {"none"} < {currency for _, _, currency in got}
+
+
+def test_lookups_are_dealt_out_before_resent_ones_are_dropped(spark, data_dir):
+    plan = lookups.resolve_lookups(history(spark, f"{data_dir}/sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    dealt = plan[plan.index("Exchange hashpartitioning(lookup_id"):]
+    assert "Aggregate" not in dealt[:dealt.index("FileScan")]
