@@ -79,3 +79,18 @@ def test_catch_up_after_a_stop_equals_the_whole_history(spark, data_dir):
             late[key] = *late[key][:2], r.n
     got = {(r.feed_id, r.tick_ms): (r.run_ms, r.version_ms, r.n_admitted) for r in versions.resume_and_catch_up(spark, root).collect()}
     assert got == late and got
+
+
+def test_lanes_of_ticks_are_not_copied_to_every_task(spark):
+    plans = []
+
+    class Watched(FeedHistory):
+        def checkpoint(self, df):
+            plans.append(df._jdf.queryExecution().executedPlan().toString())
+            return super().checkpoint(df)
+
+    lanes = Watched(made_up_tables(spark, 1)).lanes
+    assert len(lanes) > 1
+    marked = [x for x in plans if "_mine" in x]
+    assert len(marked) == len(lanes)
+    assert all("SortMergeJoin [feed_id" in x and not any("BroadcastHashJoin" in y and "tick_ms" in y for y in x.splitlines()) for x in marked)
