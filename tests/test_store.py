@@ -64,3 +64,24 @@ def test_rounds_of_joins_keep_the_size_of_their_rows(spark):
         rows = saved(rows.join(rows.select("id", F.col("n").alias("m")), "id").select("id", (F.col("n") + F.col("m")).alias("n")))
     assert rows.where("id = 3").first().n == 6 * 2**6
     assert rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
+def test_known_ticks_are_not_copied_to_every_task(spark, monkeypatch):
+    ticks = spark.createDataFrame([(1, 10, 10, True, 11)], "feed_id long, tick_ms long, version_ms long, listing_ok boolean, run_ms long")
+    ledger = spark.createDataFrame([], "feed_id long, version_ms long, entry_id long, path string, is_dir boolean, size long, mtime_ms long")
+    records = spark.createDataFrame([], "feed_id long, version_ms long, entry_id long, file_path string, record_no long, value string")
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="snapfeed-store-test-"))
+    store.commit(ticks, ledger, records)
+    kind, plans = type(ticks), []
+    checkpoint = kind.checkpoint
+
+    def watched(df, eager=True):
+        done = checkpoint(df, eager)
+        plans.append((df.columns, df._jdf.queryExecution().executedPlan().toString()))
+        return done
+
+    monkeypatch.setattr(kind, "checkpoint", watched)
+    assert store.commit(ticks, ledger, records) == 0
+    compared = [plan for columns, plan in plans if "tick_ms" in columns]
+    assert compared and all("SortMergeJoin [feed_id" in x for x in compared)
+    assert not any("BroadcastHashJoin [feed_id" in line and "tick_ms" in line for x in compared for line in x.splitlines())
