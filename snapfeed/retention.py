@@ -1,10 +1,12 @@
 """A store that keeps versions only as long as they are needed.
 
-Each version's records and admitted paths have a folder of their own, and a list
-names the folders that count. Adding or releasing versions writes a new list; a
-reader works from the list it began with. Folders of released versions are deleted
-one clean-up after they left the list, so a reader has until then to finish, and a
-crash at any point leaves a complete list and at most some folders too many.
+Versions added together share a folder for their records and one for their admitted
+paths, so the number of files follows the amount of data. A list names each version's
+folders. Adding or releasing versions writes a new list; a reader works from the list it
+began with. When versions are released, what else their folders hold moves to new ones.
+The old folders are deleted one clean-up after they left the list, so a reader has until
+then to finish, and a crash at any point leaves a complete list and at most some folders
+too many.
 
 Only folders written by this object are deleted. Those of an earlier process
 leave the list all the same, and can be removed with the storage's own tools.
@@ -54,45 +56,53 @@ class RetainedStore:
         out.close()
         self._files.rename(draft, final)
 
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = f"{table}/{uuid.uuid4().hex}"
+        rows.select(*(x.split()[0] for x in _TABLES[table].split(", "))).hint("rebalance").write.parquet(f"{self.root}/{folder}")
+        self._made.add(folder)
+        return folder
+
+    def _rows(self, table: str, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(_TABLES[table]).parquet(*(f"{self.root}/{x}" for x in folders))
+
+    def _keys(self, versions) -> DataFrame:
+        return self.spark.createDataFrame(list(versions), "feed_id long, version_ms long")
+
     def add(self, versions: list[tuple[int, int]], records: DataFrame, paths: DataFrame) -> None:
         """Store new versions with their records and admitted paths. Versions already held stay as they are."""
         held = self.versions()
         new = [x for x in versions if x not in held]
         if not new:
             return
-        keys = self.spark.createDataFrame(new, "feed_id long, version_ms long")
-        found = {key: [] for key in new}
-        for table, rows in (("records", records), ("paths", paths)):
-            batch = f"{table}/{uuid.uuid4().hex}"
-            (rows.join(keys, ["feed_id", "version_ms"], "left_semi").select(*(x.split()[0] for x in _TABLES[table].split(", ")))
-             .hint("rebalance", "feed_id", "version_ms").write.partitionBy("feed_id", "version_ms").parquet(f"{self.root}/{batch}"))
-            for feed in (x for x in self._names(batch) if "=" in x):
-                for version in self._names(f"{batch}/{feed}"):
-                    found[int(feed.split("=")[1]), int(version.split("=")[1])].append(f"{batch}/{feed}/{version}")
-        self._made.update(x for folders in found.values() for x in folders)
-        self._publish(held | found)
+        keys = self._keys(new)
+        folders = [self._write(table, rows.join(keys, ["feed_id", "version_ms"], "left_semi"))
+                   for table, rows in (("records", records), ("paths", paths))]
+        self._publish(held | dict.fromkeys(new, folders))
 
     def clean_up(self, released: set[tuple[int, int]]) -> None:
-        """Take released versions off the list and delete the folders of those that left it last time."""
+        """Take released versions off the list and delete the folders that left it last time.
+
+        What else their folders hold is written again, to new ones.
+        """
         held = self.versions()
-        gone = [folder for key in held.keys() & released for folder in held[key]]
+        gone = {folder for key in held.keys() & released for folder in held[key]}
         if gone:
-            self._publish({key: folders for key, folders in held.items() if key not in released})
+            kept = {key: folders for key, folders in held.items() if key not in released}
+            moved = [key for key, folders in kept.items() if gone.intersection(folders)]
+            if moved:
+                keys = self._keys(moved)
+                new = [self._write(table, self._rows(table, old).join(keys, ["feed_id", "version_ms"], "left_semi"))
+                       for table in _TABLES if (old := sorted(x for x in gone if x.startswith(table)))]
+                kept |= dict.fromkeys(moved, new)
+            self._publish(kept)
         for folder in self._leaving:
             self._files.delete(self._path(folder)[0], True)
         self._leaving = [x for x in gone if x in self._made]
 
     def read(self, table: str = "records") -> DataFrame:
         """The ``records`` or ``paths`` of all versions held."""
-        folders = [f"{self.root}/{x}" for y in self.versions().values() for x in y if x.startswith(table)]
-        parts = {x.split("/feed_id=")[0] for x in folders}
-        if not folders:
-            return self.spark.createDataFrame([], _TABLES[table])
-        found = None
-        for base in sorted(parts):
-            mine = self.spark.read.schema(_TABLES[table]).option("basePath", base).parquet(*(x for x in folders if x.startswith(base)))
-            found = mine if found is None else found.unionByName(mine)
-        return found
+        folders = sorted({x for y in self.versions().values() for x in y if x.startswith(table)})
+        return self._rows(table, folders) if folders else self.spark.createDataFrame([], _TABLES[table])
 
     def size(self) -> int:
         """Bytes that the store takes up."""

@@ -41,3 +41,18 @@ def test_history_leaves_what_is_not_released(spark, data_dir, tmp_path):
         got = sorted(map(tuple, store.read().select("feed_id", "version_ms", "entry_id", "record_no", "value").collect()))
         assert got == want != []
     assert 0 < len(store.versions()) == kept.count() < h.chain.count()
+
+
+def test_many_small_versions_share_files(spark, tmp_path):
+    store = RetainedStore(spark, str(tmp_path / "store"))
+    versions = [(1, v) for v in range(10, 510, 10)]
+    records = spark.createDataFrame([(1, v, v, f"/d/{v}", 0, f"r{v}") for _, v in versions],
+                                    "feed_id long, version_ms long, entry_id long, file_path string, record_no long, value string")
+    store.add(versions, records, records.selectExpr("feed_id", "version_ms", "file_path AS path"))
+    assert len(list((tmp_path / "store" / "records").rglob("*.parquet"))) < len(versions) / 2
+    store.clean_up(set(versions[:-2]))
+    store.clean_up(set())
+    assert sorted(r.value for r in store.read().collect()) == ["r490", "r500"]
+    assert sorted(r.path for r in store.read("paths").collect()) == ["/d/490", "/d/500"]
+    left = [x for x in (tmp_path / "store" / "records").rglob("*.parquet")]
+    assert spark.read.parquet(*map(str, left)).count() == 2  # nothing of the released versions stays on disk
