@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from snapfeed import store as store_module
 from snapfeed.plans.history import FeedHistory
 from snapfeed.session import saved
 from snapfeed.sources.tables import Tables
@@ -44,6 +45,24 @@ def test_corrected_records_are_served_after_one_commit(spark):
     assert commit("new") == 0
 
 
+def test_only_files_of_new_versions_are_decoded(spark, monkeypatch):
+    store = SnapshotStore(spark, tempfile.mkdtemp(prefix="snapfeed-store-test-"))
+    decoded, read = [], store_module.read_records
+    monkeypatch.setattr(store_module, "read_records", lambda files: decoded.append([r.entry_id for r in files.collect()]) or read(files))
+
+    def commit(versions):
+        ticks = spark.createDataFrame([(1, v, v, True, v) for v in versions], "feed_id long, tick_ms long, version_ms long, listing_ok boolean, run_ms long")
+        ledger = spark.createDataFrame([(1, v, v, f"/d/{v}", False, 3, v) for v in versions],
+                                       "feed_id long, version_ms long, entry_id long, path string, is_dir boolean, size long, mtime_ms long")
+        files = spark.createDataFrame([(1, v, v, f"/d/{v}", bytearray(b"a\nb"), None) for v in versions],
+                                      "feed_id long, version_ms long, entry_id long, file_path string, content binary, record_delimiter string")
+        return store.commit(ticks, ledger, None, files)
+
+    assert commit([10]) > 0 and commit([10, 20]) > 0 and commit([10, 20]) == 0
+    assert decoded == [[10], [20]]
+    assert sorted((r.version_ms, r.value) for r in store.snapshots().collect()) == [(10, "a"), (10, "b"), (20, "a"), (20, "b")]
+
+
 def test_many_small_versions_share_files(spark):
     versions = range(10, 1010, 10)
     ticks = spark.createDataFrame([(1, v, v, True, v) for v in versions], "feed_id long, tick_ms long, version_ms long, listing_ok boolean, run_ms long")
