@@ -18,12 +18,22 @@ class BatchTable:
     def write(self, batch_id: int, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.root}/{batch_id:012d}-{uuid.uuid4().hex}")
 
-    def read(self) -> DataFrame:
+    def _batches(self) -> dict[int, str]:
+        """The folder of each complete batch, in order."""
         def path(name: str = ""):
             return self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.root}{name}")
         files = path().getFileSystem(self.spark._jsc.hadoopConfiguration())
         names = [x.getPath().getName() for x in files.listStatus(path())] if files.exists(path()) else []
-        batches = {x.split("-")[0]: x for x in sorted(names) if files.exists(path(f"/{x}/_SUCCESS"))}
-        if not batches:
+        return {int(x.split("-")[0]): f"{self.root}/{x}" for x in sorted(names) if files.exists(path(f"/{x}/_SUCCESS"))}
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*(f"{self.root}/{x}" for x in batches.values()))
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def read(self) -> DataFrame:
+        return self._rows([*self._batches().values()])
+
+    def last(self, before: int) -> DataFrame:
+        """What the last batch before this one wrote."""
+        return self._rows([folder for batch, folder in self._batches().items() if batch < before][-1:])
